@@ -55,7 +55,7 @@ def decode_ethnicity(column: str | Column) -> Column:
 def parse_age(column: str | Column) -> Column:
     """Integer age when the text is one to three ASCII digits, else NULL."""
     c = _col(column)
-    return F.when(c.rlike(AGE_PATTERN), c.cast("int"))
+    return F.when(c.rlike(AGE_PATTERN), c.try_cast("int"))
 
 
 def flag_to_boolean(column: str | Column) -> Column:

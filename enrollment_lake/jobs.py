@@ -11,11 +11,20 @@ scan to the columns each report needs and broadcasts the small dimensions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollment_lake.plans import curation, dimensions, reports
-from enrollment_lake.plans.schema import ENROLLMENT_ROWS, EXTRACT_LINES, GEO_SHEET, STAGE_SHEET
-from enrollment_lake.sources.lake import job_dir, scan_parquet, table_path
+from enrollment_lake.plans import curation, deliveries, dimensions, quality, reports
+from enrollment_lake.plans.schema import ENROLLMENT_ROWS, EXTRACT_LINES, GEO_SHEET, STAGE_SHEET, STAGED_COLUMNS
+from enrollment_lake.sources.lake import (
+    fresh_dir,
+    job_dir,
+    scan_committed,
+    scan_parquet,
+    sink_parquet_create,
+    sink_parquet_overwrite,
+    table_path,
+)
 
 
 def staged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,3 +191,152 @@ def gender_ethnicity_cube(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_pivot_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     names = stage_dimension(spark, base_dir).select("enrollment_stage_name")
     return reports.stage_pivot_by_state(curated_rows(spark, base_dir), names)
+
+
+# --- data quality over the staged rows and sheets ----------------------------
+
+
+def sheet_junk_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.sheet_junk_rows(geo_sheet(spark, base_dir), stage_sheet(spark, base_dir))
+
+
+def unmatched_lookup_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unmatched_lookup_codes(
+        staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir)
+    )
+
+
+def dimension_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.dimension_key_conflicts(
+        staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir)
+    )
+
+
+def curation_row_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.curation_row_balance(
+        staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir)
+    )
+
+
+def city_state_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.city_state_mismatch(staged_rows(spark, base_dir), geo_sheet(spark, base_dir))
+
+
+def decode_code_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.decode_code_lists(staged_rows(spark, base_dir))
+
+
+def misfiled_region_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.misfiled_region_rows(staged_rows(spark, base_dir))
+
+
+def extract_file_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.extract_file_row_counts(staged_rows(spark, base_dir))
+
+
+def column_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.column_null_profile(staged_rows(spark, base_dir).select(*STAGED_COLUMNS))
+
+
+def code_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.code_value_profile(staged_rows(spark, base_dir))
+
+
+def embedded_header_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.embedded_header_rows(staged_rows(spark, base_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.exact_duplicate_rows(staged_rows(spark, base_dir).select(*STAGED_COLUMNS))
+
+
+def duplicate_enrollment_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_enrollment_ids(staged_rows(spark, base_dir).select(*STAGED_COLUMNS))
+
+
+def students_multiple_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.students_multiple_enrollments(staged_rows(spark, base_dir))
+
+
+def students_in_several_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.students_in_several_states(staged_rows(spark, base_dir))
+
+
+def special_needs_combinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.special_needs_combinations(staged_rows(spark, base_dir))
+
+
+def school_enrollment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.school_enrollment_counts(staged_rows(spark, base_dir))
+
+
+def approx_top_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.heavy_hitter_cities(staged_rows(spark, base_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the valid rows and the quarantine as two staged tables; return the quarantine."""
+    root = job_dir(spark, "quarantine", base_dir)
+    flagged = quality.flag_bad_rows(staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir))
+    sink_parquet_overwrite(quality.valid_rows(flagged), f"{root}/valid")
+    sink_parquet_overwrite(quality.quarantine_rows(flagged), f"{root}/quarantine")
+    return scan_committed(spark, f"{root}/quarantine")
+
+
+def quarantine_valid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The valid table of the quarantine split (written by :func:`quarantine_bad_rows`)."""
+    quarantine_bad_rows(spark, base_dir)
+    return scan_committed(spark, f"{job_dir(spark, 'quarantine', base_dir)}/valid")
+
+
+# --- deliveries and versions --------------------------------------------------
+
+
+def latest_enrollment_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deliveries.latest_enrollment_version(staged_rows(spark, base_dir))
+
+
+def merge_enrollment_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the latest main row per enrollment, then merge corrections into it in place.
+
+    The merge runs twice to show that repeating it changes nothing. Each merge
+    checkpoints its result to the shared folder before replacing the target,
+    which cuts the plan's dependence on the files being replaced.
+    """
+    rows = staged_rows(spark, base_dir)
+    target = f"{job_dir(spark, 'merged_enrollments', base_dir)}/target"
+    sink_parquet_overwrite(deliveries.latest_enrollment_version(deliveries.main_rows(rows)), target)
+    for _ in range(2):
+        merged = deliveries.merge_enrollment_corrections(scan_committed(spark, target), deliveries.correction_rows(rows))
+        sink_parquet_overwrite(merged.checkpoint(), target)
+    return scan_committed(spark, target)
+
+
+def delivery_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deliveries.delivery_diff(staged_rows(spark, base_dir))
+
+
+def enrollment_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deliveries.enrollment_version_history(staged_rows(spark, base_dir))
+
+
+def late_delivery_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deliveries.late_delivery_rows(staged_rows(spark, base_dir))
+
+
+def sample_enrollments_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deliveries.sample_enrollments_by_state(staged_rows(spark, base_dir))
+
+
+def write_stage_create_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the staged rows to a new table twice: the second attempt is refused."""
+    path = f"{fresh_dir(spark, 'stage_create_only')}/enrollment_rows"
+    rows = staged_rows(spark, base_dir).select(*STAGED_COLUMNS)
+    sink_parquet_create(rows, path)
+    try:
+        sink_parquet_create(rows, path)
+    except AnalysisException:
+        pass
+    else:
+        raise RuntimeError(f"a second create-only write to {path} was not refused")
+    return scan_committed(spark, path)
