@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollment_lake.plans import curation, deliveries, dimensions, quality, reports
+from enrollment_lake.plans import curation, deliveries, dimensions, lake_run, quality, reports
+from enrollment_lake.sources import delimited
 from enrollment_lake.plans.schema import ENROLLMENT_ROWS, EXTRACT_LINES, GEO_SHEET, STAGE_SHEET, STAGED_COLUMNS
 from enrollment_lake.sources.lake import (
     fresh_dir,
@@ -340,3 +341,55 @@ def write_stage_create_only(spark: SparkSession, base_dir: str) -> DataFrame:
     else:
         raise RuntimeError(f"a second create-only write to {path} was not refused")
     return scan_committed(spark, path)
+
+
+# --- raw extract lines -----------------------------------------------------------------
+
+
+def staged_extract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw extract lines parsed into staged rows (planned, not stored)."""
+    return delimited.stage_extract_lines(extract_lines(spark, base_dir))
+
+
+def stage_extract_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the raw extract files as an all-string Parquet table and read it back."""
+    path = job_dir(spark, "staged_extract", base_dir)
+    sink_parquet_overwrite(staged_extract_rows(spark, base_dir), path)
+    return scan_committed(spark, path)
+
+
+def header_name_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delimited.header_name_cleanup(extract_lines(spark, base_dir))
+
+
+def validate_extract_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delimited.validate_extract_headers(extract_lines(spark, base_dir))
+
+
+def malformed_extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delimited.malformed_extract_lines(extract_lines(spark, base_dir))
+
+
+def encoding_damage_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delimited.encoding_damage_lines(extract_lines(spark, base_dir))
+
+
+# --- the whole run -------------------------------------------------------------------
+
+
+def census_lake_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the raw extracts, curate everything, write both reports; return the curated rows.
+
+    No warehouse is reachable from this entry point, so the publish step is
+    left out here; pass a :class:`~enrollment_lake.sources.jdbc.Warehouse` to
+    :func:`~enrollment_lake.plans.lake_run.run_census_lake` to include it.
+    """
+    paths = lake_run.LakeRunPaths.under(job_dir(spark, "lake_run", base_dir))
+    return lake_run.run_census_lake(
+        spark,
+        staged_rows(spark, base_dir),
+        extract_lines(spark, base_dir),
+        geo_sheet(spark, base_dir),
+        stage_sheet(spark, base_dir),
+        paths,
+    )
