@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from enrollment_lake.plans import curation, deliveries, dimensions, lake_run, quality, reports
 from enrollment_lake.sources import delimited
+from enrollment_lake.streaming import micro_batches
 from enrollment_lake.plans.schema import ENROLLMENT_ROWS, EXTRACT_LINES, GEO_SHEET, STAGE_SHEET, STAGED_COLUMNS
 from enrollment_lake.sources.lake import (
     fresh_dir,
@@ -393,3 +394,49 @@ def census_lake_run(spark: SparkSession, base_dir: str) -> DataFrame:
         stage_sheet(spark, base_dir),
         paths,
     )
+
+
+# --- streams ---------------------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, job: str, base_dir: str) -> tuple[str, str]:
+    root = job_dir(spark, job, base_dir)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def _row_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged rows as a file stream over ``base_dir``."""
+    schema = staged_rows(spark, base_dir).schema
+    return micro_batches.read_file_stream(spark, base_dir, schema, name_glob=f"{ENROLLMENT_ROWS}.parquet")
+
+
+def stream_received_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_hourly_counts", base_dir)
+    return micro_batches.stream_received_hourly_counts(spark, _row_stream(spark, base_dir), output, checkpoint)
+
+
+def stream_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_state_counts", base_dir)
+    return micro_batches.stream_state_counts(
+        spark, _row_stream(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir), output, checkpoint
+    )
+
+
+def stream_top_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_top_cities", base_dir)
+    return micro_batches.stream_top_cities(
+        spark, _row_stream(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir), output, checkpoint
+    )
+
+
+def stream_dedup_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_dedup", base_dir)
+    schema = staged_rows(spark, base_dir).schema
+    return micro_batches.stream_dedup_enrollments(spark, _row_stream(spark, base_dir), schema, output, checkpoint)
+
+
+def stage_extract_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stage_extract_stream", base_dir)
+    schema = extract_lines(spark, base_dir).schema
+    lines = micro_batches.read_file_stream(spark, base_dir, schema, name_glob=f"{EXTRACT_LINES}.parquet")
+    return micro_batches.stage_extract_stream(spark, lines, output, checkpoint)

@@ -442,3 +442,7 @@ SELECT state_abrv AS state, student_gender AS gender, student_ethnicity AS ethni
 FROM curated
 GROUP BY CUBE (state_abrv, student_gender, student_ethnicity)
 """
+
+ENROLLMENTS_BY_STATE_SQL = CURATED_CTE + """
+SELECT state_abrv AS state, count(*) AS enrollments FROM curated GROUP BY state_abrv
+"""
