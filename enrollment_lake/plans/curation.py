@@ -3,8 +3,9 @@
 The curated table has one row per enrollment row and combination of matching
 dimension rows (25 string columns, ``CURATED_COLUMNS``). Facts are never
 filtered or deduplicated; an unmatched code leaves its looked-up id and name
-NULL. The four lookups are broadcast after a size check, so curation runs in
-the scan stage of the facts with no shuffle of the fact table.
+NULL. The four lookups are broadcast after a size check of their sheets, so
+curation runs in the scan stage of the facts with no shuffle of the fact
+table.
 """
 
 from __future__ import annotations
@@ -18,14 +19,8 @@ from pyspark.sql import types as T
 from enrollment_lake.functions.codes import decode_ethnicity, decode_gender, flag_to_boolean, parse_age
 from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, denormalize
 from enrollment_lake.operators.summaries import preview
-from enrollment_lake.plans.dimensions import (
-    DIMENSIONS_CTE,
-    city_dimension,
-    region_dimension,
-    stage_dimension,
-    state_dimension,
-)
-from enrollment_lake.plans.schema import CURATED_COLUMNS, EXTRACT_COLUMNS, FLAG_COLUMNS
+from enrollment_lake.plans.dimensions import DIMENSIONS_CTE, lookup_dimensions
+from enrollment_lake.plans.schema import CURATED_COLUMNS, EXTRACT_COLUMNS, FLAG_COLUMNS, LOOKUP_KEYS
 from enrollment_lake.sources.lake import is_committed, scan_committed, sink_parquet_overwrite
 
 CURATED_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in CURATED_COLUMNS])
@@ -53,15 +48,11 @@ def curate_enrollments(
     max_broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Build the curated table: decode gender and ethnicity, look up region, state, city and stage."""
+    dims = lookup_dimensions(geo, stages, max_broadcast_rows)
     joined = denormalize(
         rows,
-        [
-            (region_dimension(geo), "CO_REGIAO", "region_id"),
-            (state_dimension(geo), "CO_UF", "state_id"),
-            (city_dimension(geo), "CO_MUNICIPIO", "city_id"),
-            (stage_dimension(stages), "TP_ETAPA_ENSINO", "enrollment_stage_id"),
-        ],
-        max_broadcast_rows,
+        [(dims[name], fact_key, dim_key) for name, (fact_key, dim_key) in LOOKUP_KEYS.items()],
+        max_broadcast_rows=None,
     )
     return joined.select(
         F.col("ID_ALUNO").alias("student_id"),

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, fits_broadcast
 from enrollment_lake.plans.schema import (
     CITY_COLUMNS,
     HEADER_CODE_PATTERN,
@@ -72,6 +73,25 @@ def stage_dimension(stages: DataFrame) -> DataFrame:
     )
 
 
+def lookup_dimensions(
+    geo: DataFrame, stages: DataFrame, max_broadcast_rows: int | None = BROADCAST_ROW_LIMIT
+) -> dict[str, DataFrame]:
+    """The four dimensions keyed by lookup name, hinted for broadcast when proven small.
+
+    A dimension never has more rows than its sheet, so one bounded row count
+    per sheet proves the size of every dimension built from it. Beyond the
+    bound the dimensions are left to a shuffled join.
+    """
+    geo_small = max_broadcast_rows is not None and fits_broadcast(geo, max_broadcast_rows)
+    stage_small = max_broadcast_rows is not None and fits_broadcast(stages, max_broadcast_rows)
+    return {
+        "region": broadcast_if(region_dimension(geo), geo_small),
+        "state": broadcast_if(state_dimension(geo), geo_small),
+        "city": broadcast_if(city_dimension(geo), geo_small),
+        "stage": broadcast_if(stage_dimension(stages), stage_small),
+    }
+
+
 def same_name_cities(geo: DataFrame) -> DataFrame:
     """City names held by two or more city codes, which name-keyed reports merge."""
     return (

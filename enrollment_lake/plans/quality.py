@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollment_lake.functions.codes import decode_ethnicity, decode_gender
-from enrollment_lake.operators.joins import bounded_broadcast
+from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, fits_broadcast
 from enrollment_lake.operators.summaries import count_by
 from enrollment_lake.plans.dimensions import (
     DIMENSIONS_CTE,
@@ -58,6 +58,11 @@ def _dimension_ids(geo: DataFrame, stages: DataFrame) -> dict[str, tuple[DataFra
     }
 
 
+def _sheets_small(geo: DataFrame, stages: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether both sheets, and so every table derived from them, are small enough to broadcast."""
+    return fits_broadcast(geo, max_rows) and fits_broadcast(stages, max_rows)
+
+
 def lookup_code_counts(rows: DataFrame) -> DataFrame:
     """Rows per (lookup, code) for the four lookup columns, NULL code included."""
     columns = {fact_col: lookup for lookup, (fact_col, _) in LOOKUP_KEYS.items()}
@@ -82,7 +87,7 @@ def unmatched_lookup_codes(rows: DataFrame, geo: DataFrame, stages: DataFrame) -
     so the join sees one row per distinct code.
     """
     counts = lookup_code_counts(rows)
-    ids = bounded_broadcast(dimension_id_table(geo, stages))
+    ids = broadcast_if(dimension_id_table(geo, stages), _sheets_small(geo, stages))
     matched = (counts["lookup"] == ids["lookup"]) & (counts["code"] == ids["id"])
     return counts.join(ids, matched, "left_anti").select("lookup", "code", "rows")
 
@@ -126,9 +131,10 @@ def curation_row_balance(rows: DataFrame, geo: DataFrame, stages: DataFrame) ->
     out = rows
     fanout = F.lit(1).cast("bigint")
     unmatched = F.lit(False)
+    small = _sheets_small(geo, stages)
     for name, (dim, key) in _dimension_ids(geo, stages).items():
         fact_col = LOOKUP_KEYS[name][0]
-        mult = bounded_broadcast(dim.groupBy(F.col(key).alias(f"_{name}_id")).agg(F.count(F.lit(1)).alias(f"_{name}_n")))
+        mult = broadcast_if(dim.groupBy(F.col(key).alias(f"_{name}_id")).agg(F.count(F.lit(1)).alias(f"_{name}_n")), small)
         out = out.join(mult, out[fact_col] == mult[f"_{name}_id"], "left")
         n = F.col(f"_{name}_n")
         fanout = fanout * F.coalesce(n, F.lit(1))
@@ -157,7 +163,7 @@ def city_state_mismatch(rows: DataFrame, geo: DataFrame) -> DataFrame:
         .agg(F.collect_set(state).alias("_states"), F.min(state).alias("sheet_state_id"))
     )
     pairs = count_by(rows.filter(F.col("CO_UF").isNotNull()), ["CO_MUNICIPIO", "CO_UF"], "rows")
-    cities = bounded_broadcast(sheet_cities)
+    cities = broadcast_if(sheet_cities, fits_broadcast(geo))
     joined = pairs.join(cities, pairs["CO_MUNICIPIO"] == cities["_city"], "inner")
     return joined.filter(~F.array_contains(F.col("_states"), F.col("CO_UF"))).select(
         F.col("CO_MUNICIPIO").alias("city_id"), F.col("CO_UF").alias("row_state_id"), "sheet_state_id", "rows"
@@ -357,10 +363,11 @@ def valid_age(column: str = "NU_IDADE") -> Column:
 
 def flag_bad_rows(rows: DataFrame, geo: DataFrame, stages: DataFrame) -> DataFrame:
     """Staged rows with ``_reasons``: the basic rules each row breaks (empty when valid)."""
-    stage_ids = bounded_broadcast(
-        stage_dimension(stages).select(F.col("enrollment_stage_id").alias("_stage_id")).distinct()
+    small = _sheets_small(geo, stages)
+    stage_ids = broadcast_if(
+        stage_dimension(stages).select(F.col("enrollment_stage_id").alias("_stage_id")).distinct(), small
     )
-    city_ids = bounded_broadcast(city_dimension(geo).select(F.col("city_id").alias("_city_id")).distinct())
+    city_ids = broadcast_if(city_dimension(geo).select(F.col("city_id").alias("_city_id")).distinct(), small)
     joined = rows.join(stage_ids, rows["TP_ETAPA_ENSINO"] == stage_ids["_stage_id"], "left").join(
         city_ids, rows["CO_MUNICIPIO"] == city_ids["_city_id"], "left"
     )
