@@ -277,18 +277,19 @@ def approx_top_cities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the valid rows and the quarantine as two staged tables; return the quarantine."""
+    """Split the staged rows into a valid table and a quarantine in one pass; return the quarantine."""
     root = job_dir(spark, "quarantine", base_dir)
-    flagged = quality.flag_bad_rows(staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir))
-    sink_parquet_overwrite(quality.valid_rows(flagged), f"{root}/valid")
-    sink_parquet_overwrite(quality.quarantine_rows(flagged), f"{root}/quarantine")
-    return scan_committed(spark, f"{root}/quarantine")
+    rows = staged_rows(spark, base_dir).select(*STAGED_COLUMNS)
+    flagged = quality.flag_bad_rows(rows, geo_sheet(spark, base_dir), stage_sheet(spark, base_dir))
+    quality.write_quarantine_split(flagged, root)
+    return quality.read_quarantine(spark, root, rows.schema)
 
 
 def quarantine_valid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The valid table of the quarantine split (written by :func:`quarantine_bad_rows`)."""
     quarantine_bad_rows(spark, base_dir)
-    return scan_committed(spark, f"{job_dir(spark, 'quarantine', base_dir)}/valid")
+    schema = staged_rows(spark, base_dir).select(*STAGED_COLUMNS).schema
+    return quality.read_valid_rows(spark, job_dir(spark, "quarantine", base_dir), schema)
 
 
 # --- deliveries and versions --------------------------------------------------

@@ -9,8 +9,9 @@ lookups broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enrollment_lake.functions.codes import decode_ethnicity, decode_gender
 from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, fits_broadcast
@@ -31,6 +32,7 @@ from enrollment_lake.plans.schema import (
     SPECIFIC_FLAG_COLUMNS,
     STAGED_COLUMNS,
 )
+from enrollment_lake.sources.lake import path_exists
 
 # Coded columns of the extract whose raw values are profiled.
 CODED_COLUMNS = [
@@ -238,34 +240,22 @@ def extract_file_row_counts(rows: DataFrame) -> DataFrame:
 def column_null_profile(rows: DataFrame) -> DataFrame:
     """Per staged column: NULLs, empty strings, blank-padded values and header-valued cells.
 
-    All 26 columns are profiled in one aggregation; only the tiny result is
-    reshaped into one row per column.
+    Rows are unpivoted to (column, value) inside the scan stage and counted
+    per column, so each task forwards one partial row per column. Non-string
+    columns are compared as text, which is never empty, padded or equal to a
+    column name.
     """
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    string_columns = [c for c in rows.columns if dict(rows.dtypes)[c] == "string"]
-    for c in rows.columns:
-        v = F.col(c)
-        aggs.append(F.count(F.when(v.isNull(), F.lit(1))).alias(f"{c}__null"))
-        if c in string_columns:
-            aggs.append(F.count(F.when(v == "", F.lit(1))).alias(f"{c}__empty"))
-            aggs.append(F.count(F.when(v.startswith(" ") | v.endswith(" "), F.lit(1))).alias(f"{c}__padded"))
-            aggs.append(F.count(F.when(v == c, F.lit(1))).alias(f"{c}__header"))
-    wide = rows.agg(*aggs)
-    zero = F.lit(0).cast("bigint")
-    entries = []
-    for c in rows.columns:
-        text = c in string_columns
-        entries.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col("_total").alias("total_rows"),
-                F.col(f"{c}__null").alias("null_rows"),
-                (F.col(f"{c}__empty") if text else zero).alias("empty_rows"),
-                (F.col(f"{c}__padded") if text else zero).alias("padded_rows"),
-                (F.col(f"{c}__header") if text else zero).alias("header_rows"),
-            )
-        )
-    return wide.select(F.explode(F.array(*entries)).alias("_p")).select("_p.*")
+    long = rows.select(*[F.col(c).cast("string").alias(c) for c in rows.columns]).unpivot(
+        [], rows.columns, "column_name", "_v"
+    )
+    v = F.col("_v")
+    return long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count(F.when(v.isNull(), F.lit(1))).alias("null_rows"),
+        F.count(F.when(v == "", F.lit(1))).alias("empty_rows"),
+        F.count(F.when(v.startswith(" ") | v.endswith(" "), F.lit(1))).alias("padded_rows"),
+        F.count(F.when(v == F.col("column_name"), F.lit(1))).alias("header_rows"),
+    )
 
 
 def code_value_profile(rows: DataFrame) -> DataFrame:
@@ -386,11 +376,44 @@ def valid_rows(flagged: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(flagged: DataFrame) -> DataFrame:
+    """One row per failed rule: the row's id, file and arrival time, and the rule."""
     return flagged.filter(F.size("_reasons") > 0).select(
         "ID_MATRICULA", "source_file", "received_at", F.explode("_reasons").alias("reason")
     )
 
 
+OUTCOME_COLUMN = "outcome"
+
+
+def write_quarantine_split(flagged: DataFrame, root: str) -> None:
+    """Write every row once: ``<root>/outcome=valid`` and ``<root>/outcome=quarantine``.
+
+    One pass over the input writes both tables; the quarantine keeps the
+    whole rejected rows with their reasons, so they can be fixed and staged
+    again. A row lands in exactly one of the two.
+    """
+    outcome = F.when(F.size("_reasons") == 0, F.lit("valid")).otherwise(F.lit("quarantine"))
+    flagged.withColumn(OUTCOME_COLUMN, outcome).write.mode("overwrite").partitionBy(OUTCOME_COLUMN).parquet(root)
+
+
+def read_split_table(spark: SparkSession, root: str, outcome: str, schema: T.StructType) -> DataFrame:
+    path = f"{root.rstrip('/')}/{OUTCOME_COLUMN}={outcome}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_valid_rows(spark: SparkSession, root: str, staged_schema: T.StructType) -> DataFrame:
+    """The valid table of a split: the staged columns unchanged."""
+    return read_split_table(spark, root, "valid", staged_schema)
+
+
+def read_quarantine(spark: SparkSession, root: str, staged_schema: T.StructType) -> DataFrame:
+    """The quarantine of a split, one row per failed rule."""
+    schema = T.StructType([*staged_schema.fields, T.StructField("_reasons", T.ArrayType(T.StringType()))])
+    return quarantine_rows(read_split_table(spark, root, "quarantine", schema))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the staged tables.
 

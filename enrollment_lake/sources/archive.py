@@ -154,4 +154,7 @@ def stage_archive_members(
     lines = delimited.read_file_lines(spark, files).select(
         F.regexp_extract("file_path", r"([^/]+/[^/]+)$", 1).alias("_key"), "line"
     )
-    return delimited.parse_lines(lines, headers, "_key", "line", columns, keep=["source_file"])
+    return delimited.parse_lines(
+        lines, headers, "_key", "line", columns, keep=["source_file"],
+        small_headers=len(files) <= delimited.HEADER_BROADCAST_LIMIT,
+    )

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrollment_lake.functions.names import check_clean_names, clean_name, clean_name_column
-from enrollment_lake.operators.joins import bounded_broadcast
+from enrollment_lake.operators.joins import bounded_broadcast, broadcast_if
 from enrollment_lake.plans.schema import EXTRACT_COLUMNS, SCHOOL_NAME_COLUMN
 
 SEPARATOR = "|"
@@ -38,6 +38,9 @@ _FIELD_PATTERN = r'((?:"[^"]*+"|[^|"]++|")*+)\|'
 # Largest number of distinct header names accepted when building the staged schema.
 HEADER_NAME_LIMIT = 10_000
 
+# Header tables (one row per file) up to this many files are broadcast to the line scan.
+HEADER_BROADCAST_LIMIT = 200_000
+
 
 def strip_carriage_return(line: str | Column) -> Column:
     c = F.col(line) if isinstance(line, str) else line
@@ -91,27 +94,42 @@ def file_headers(lines: DataFrame, file_col: str, line_no_col: str, line_col: st
     )
 
 
-def staged_column_names(headers: DataFrame, limit: int = HEADER_NAME_LIMIT) -> list[str]:
-    """Every cleaned name found in any header: known extract columns first, in table order.
+def header_summary(headers: DataFrame) -> tuple[int, list[str]]:
+    """Number of files and every cleaned header name, from one small aggregation.
 
-    This is plan-time schema discovery over one row per file; the number of
-    distinct names is checked against ``limit`` before it is read.
+    Distinct header layouts are collected as a set of name arrays, which
+    combines map-side: its size is the number of different layouts, however
+    many files share them.
     """
-    names_df = headers.select(F.explode("_names").alias("n")).distinct().filter(F.col("n") != "")
-    if names_df.limit(limit + 1).count() > limit:
-        raise ValueError(f"more than {limit} distinct header names; these are not extract files")
-    found = {r[0] for r in names_df.collect()}
+    row = headers.agg(F.count(F.lit(1)).alias("files"), F.collect_set("_names").alias("layouts")).first()
+    found = {name for layout in row["layouts"] for name in layout if name != ""}
+    if len(found) > HEADER_NAME_LIMIT:
+        raise ValueError(f"more than {HEADER_NAME_LIMIT} distinct header names; these are not extract files")
+    return row["files"], order_staged_names(found)
+
+
+def order_staged_names(found: set[str]) -> list[str]:
+    """Known extract columns first, in table order, then any other names sorted."""
     known = [c for c in [*EXTRACT_COLUMNS, SCHOOL_NAME_COLUMN] if c in found]
     return known + sorted(found - set(known))
 
 
-def data_lines(lines: DataFrame, headers: DataFrame, file_col: str, line_col: str) -> DataFrame:
+def staged_column_names(headers: DataFrame) -> list[str]:
+    """Every cleaned name found in any header: known extract columns first, in table order."""
+    return header_summary(headers)[1]
+
+
+def data_lines(
+    lines: DataFrame, headers: DataFrame, file_col: str, line_col: str, small_headers: bool | None = None
+) -> DataFrame:
     """Lines with their file's header attached: empty lines and header repeats removed.
 
     A trailing carriage return is stripped first; a line equal to the header
-    (after removing a leading byte-order mark) is a repeated header.
+    (after removing a leading byte-order mark) is a repeated header. The
+    header table (one row per file) is broadcast when ``small_headers`` says
+    its size is proven, or after a bounded row count when it is None.
     """
-    side = bounded_broadcast(headers)
+    side = bounded_broadcast(headers, HEADER_BROADCAST_LIMIT) if small_headers is None else broadcast_if(headers, small_headers)
     text = strip_carriage_return(line_col)
     joined = lines.withColumn("_text", text).join(side, F.col(file_col) == side["_file"], "inner")
     return joined.filter((F.col("_text") != "") & (strip_byte_order_mark("_text") != F.col("_header")))
@@ -124,13 +142,14 @@ def parse_lines(
     line_col: str,
     columns: Sequence[str],
     keep: Sequence[str] = (),
+    small_headers: bool | None = None,
 ) -> DataFrame:
     """Stage data lines: one row per line, ``columns`` mapped by header name, then ``keep``.
 
     Missing trailing fields are NULL and surplus fields are dropped; a column
     a file's header lacks is NULL for that file.
     """
-    rows = data_lines(lines, headers, file_col, line_col).withColumn("_values", split_fields("_text"))
+    rows = data_lines(lines, headers, file_col, line_col, small_headers).withColumn("_values", split_fields("_text"))
     out = [F.get(F.col("_values"), F.array_position(F.col("_names"), F.lit(c)).cast("int") - 1).alias(c) for c in columns]
     return rows.select(*out, *keep)
 
@@ -148,10 +167,14 @@ def stage_extract_lines(
     not listed are dropped); by default it is every cleaned header name.
     """
     headers = file_headers(lines, file_col, line_no_col, line_col)
+    files, names = header_summary(headers)
     if columns is None:
-        columns = staged_column_names(headers)
+        columns = names
     later = lines.filter(F.col(line_no_col) > 1)
-    return parse_lines(later, headers, file_col, line_col, columns, keep=[file_col, line_no_col])
+    return parse_lines(
+        later, headers, file_col, line_col, columns, keep=[file_col, line_no_col],
+        small_headers=files <= HEADER_BROADCAST_LIMIT,
+    )
 
 
 def header_name_cleanup(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no", line_col: str = "line") -> DataFrame:
@@ -294,10 +317,13 @@ def stage_delimited_files(spark: SparkSession, path: str | list[str], columns: S
         F.transform(split_header(header_text("line")), clean_name_column).alias("_names"),
         F.size(split_header(header_text("line"))).alias("_header_fields"),
     )
+    files, names = header_summary(headers)
     if columns is None:
-        columns = staged_column_names(headers)
+        columns = names
     source = F.regexp_extract(F.col("file_path"), r"([^/]*)$", 1).alias("source_file")
-    return parse_lines(lines, headers, "file_path", "line", columns, keep=[source])
+    return parse_lines(
+        lines, headers, "file_path", "line", columns, keep=[source], small_headers=files <= HEADER_BROADCAST_LIMIT
+    )
 
 
 # ---------------------------------------------------------------------------
