@@ -20,11 +20,40 @@ from pyspark.sql import DataFrame, SparkSession
 from enrollment_lake.plans import curation, reports
 from enrollment_lake.plans.dimensions import DIMENSIONS_CTE
 from enrollment_lake.plans.schema import EXTRACT_COLUMNS
-from enrollment_lake.sources import delimited
+from enrollment_lake.sources import delimited, workbook
 from enrollment_lake.sources.jdbc import Warehouse, sink_jdbc
 from enrollment_lake.sources.lake import scan_committed, sink_parquet_overwrite
 
 
+STAGE_FORMATS = ("csv", "xlsx")
+
+
+def stage_table(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    fmt: str = "csv",
+    sheet: str | None = None,
+    skip_rows: int = 0,
+) -> DataFrame:
+    """Stage one raw input as an all-string Parquet table at ``target`` and read it back.
+
+    ``csv`` reads pipe-separated files, mapping each file's fields by its own
+    header; ``xlsx`` reads the named sheet of the workbooks at ``source``.
+    Any other format is refused rather than guessed.
+    """
+    if fmt == "csv":
+        staged = delimited.stage_delimited_files(spark, source)
+    elif fmt == "xlsx":
+        if sheet is None:
+            raise ValueError("staging a workbook needs a sheet name")
+        staged = workbook.scan_workbook(spark, source, sheet, skip_rows)
+    else:
+        raise ValueError(f"unknown staging format {fmt!r}; expected one of {STAGE_FORMATS}")
+    sink_parquet_overwrite(staged, target)
+    return scan_committed(spark, target)
+
+
 @dataclass(frozen=True)
 class LakeRunPaths:
     staged_extract: str

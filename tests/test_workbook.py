@@ -52,3 +52,20 @@ def test_unknown_sheet_names_file_and_sheet(spark, scratch_dir):
     with pytest.raises(Exception) as err:
         workbook.scan_workbook(spark, f"{scratch_dir}/a.xlsx", "Anexo99", 3).collect()
     assert "Anexo99" in str(err.value) and "a.xlsx" in str(err.value)
+
+
+def test_stage_table_formats(spark, scratch_dir):
+    from enrollment_lake.plans.lake_run import stage_table
+
+    _book(f"{scratch_dir}/s.xlsx", ["Código", "Nome Etapa"], [[41, "Ensino Fundamental de 9 anos - 9º Ano"]], banner_rows=6)
+    staged = stage_table(spark, f"{scratch_dir}/s.xlsx", f"{scratch_dir}/stage/s", "xlsx", "Dados", 6)
+    assert spark_rows(staged) == [("41", "Ensino Fundamental de 9 anos - 9º Ano")]
+    import os
+
+    os.makedirs(f"{scratch_dir}/raw")
+    with open(f"{scratch_dir}/raw/m.csv", "w", encoding="utf-8") as f:
+        f.write("ID_ALUNO|NU_IDADE\nA|01\n")
+    staged = stage_table(spark, f"{scratch_dir}/raw", f"{scratch_dir}/stage/m")
+    assert spark_rows(staged) == [("A", "01", "m.csv")]
+    with pytest.raises(ValueError):
+        stage_table(spark, f"{scratch_dir}/raw", f"{scratch_dir}/stage/x", "xls")
