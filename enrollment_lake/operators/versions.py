@@ -92,15 +92,47 @@ def column_changes(
     )
 
 
-def validity_intervals(versions: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
+def validity_intervals(versions: DataFrame, key: str, order_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Add ``valid_to`` (the next version's time, NULL for the last) and ``is_current``.
 
     ``versions`` holds distinct versions; each key's versions are ordered by
     ``order_cols`` (the first is the version's time), then by the remaining
     columns so that the order is total.
+
+    A window per key would put all versions of one key in one task. Instead
+    the versions are range-partitioned by the total order, so a key with very
+    many versions spans several partitions; the next version is found within
+    each (partition, key), and the last row of a key in a partition takes its
+    successor from the first row of the next non-empty partition. That table
+    has one row per partition, so broadcasting it is bounded by the partition
+    count.
     """
+    spark = versions.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    time_col = order_cols[0]
     rest = [c for c in versions.columns if c != key and c not in order_cols]
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in [*order_cols, *rest]])
-    return versions.withColumn("valid_to", F.lead(order_cols[0]).over(w)).withColumn(
-        "is_current", F.lead(F.lit(1)).over(w).isNull()
+    order = [*order_cols, *rest]
+    ranged = versions.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in [key, *order]]).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    within = Window.partitionBy("_pid", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = ranged.withColumn("_next", F.lead(time_col).over(within)).withColumn(
+        "_last_here", F.lead(F.lit(1)).over(within).isNull()
+    )
+    firsts = ranged.groupBy("_pid").agg(F.min(F.struct(*[F.col(c) for c in [key, *order]])).alias("_first"))
+    previous = Window.orderBy("_pid")
+    boundaries = F.broadcast(
+        firsts.select(
+            F.lag("_pid").over(previous).alias("_before"),
+            F.col(f"_first.{key}").alias("_first_key"),
+            F.col(f"_first.{time_col}").alias("_first_time"),
+        ).filter(F.col("_before").isNotNull())
+    )
+    joined = local.join(
+        boundaries,
+        F.col("_last_here") & (local["_pid"] == boundaries["_before"]) & (local[key] == boundaries["_first_key"]),
+        "left",
     )
+    valid_to = F.when(F.col("_last_here"), F.col("_first_time")).otherwise(F.col("_next"))
+    is_current = F.col("_last_here") & F.col("_first_key").isNull()
+    return joined.select(*versions.columns, valid_to.alias("valid_to"), is_current.alias("is_current"))

@@ -101,3 +101,29 @@ def test_approximate_reports_within_tolerance(spark, lake):
     assert approx.keys() == exact.keys()
     for state, n in exact.items():
         assert abs(approx[state] - n) <= 0.05 * n, state
+
+
+def test_version_history_with_one_hot_enrollment(spark, scratch_dir):
+    # Made-up versions: one enrollment id carries a third of all rows, spread
+    # over many arrival times, beside ordinary ids with one or two versions.
+    import datetime as dt
+
+    from enrollment_lake.operators.versions import validity_intervals
+
+    base = dt.datetime(2021, 2, 1)
+    rows = [("HOT", base + dt.timedelta(minutes=i), f"F{i % 3}", str(i % 7)) for i in range(300)]
+    rows += [(f"ID{i}", base + dt.timedelta(minutes=i), "F0", "1") for i in range(300)]
+    rows += [(f"ID{i}", base + dt.timedelta(minutes=i, seconds=30), "F1", "2") for i in range(0, 300, 2)]
+    rows += [("HOT", base + dt.timedelta(minutes=5), "F2", "x"), ("TIE", base, "F0", None), ("TIE", base, "F0", "a")]
+    df = spark.createDataFrame(rows, "id string, t timestamp, f string, v string")
+    got = sorted(spark_rows(validity_intervals(df, "id", ["t", "f"], partitions=7)), key=repr)
+    by_id: dict[str, list] = {}
+    for r in rows:
+        by_id.setdefault(r[0], []).append(r)
+    expected = []
+    for versions in by_id.values():
+        versions.sort(key=lambda r: (r[1], r[2], r[3] is not None, r[3] or ""))
+        for i, r in enumerate(versions):
+            nxt = versions[i + 1][1] if i + 1 < len(versions) else None
+            expected.append((*r, nxt, nxt is None))
+    assert got == sorted(expected, key=repr)
