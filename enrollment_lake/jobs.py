@@ -93,6 +93,12 @@ def rerun_curation_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
     return curation.read_curated(spark, path)
 
 
+def curate_current_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The curated rows of each enrollment's current version (repeats collapsed, corrections applied)."""
+    current = deliveries.current_enrollments(staged_rows(spark, base_dir))
+    return curation.curate_enrollments(current, geo_sheet(spark, base_dir), stage_sheet(spark, base_dir))
+
+
 def typed_curated_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
     return curation.typed_curated_enrollments(curated_rows(spark, base_dir))
 
@@ -220,6 +226,10 @@ def curation_row_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def cities_without_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.cities_without_enrollments(staged_rows(spark, base_dir), geo_sheet(spark, base_dir))
+
+
 def city_state_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.city_state_mismatch(staged_rows(spark, base_dir), geo_sheet(spark, base_dir))
 

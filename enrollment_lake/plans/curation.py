@@ -159,6 +159,12 @@ LEFT JOIN stage_dimension g ON e.TP_ETAPA_ENSINO = g.enrollment_stage_id
 
 CURATED_CTE = f"WITH {DIMENSIONS_CTE}, curated AS ({CURATED_ROWS_SQL})\n"
 
+
+def curated_sql_over(source_sql: str) -> str:
+    """Reference SQL for the curated rows of ``source_sql`` (a query with the staged columns)."""
+    body = CURATED_ROWS_SQL.replace("FROM enrollment_rows e", "FROM source e")
+    return f"WITH source AS ({source_sql}), {DIMENSIONS_CTE}, curated AS ({body})\nSELECT * FROM curated"
+
 CURATE_ENROLLMENTS_SQL = CURATED_CTE + "SELECT * FROM curated"
 
 TYPED_CURATED_ENROLLMENTS_SQL = CURATED_CTE + """

@@ -23,6 +23,7 @@ from enrollment_lake.operators.versions import (
     merge_by_key,
     validity_intervals,
 )
+from enrollment_lake.plans.curation import curated_sql_over
 from enrollment_lake.plans.schema import CORRECTION_SUFFIX, EXTRACT_COLUMNS, STAGED_COLUMNS
 
 # Versions of one enrollment are ordered by arrival time, then by file name.
@@ -59,6 +60,11 @@ def merge_enrollment_corrections(target: DataFrame, corrections: DataFrame) -> D
     return merge_by_key(target.select(*STAGED_COLUMNS), corrections.select(*STAGED_COLUMNS), "ID_MATRICULA", VERSION_ORDER)
 
 
+def current_enrollments(rows: DataFrame) -> DataFrame:
+    """One row per enrollment id: its latest correction if it has one, else its latest main row."""
+    return merge_enrollment_corrections(latest_enrollment_version(main_rows(rows)), correction_rows(rows))
+
+
 def delivery_diff(rows: DataFrame, max_corrected_ids: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Per enrollment id with main and correction rows, the columns the correction changed.
 
@@ -141,6 +147,9 @@ SELECT {_STAGED} FROM (
 ) t WHERE rn = 1
 """
 
+# Curated rows of each enrollment's current version.
+CURATE_CURRENT_ENROLLMENTS_SQL = curated_sql_over(MERGE_ENROLLMENT_CORRECTIONS_SQL)
+
 _DIFF_REST = [c for c in EXTRACT_COLUMNS if c != "ID_MATRICULA"]
 _DIFF_LATEST_FIRST = ", ".join(["received_at DESC", "source_file DESC"] + [f"{c} DESC NULLS LAST" for c in _DIFF_REST])
 

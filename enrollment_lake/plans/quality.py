@@ -17,6 +17,7 @@ from enrollment_lake.functions.codes import decode_ethnicity, decode_gender
 from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, fits_broadcast
 from enrollment_lake.operators.summaries import count_by
 from enrollment_lake.plans.dimensions import (
+    CITY_DIMENSION_SQL,
     DIMENSIONS_CTE,
     city_dimension,
     region_dimension,
@@ -156,6 +157,21 @@ def curation_row_balance(rows: DataFrame, geo: DataFrame, stages: DataFrame) ->
     )
 
 
+def cities_without_enrollments(rows: DataFrame, geo: DataFrame) -> DataFrame:
+    """City dimension rows whose code no staged row carries.
+
+    The fact codes are first reduced to the dimension's codes they match
+    (a broadcast semi join), so both sides of the final anti join are
+    bounded by the dimension's size.
+    """
+    small = fits_broadcast(geo)
+    cities = city_dimension(geo)
+    ids = broadcast_if(cities.select(F.col("city_id").alias("_id")).distinct(), small)
+    present = rows.select("CO_MUNICIPIO").join(ids, F.col("CO_MUNICIPIO") == ids["_id"], "left_semi").distinct()
+    side = broadcast_if(present, small)
+    return cities.join(side, cities["city_id"] == side["CO_MUNICIPIO"], "left_anti")
+
+
 def city_state_mismatch(rows: DataFrame, geo: DataFrame) -> DataFrame:
     """Rows whose city belongs, in the sheet, to a state other than the row's state code."""
     code, state = list(CITY_COLUMNS)[0], "Cdigo_da_UF"
@@ -482,6 +498,11 @@ FROM facts, curated
 """
 )
 
+CITIES_WITHOUT_ENROLLMENTS_SQL = f"""
+SELECT city_id, city_name FROM ({CITY_DIMENSION_SQL}) d
+WHERE NOT EXISTS (SELECT 1 FROM enrollment_rows e WHERE e.CO_MUNICIPIO = d.city_id)
+"""
+
 CITY_STATE_MISMATCH_SQL = """
 WITH sheet AS (
     SELECT Cdigo_do_Municpio AS city, Cdigo_da_UF AS state FROM geo_sheet

@@ -39,6 +39,8 @@ CASES = [
     (jobs.enrollment_version_history, deliveries.ENROLLMENT_VERSION_HISTORY_SQL),
     (jobs.late_delivery_rows, deliveries.LATE_DELIVERY_ROWS_SQL),
     (jobs.write_stage_create_only, deliveries.STAGED_ROWS_SQL),
+    (jobs.cities_without_enrollments, quality.CITIES_WITHOUT_ENROLLMENTS_SQL),
+    (jobs.curate_current_enrollments, deliveries.CURATE_CURRENT_ENROLLMENTS_SQL),
 ]
 IDS = [j.__name__ for j, _ in CASES]
 
