@@ -56,22 +56,27 @@ def curated_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def region_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct region code and name pairs from the geography sheet, junk rows removed."""
     return dimensions.region_dimension(geo_sheet(spark, base_dir))
 
 
 def state_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct state code, name and abbreviation from the geography sheet, junk rows removed."""
     return dimensions.state_dimension(geo_sheet(spark, base_dir))
 
 
 def city_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct city code and name pairs from the geography sheet, junk rows removed."""
     return dimensions.city_dimension(geo_sheet(spark, base_dir))
 
 
 def stage_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct school-stage code and name pairs where neither is blank."""
     return dimensions.stage_dimension(stage_sheet(spark, base_dir))
 
 
 def same_name_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City names held by two or more city codes, which name-keyed reports merge."""
     return dimensions.same_name_cities(geo_sheet(spark, base_dir))
 
 
@@ -100,16 +105,19 @@ def curate_current_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def typed_curated_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The curated table with an integer age and boolean flags."""
     return curation.typed_curated_enrollments(curated_rows(spark, base_dir))
 
 
 def curate_partitioned_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The curated table written partitioned by state abbreviation and read back."""
     path = job_dir(spark, "curated_by_state", base_dir)
     curation.write_partitioned_by_state(curated_rows(spark, base_dir), path)
     return curation.read_partitioned_by_state(spark, path)
 
 
 def curated_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 20 curated rows in a total, repeatable order."""
     return curation.curated_preview(curated_rows(spark, base_dir))
 
 
@@ -117,86 +125,107 @@ def curated_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_cities_ninth_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten city names with most ninth-grade enrollments."""
     return reports.top_cities_by_stage(curated_rows(spark, base_dir))
 
 
 def top_cities_by_city_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten city codes with most ninth-grade enrollments."""
     return reports.top_cities_by_city_id(curated_rows(spark, base_dir))
 
 
 def ethnicity_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollments per state and declared ethnicity, sorted."""
     return reports.ethnicity_by_state(curated_rows(spark, base_dir))
 
 
 def report_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The states present in the ethnicity-by-state report, in order."""
     return reports.report_states(ethnicity_by_state(spark, base_dir))
 
 
 def ethnicity_series_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each state's ordered (ethnicity, count) series for one chart per state."""
     return reports.ethnicity_series_by_state(ethnicity_by_state(spark, base_dir))
 
 
 def ethnicity_share_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each declared ethnicity's share of its state's declared enrollments."""
     return reports.ethnicity_share_by_state(ethnicity_by_state(spark, base_dir))
 
 
 def ethnicity_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollments per region name and declared ethnicity."""
     return reports.ethnicity_by_region(curated_rows(spark, base_dir))
 
 
 def enrollments_by_state_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollments per state and school stage name."""
     return reports.enrollments_by_state_stage(curated_rows(spark, base_dir))
 
 
 def gender_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollments per school stage name and decoded gender."""
     return reports.gender_by_stage(curated_rows(spark, base_dir))
 
 
 def top_cities_per_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per school stage, the ten city names with most enrollments."""
     return reports.top_cities_per_stage(curated_rows(spark, base_dir))
 
 
 def top_cities_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state, the three city names with most enrollments."""
     return reports.top_cities_per_state(curated_rows(spark, base_dir))
 
 
 def city_enrollment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollments and distinct students per city code, name and state."""
     return reports.city_enrollment_counts(curated_rows(spark, base_dir))
 
 
 def students_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct students per state."""
     return reports.students_by_state(curated_rows(spark, base_dir))
 
 
 def approx_distinct_students_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct students per state."""
     return reports.approx_distinct_students_by_state(curated_rows(spark, base_dir))
 
 
 def special_needs_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state and flag, flagged enrollments and their share."""
     return reports.special_needs_by_state(curated_rows(spark, base_dir))
 
 
 def age_distribution_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Histogram of parsed age per school stage."""
     return reports.age_distribution_by_stage(curated_rows(spark, base_dir))
 
 
 def age_statistics_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, min, max, mean and lower median of valid ages per state, from a histogram."""
     return reports.age_statistics_by_state(curated_rows(spark, base_dir))
 
 
 def approx_age_quantiles_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate age quartiles and 90th percentile per stage."""
     return reports.approx_age_quantiles_by_stage(curated_rows(spark, base_dir))
 
 
 def enrollment_geo_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollment totals rolled up city, state, region, country."""
     return reports.enrollment_geo_rollup(curated_rows(spark, base_dir))
 
 
 def gender_ethnicity_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollment counts over every subset of state, gender and ethnicity."""
     return reports.gender_ethnicity_cube(curated_rows(spark, base_dir))
 
 
 def stage_pivot_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per state, one count column per stage name plus no_stage for unmatched stages."""
     names = stage_dimension(spark, base_dir).select("enrollment_stage_name")
     return reports.stage_pivot_by_state(curated_rows(spark, base_dir), names)
 
@@ -205,84 +234,103 @@ def stage_pivot_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sheet_junk_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Junk rows of both lookup sheets by the first reason that applies."""
     return quality.sheet_junk_rows(geo_sheet(spark, base_dir), stage_sheet(spark, base_dir))
 
 
 def unmatched_lookup_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes no lookup matches, per lookup, with their row counts."""
     return quality.unmatched_lookup_codes(
         staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir)
     )
 
 
 def dimension_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension codes with several rows, their names and the facts they multiply."""
     return quality.dimension_key_conflicts(
         staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir)
     )
 
 
 def curation_row_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged against curated row counts, computed from lookup multiplicities."""
     return quality.curation_row_balance(
         staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir)
     )
 
 
 def cities_without_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City lookup rows whose code no staged row carries, a coverage check of the geography sheet."""
     return quality.cities_without_enrollments(staged_rows(spark, base_dir), geo_sheet(spark, base_dir))
 
 
 def city_state_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose city belongs to another state in the geography sheet."""
     return quality.city_state_mismatch(staged_rows(spark, base_dir), geo_sheet(spark, base_dir))
 
 
 def decode_code_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw gender and ethnicity code with its label and row count."""
     return quality.decode_code_lists(staged_rows(spark, base_dir))
 
 
 def misfiled_region_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file, rows whose region differs from the file name's region."""
     return quality.misfiled_region_rows(staged_rows(spark, base_dir))
 
 
 def extract_file_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per staged file, rows, distinct enrollment ids and arrival span."""
     return quality.extract_file_row_counts(staged_rows(spark, base_dir))
 
 
 def column_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per staged column, NULL, empty, blank-padded and header-valued cells."""
     return quality.column_null_profile(staged_rows(spark, base_dir).select(*STAGED_COLUMNS))
 
 
 def code_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency of every raw value in each coded column."""
     return quality.code_value_profile(staged_rows(spark, base_dir))
 
 
 def embedded_header_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file, embedded header rows left by concatenated files."""
     return quality.embedded_header_rows(staged_rows(spark, base_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole rows occurring more than once, with their copy count."""
     return quality.exact_duplicate_rows(staged_rows(spark, base_dir).select(*STAGED_COLUMNS))
 
 
 def duplicate_enrollment_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollment ids carried by differing rows, with versions and time span."""
     return quality.duplicate_enrollment_ids(staged_rows(spark, base_dir).select(*STAGED_COLUMNS))
 
 
 def students_multiple_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students with two or more enrollments and their stage codes."""
     return quality.students_multiple_enrollments(staged_rows(spark, base_dir))
 
 
 def students_in_several_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students whose rows carry two or more state codes."""
     return quality.students_in_several_states(staged_rows(spark, base_dir))
 
 
 def special_needs_combinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency of each combination of impairment flags."""
     return quality.special_needs_combinations(staged_rows(spark, base_dir))
 
 
 def school_enrollment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per school, enrollments, distinct students and the city codes named."""
     return quality.school_enrollment_counts(staged_rows(spark, base_dir))
 
 
 def approx_top_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City codes holding at least one percent of staged rows (exact counts)."""
     return quality.heavy_hitter_cities(staged_rows(spark, base_dir))
 
 
@@ -306,6 +354,7 @@ def quarantine_valid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_enrollment_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most recently received row of every enrollment id."""
     return deliveries.latest_enrollment_version(staged_rows(spark, base_dir))
 
 
@@ -326,18 +375,22 @@ def merge_enrollment_corrections(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def delivery_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column values a correction changed, old beside new."""
     return deliveries.delivery_diff(staged_rows(spark, base_dir))
 
 
 def enrollment_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity intervals of every version of each enrollment."""
     return deliveries.enrollment_version_history(staged_rows(spark, base_dir))
 
 
 def late_delivery_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file, rows received after a cutoff."""
     return deliveries.late_delivery_rows(staged_rows(spark, base_dir))
 
 
 def sample_enrollments_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stratified Bernoulli sample within each state code."""
     return deliveries.sample_enrollments_by_state(staged_rows(spark, base_dir))
 
 
@@ -371,18 +424,22 @@ def stage_extract_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def header_name_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw header field with its cleaned name and empty or colliding flags."""
     return delimited.header_name_cleanup(extract_lines(spark, base_dir))
 
 
 def validate_extract_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file, expected columns missing and extra columns present."""
     return delimited.validate_extract_headers(extract_lines(spark, base_dir))
 
 
 def malformed_extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data lines whose field count differs from their header."""
     return delimited.malformed_extract_lines(extract_lines(spark, base_dir))
 
 
 def encoding_damage_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file, lines holding the Unicode replacement character."""
     return delimited.encoding_damage_lines(extract_lines(spark, base_dir))
 
 
@@ -422,11 +479,13 @@ def _row_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_received_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed hourly arrival counts per file, exact for late rows."""
     output, checkpoint = _stream_folders(spark, "stream_hourly_counts", base_dir)
     return micro_batches.stream_received_hourly_counts(spark, _row_stream(spark, base_dir), output, checkpoint)
 
 
 def stream_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed curation keeping enrollments per state current."""
     output, checkpoint = _stream_folders(spark, "stream_state_counts", base_dir)
     return micro_batches.stream_state_counts(
         spark, _row_stream(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir), output, checkpoint
@@ -434,6 +493,7 @@ def stream_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_top_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed ninth-grade top-ten city report."""
     output, checkpoint = _stream_folders(spark, "stream_top_cities", base_dir)
     return micro_batches.stream_top_cities(
         spark, _row_stream(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir), output, checkpoint
@@ -441,12 +501,14 @@ def stream_top_cities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_dedup_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed deduplication keeping each enrollment id's earliest row."""
     output, checkpoint = _stream_folders(spark, "stream_dedup", base_dir)
     schema = staged_rows(spark, base_dir).schema
     return micro_batches.stream_dedup_enrollments(spark, _row_stream(spark, base_dir), schema, output, checkpoint)
 
 
 def stage_extract_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed staging of arriving extract files, restartable without loss or repeats."""
     output, checkpoint = _stream_folders(spark, "stage_extract_stream", base_dir)
     schema = extract_lines(spark, base_dir).schema
     lines = micro_batches.read_file_stream(spark, base_dir, schema, name_glob=f"{EXTRACT_LINES}.parquet")
