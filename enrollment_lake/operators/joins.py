@@ -21,6 +21,44 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def _footer_rows(df: DataFrame, max_rows: int) -> int | None:
+    """Rows stored in ``df``'s Parquet files per their footers; None when they cannot be read.
+
+    Stops as soon as the running total exceeds ``max_rows``.
+    """
+    files = df.inputFiles()
+    if not files or not all(f.endswith(".parquet") for f in files):
+        return None
+    try:
+        from pyarrow import fs
+        from pyarrow import parquet as pq
+
+        total = 0
+        for uri in files:
+            filesystem, path = fs.FileSystem.from_uri(uri)
+            with filesystem.open_input_file(path) as fh:
+                total += pq.ParquetFile(fh).metadata.num_rows
+            if total > max_rows:
+                break
+        return total
+    except Exception:
+        return None
+
+
+def stored_table_fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether a table read straight from Parquet has at most ``max_rows`` rows.
+
+    The row counts in the file footers prove the bound without running a job;
+    when the footers cannot be read, or exceed the bound, rows are counted.
+    ``df`` must be a plain scan (optionally filtered or projected), so that
+    the stored rows bound its rows.
+    """
+    stored = _footer_rows(df, max_rows)
+    if stored is not None and stored <= max_rows:
+        return True
+    return fits_broadcast(df, max_rows)
+
+
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     """``broadcast(df)`` when ``small`` (a size already proven), else ``df`` unchanged."""
     return F.broadcast(df) if small else df

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, fits_broadcast
+from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, stored_table_fits
 from enrollment_lake.plans.schema import (
     CITY_COLUMNS,
     HEADER_CODE_PATTERN,
@@ -78,12 +78,12 @@ def lookup_dimensions(
 ) -> dict[str, DataFrame]:
     """The four dimensions keyed by lookup name, hinted for broadcast when proven small.
 
-    A dimension never has more rows than its sheet, so one bounded row count
-    per sheet proves the size of every dimension built from it. Beyond the
-    bound the dimensions are left to a shuffled join.
+    A dimension never has more rows than its sheet, so one bound on the
+    sheet's stored rows proves the size of every dimension built from it.
+    Beyond the bound the dimensions are left to a shuffled join.
     """
-    geo_small = max_broadcast_rows is not None and fits_broadcast(geo, max_broadcast_rows)
-    stage_small = max_broadcast_rows is not None and fits_broadcast(stages, max_broadcast_rows)
+    geo_small = max_broadcast_rows is not None and stored_table_fits(geo, max_broadcast_rows)
+    stage_small = max_broadcast_rows is not None and stored_table_fits(stages, max_broadcast_rows)
     return {
         "region": broadcast_if(region_dimension(geo), geo_small),
         "state": broadcast_if(state_dimension(geo), geo_small),

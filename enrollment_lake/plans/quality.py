@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrollment_lake.functions.codes import decode_ethnicity, decode_gender
-from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, fits_broadcast
+from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, stored_table_fits
 from enrollment_lake.operators.summaries import count_by
 from enrollment_lake.plans.dimensions import (
     CITY_DIMENSION_SQL,
@@ -63,7 +63,7 @@ def _dimension_ids(geo: DataFrame, stages: DataFrame) -> dict[str, tuple[DataFra
 
 def _sheets_small(geo: DataFrame, stages: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether both sheets, and so every table derived from them, are small enough to broadcast."""
-    return fits_broadcast(geo, max_rows) and fits_broadcast(stages, max_rows)
+    return stored_table_fits(geo, max_rows) and stored_table_fits(stages, max_rows)
 
 
 def lookup_code_counts(rows: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def cities_without_enrollments(rows: DataFrame, geo: DataFrame) -> DataFrame:
     (a broadcast semi join), so both sides of the final anti join are
     bounded by the dimension's size.
     """
-    small = fits_broadcast(geo)
+    small = stored_table_fits(geo)
     cities = city_dimension(geo)
     ids = broadcast_if(cities.select(F.col("city_id").alias("_id")).distinct(), small)
     present = rows.select("CO_MUNICIPIO").join(ids, F.col("CO_MUNICIPIO") == ids["_id"], "left_semi").distinct()
@@ -181,7 +181,7 @@ def city_state_mismatch(rows: DataFrame, geo: DataFrame) -> DataFrame:
         .agg(F.collect_set(state).alias("_states"), F.min(state).alias("sheet_state_id"))
     )
     pairs = count_by(rows.filter(F.col("CO_UF").isNotNull()), ["CO_MUNICIPIO", "CO_UF"], "rows")
-    cities = broadcast_if(sheet_cities, fits_broadcast(geo))
+    cities = broadcast_if(sheet_cities, stored_table_fits(geo))
     joined = pairs.join(cities, pairs["CO_MUNICIPIO"] == cities["_city"], "inner")
     return joined.filter(~F.array_contains(F.col("_states"), F.col("CO_UF"))).select(
         F.col("CO_MUNICIPIO").alias("city_id"), F.col("CO_UF").alias("row_state_id"), "sheet_state_id", "rows"
