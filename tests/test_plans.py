@@ -34,6 +34,9 @@ def test_curation_broadcasts_lookups_and_never_shuffles_facts(spark, lake_small)
     assert "SortMergeJoin" not in plan
     assert not re.search(r"hashpartitioning\((ID_|CO_M|CO_U|CO_R|TP_)", plan)
     assert not any(node in plan for node in PYTHON_NODES)
+    schema = scan_schema(plan, "enrollment_rows")
+    for unused in ("NU_ANO_CENSO", "CO_ENTIDADE", "TP_DEPENDENCIA", "TP_LOCALIZACAO", "source_file", "received_at"):
+        assert unused not in schema
 
 
 def test_report_scan_reads_only_needed_columns(spark, lake_small):
