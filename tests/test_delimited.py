@@ -106,7 +106,6 @@ def test_header_problem_flags(spark):
     lines = spark.createDataFrame([("f", 1, "ação|ao|ç|AO ")], "file_name string, line_no long, line string")
     got = {r.position: r.problem for r in delimited.header_name_cleanup(lines).collect()}
     assert got == {1: "collision", 2: "collision", 3: "empty", 4: "collision"}
-    assert F is not None
 
 
 def test_census_lake_run(spark, lake):
