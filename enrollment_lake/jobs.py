@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from enrollment_lake.operators.joins import broadcast_if, stored_table_fits
 from enrollment_lake.plans import curation, deliveries, dimensions, lake_run, quality, reports
 from enrollment_lake.sources import delimited
 from enrollment_lake.streaming import micro_batches
@@ -224,6 +225,19 @@ def gender_ethnicity_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.gender_ethnicity_cube(curated_rows(spark, base_dir))
 
 
+def age_grade_distortion_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state, the share of enrollments two or more years above their stage's median age."""
+    stages = stage_sheet(spark, base_dir)
+    return reports.age_grade_distortion_by_state(curated_rows(spark, base_dir), stored_table_fits(stages))
+
+
+def school_type_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollments per state, school administration code and urban/rural location code."""
+    geo = geo_sheet(spark, base_dir)
+    states = broadcast_if(dimensions.state_dimension(geo), stored_table_fits(geo))
+    return reports.school_type_by_state(staged_rows(spark, base_dir), states)
+
+
 def stage_pivot_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per state, one count column per stage name plus no_stage for unmatched stages."""
     names = stage_dimension(spark, base_dir).select("enrollment_stage_name")

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrollment_lake.functions.codes import ETHNICITY_UNDECLARED, parse_age
+from enrollment_lake.operators.joins import broadcast_if
 from enrollment_lake.operators.summaries import (
     count_by,
+    discrete_quantile_by_group,
     distinct_values,
     series_by_group,
     sort_by,
@@ -261,6 +263,51 @@ def gender_ethnicity_cube(curated: DataFrame) -> DataFrame:
     )
 
 
+# Years above a stage's median age from which an enrollment counts as age-grade distorted.
+DISTORTION_YEARS = 2
+
+
+def age_grade_distortion_by_state(curated: DataFrame, stages_small: bool, years: int = DISTORTION_YEARS) -> DataFrame:
+    """Per state, the share of aged enrollments at least ``years`` above their stage's median age.
+
+    A stage's typical age is the lower median of its valid ages over all
+    states, computed from a (stage, age) histogram. The typical-age table has
+    one row per stage name, so it is broadcast when the stage sheet is proven
+    small (``stages_small``).
+    """
+    aged = curated.select(
+        F.col("state_abrv").alias("state"),
+        F.col("enrollment_stage_name").alias("stage"),
+        parse_age("student_age").alias("age"),
+    ).filter(F.col("stage").isNotNull() & F.col("age").isNotNull())
+    typical = broadcast_if(discrete_quantile_by_group(aged, ["stage"], "age", 0.5, "typical_age"), stages_small)
+    flagged = aged.join(typical, "stage").select(
+        "state", (F.col("age") >= F.col("typical_age") + F.lit(years)).alias("_late")
+    )
+    return flagged.groupBy("state").agg(
+        F.count(F.lit(1)).alias("aged_rows"),
+        F.count(F.when(F.col("_late"), F.lit(1))).alias("distorted_rows"),
+        (F.count(F.when(F.col("_late"), F.lit(1))) / F.count(F.lit(1))).cast("double").alias("share"),
+    )
+
+
+def school_type_by_state(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Enrollments per state, school administration code and location code.
+
+    Staged rows are first reduced to counts per (state code, administration,
+    location); only that small aggregate meets the state lookup, which fans
+    out exactly as curation does (a code with two state rows counts twice,
+    an unmatched code gives a NULL state).
+    """
+    counts = count_by(rows, ["CO_UF", "TP_DEPENDENCIA", "TP_LOCALIZACAO"], "_n")
+    joined = counts.join(states, counts["CO_UF"] == states["state_id"], "left")
+    return joined.groupBy(
+        F.col("state_abrv").alias("state"),
+        F.col("TP_DEPENDENCIA").alias("administration"),
+        F.col("TP_LOCALIZACAO").alias("location"),
+    ).agg(F.sum("_n").cast("bigint").alias("enrollments"))
+
+
 # Pivot column for enrollments whose stage code matched no stage.
 UNMATCHED_STAGE_COLUMN = "no_stage"
 
@@ -446,3 +493,28 @@ GROUP BY CUBE (state_abrv, student_gender, student_ethnicity)
 ENROLLMENTS_BY_STATE_SQL = CURATED_CTE + """
 SELECT state_abrv AS state, count(*) AS enrollments FROM curated GROUP BY state_abrv
 """
+
+AGE_GRADE_DISTORTION_BY_STATE_SQL = CURATED_CTE + f""", aged AS (
+    SELECT state_abrv AS state, enrollment_stage_name AS stage, {AGE_SQL} AS age FROM curated
+    WHERE enrollment_stage_name IS NOT NULL AND {AGE_SQL} IS NOT NULL
+), ranked AS (
+    SELECT stage, age, row_number() OVER (PARTITION BY stage ORDER BY age) AS pos,
+           count(*) OVER (PARTITION BY stage) AS n
+    FROM aged
+), typical AS (
+    SELECT stage, min(age) AS typical_age FROM ranked WHERE pos = CAST(ceil(n / 2.0) AS BIGINT) GROUP BY stage
+)
+SELECT a.state, count(*) AS aged_rows, count(*) FILTER (WHERE a.age >= t.typical_age + 2) AS distorted_rows,
+       CAST(count(*) FILTER (WHERE a.age >= t.typical_age + 2) AS DOUBLE) / count(*) AS share
+FROM aged a JOIN typical t ON a.stage = t.stage
+GROUP BY a.state
+"""
+
+SCHOOL_TYPE_BY_STATE_SQL = """WITH state_dimension AS (
+    SELECT DISTINCT Cdigo_da_UF AS state_id, Nome_da_UF AS state_name, Sigla_da_UF AS state_abrv
+    FROM geo_sheet WHERE Cdigo_da_UF NOT LIKE 'CO_%' AND Cdigo_da_UF <> 'NaN'
+)
+SELECT s.state_abrv AS state, e.TP_DEPENDENCIA AS administration, e.TP_LOCALIZACAO AS location, count(*) AS enrollments
+FROM enrollment_rows e LEFT JOIN state_dimension s ON e.CO_UF = s.state_id
+GROUP BY 1, 2, 3
+"""

@@ -33,6 +33,8 @@ UNORDERED = [
     (jobs.age_statistics_by_state, reports.AGE_STATISTICS_BY_STATE_SQL),
     (jobs.enrollment_geo_rollup, reports.ENROLLMENT_GEO_ROLLUP_SQL),
     (jobs.gender_ethnicity_cube, reports.GENDER_ETHNICITY_CUBE_SQL),
+    (jobs.age_grade_distortion_by_state, reports.AGE_GRADE_DISTORTION_BY_STATE_SQL),
+    (jobs.school_type_by_state, reports.SCHOOL_TYPE_BY_STATE_SQL),
 ]
 
 ORDERED = [
