@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 from pathlib import Path
 
 import duckdb
@@ -12,12 +13,7 @@ LAKE_TABLES = ["enrollment_rows", "extract_lines", "geo_sheet", "stage_sheet"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in LAKE_TABLES:
-        path = Path(base_dir) / f"{name}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    con = _connect(base_dir)
     return [tuple(normalize(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
@@ -57,7 +53,37 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
         assert a == e, f"row {i}: {a!r} != {e!r}"
 
 
-def assert_matches_sql(df, base_dir: str, sql: str, ordered: bool = False) -> list[tuple]:
+# Unordered results with more rows than this are compared inside DuckDB.
+LARGE_RESULT_ROWS = 20_000
+
+
+def _connect(base_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in LAKE_TABLES:
+        path = Path(base_dir) / f"{name}.parquet"
+        if path.exists():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def assert_large_result_matches_sql(df, base_dir: str, sql: str) -> None:
+    """Multiset equality of a large result and the SQL, as EXCEPT ALL both ways in DuckDB."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df.write.parquet(f"{folder}/actual")
+    con = _connect(base_dir)
+    con.execute(f"CREATE VIEW actual AS SELECT * FROM read_parquet('{folder}/actual/*.parquet')")
+    con.execute(f"CREATE VIEW expected AS {sql}")
+    columns = ", ".join(f'"{c}"' for c in df.columns)
+    missing = con.execute(f"SELECT count(*) FROM (SELECT {columns} FROM expected EXCEPT ALL SELECT {columns} FROM actual)").fetchone()[0]
+    extra = con.execute(f"SELECT count(*) FROM (SELECT {columns} FROM actual EXCEPT ALL SELECT {columns} FROM expected)").fetchone()[0]
+    assert (missing, extra) == (0, 0), f"{missing} expected rows missing, {extra} unexpected rows"
+
+
+def assert_matches_sql(df, base_dir: str, sql: str, ordered: bool = False) -> list[tuple] | None:
+    if not ordered and df.count() > LARGE_RESULT_ROWS:
+        assert_large_result_matches_sql(df, base_dir, sql)
+        return None
     actual = spark_rows(df)
     assert_same_rows(actual, duckdb_rows(base_dir, sql), ordered)
     return actual
