@@ -18,8 +18,9 @@ which is broadcast after a size check.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -277,40 +278,57 @@ def scan_delimited(spark: SparkSession, path: str | list[str], sep: str = SEPARA
 
 
 def read_file_lines(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
-    """Lines of text files with the file they came from: ``(file_path, line, _block_start)``."""
+    """Lines of text files with the file they came from: ``(file_path, line)``."""
     reader = spark.read.format("text")
     if encoding.upper() not in ("UTF-8", "UTF8"):
         reader = reader.option("encoding", encoding)
-    return reader.load(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("_block_start"),
-    )
+    return reader.load(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+
+
+def _first_line_reader(encoding: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        for pdf in batches:
+            out = []
+            for uri in pdf["path"]:
+                filesystem, path = fs.FileSystem.from_uri(uri)
+                head = b""
+                with filesystem.open_input_stream(path, compression="detect") as fh:
+                    while b"\n" not in head:
+                        chunk = fh.read(1 << 16)
+                        if not chunk:
+                            break
+                        head += chunk
+                line = head.split(b"\n", 1)[0].decode(encoding, errors="replace")
+                out.append({"file_path": uri, "line": line})
+            yield pd.DataFrame(out, columns=["file_path", "line"])
 
+    return run
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each file in a ``read_file_lines`` table: ``(file_path, line)``.
 
-    A file's first split is read by one task in file order, so its first line
-    is the one with the smallest row id among that split's rows.
+def file_first_lines(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """The first line of every file at ``path``: ``(file_path, line)``.
+
+    Files are listed without reading their content, and each task reads only
+    the first line of its files, so finding headers costs a few kilobytes per
+    file however large the files are.
     """
-    ordered = lines.withColumn("_row", F.monotonically_increasing_id())
-    return (
-        ordered.filter(F.col("_block_start") == 0)
-        .groupBy("file_path")
-        .agg(F.min_by("line", "_row").alias("line"))
-    )
+    files = spark.read.format("binaryFile").load(path).select("path")
+    return files.mapInPandas(_first_line_reader(encoding), "file_path string, line string")
 
 
-def stage_delimited_files(spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None) -> DataFrame:
+def stage_delimited_files(
+    spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
     """Stage pipe-separated files whose headers may differ, mapping fields by each file's header.
 
     Files are read in splits by Spark's text source; the output has
     ``columns`` (default: every cleaned header name) and ``source_file``,
     the file's base name.
     """
-    lines = read_file_lines(spark, path)
-    heads = first_lines(lines)
+    lines = read_file_lines(spark, path, encoding)
+    heads = file_first_lines(spark, path, encoding)
     headers = heads.select(
         F.col("file_path").alias("_file"),
         header_text("line").alias("_header"),
