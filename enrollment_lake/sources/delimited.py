@@ -245,17 +245,22 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def stringify_columns(df: DataFrame) -> DataFrame:
-    """Make every column a nullable string; floating NaN becomes NULL and whole numbers keep no ``.0``."""
+def stringify_columns(df: DataFrame, missing: str | None = None) -> DataFrame:
+    """Make every column a nullable string; whole numbers keep no ``.0``.
+
+    Blank values (NULL, or floating NaN) become NULL, or the text ``missing``
+    when one is given (``"NaN"`` reproduces sheets staged with that marker).
+    """
     out = []
     for name, dtype in df.dtypes:
         c = F.col(name)
+        blank = c.isNull()
         if dtype in ("float", "double"):
-            whole = c == F.floor(c)
-            text = F.when(F.isnan(c), F.lit(None)).when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
-            out.append(text.alias(name))
+            blank = blank | F.isnan(c)
+            text = F.when(c == F.floor(c), c.cast("bigint").cast("string")).otherwise(c.cast("string"))
         else:
-            out.append(c.cast("string").alias(name))
+            text = c.cast("string")
+        out.append(F.when(blank, F.lit(missing).cast("string")).otherwise(text).alias(name))
     return df.select(*out)
 
 

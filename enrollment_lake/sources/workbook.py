@@ -154,22 +154,30 @@ def _headers_job(sheet: str, skip_rows: int):
     return decode
 
 
-def _rows_job(sheet: str, skip_rows: int, skip_footer: int, width: int):
+def _rows_job(sheet: str, skip_rows: int, skip_footer: int, width: int, missing: str | None):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 _, body = read_sheet(bytes(content), sheet, path, skip_rows, skip_footer)
-                rows = [(r + [None] * width)[:width] for r in body]
+                rows = [[missing if v is None else v for v in (r + [None] * width)[:width]] for r in body]
                 yield pd.DataFrame(rows, columns=[f"c{i}" for i in range(width)], dtype=object)
 
     return decode
 
 
-def scan_workbook(spark: SparkSession, path: str | list[str], sheet: str, skip_rows: int, skip_footer: int = 1) -> DataFrame:
+def scan_workbook(
+    spark: SparkSession,
+    path: str | list[str],
+    sheet: str,
+    skip_rows: int,
+    skip_footer: int = 1,
+    missing: str | None = None,
+) -> DataFrame:
     """Read one named sheet from every workbook at ``path`` as an all-string table.
 
-    Raises when a workbook lacks the sheet (naming file and sheet) or when
-    the workbooks' headers differ.
+    Blank cells are NULL, or the text ``missing`` when one is given. Raises
+    when a workbook lacks the sheet (naming file and sheet) or when the
+    workbooks' headers differ.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     headers = files.mapInPandas(_headers_job(sheet, skip_rows), "path string, header string").distinct()
@@ -182,7 +190,7 @@ def scan_workbook(spark: SparkSession, path: str | list[str], sheet: str, skip_r
     names = [clean_name(h) for h in raw]
     check_clean_names(names)
     schema = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(len(names))])
-    rows = files.mapInPandas(_rows_job(sheet, skip_rows, skip_footer, len(names)), schema)
+    rows = files.mapInPandas(_rows_job(sheet, skip_rows, skip_footer, len(names), missing), schema)
     return rows.select(*[F.col(f"c{i}").alias(n) for i, n in enumerate(names)])
 
 

@@ -97,8 +97,9 @@ def test_name_cleanup_rules():
 
 
 def test_stringify_keeps_whole_numbers(spark):
-    df = spark.createDataFrame([(41.0, 1.5), (float("nan"), None)], "a double, b double")
-    assert spark_rows(delimited.stringify_columns(df)) == [("41", "1.5"), (None, None)]
+    df = spark.createDataFrame([(41.0, 1.5, 7), (float("nan"), None, None)], "a double, b double, c int")
+    assert spark_rows(delimited.stringify_columns(df)) == [("41", "1.5", "7"), (None, None, None)]
+    assert spark_rows(delimited.stringify_columns(df, missing="NaN")) == [("41", "1.5", "7"), ("NaN", "NaN", "NaN")]
 
 
 def test_header_problem_flags(spark):

@@ -40,6 +40,12 @@ def test_sheet_is_read_with_banner_footer_and_sparse_cells(spark, scratch_dir):
     )
 
 
+def test_blank_cells_can_carry_a_marker(spark, scratch_dir):
+    _book(f"{scratch_dir}/m.xlsx", ["Código", "Nome Etapa"], [["1", None], [None, "x"]], banner_rows=6)
+    df = workbook.scan_workbook(spark, f"{scratch_dir}/m.xlsx", "Dados", 6, missing="NaN")
+    assert sorted(spark_rows(df)) == [("1", "NaN"), ("NaN", "x")]
+
+
 def test_several_workbooks_each_trimmed(spark, scratch_dir):
     for name, rows in [("a", [["1", "x"]]), ("b", [["2", "y"], ["3", "z"]])]:
         _book(f"{scratch_dir}/{name}.xlsx", ["Código", "Nome Etapa"], rows, banner_rows=6)
