@@ -124,3 +124,23 @@ def test_census_lake_run_odd_rows(spark, lake_odd):
     from enrollment_lake.plans import lake_run
 
     assert_matches_sql(jobs.census_lake_run(spark, lake_odd), lake_odd, lake_run.CENSUS_LAKE_RUN_SQL)
+
+
+def test_raw_files_to_both_reports(spark, lake_small, scratch_dir):
+    from enrollment_lake.plans import curation, lake_run, reports
+    from enrollment_lake.plans.schema import EXTRACT_COLUMNS
+    from tests.support import duckdb_rows
+
+    rows = jobs.staged_rows(spark, lake_small).select(*EXTRACT_COLUMNS)
+    (
+        rows.repartition(3)
+        .write.option("header", True)
+        .option("sep", "|")
+        .option("quote", '"')
+        .option("escape", '"')
+        .csv(f"{scratch_dir}/raw")
+    )
+    staged = lake_run.stage_table(spark, f"{scratch_dir}/raw", f"{scratch_dir}/stage/extract")
+    curated = curation.curate_enrollments(staged, jobs.geo_sheet(spark, lake_small), jobs.stage_sheet(spark, lake_small))
+    assert spark_rows(reports.top_cities_by_stage(curated)) == duckdb_rows(lake_small, reports.TOP_CITIES_NINTH_GRADE_SQL)
+    assert spark_rows(reports.ethnicity_by_state(curated)) == duckdb_rows(lake_small, reports.ETHNICITY_BY_STATE_SQL)
