@@ -88,3 +88,32 @@ def test_unique_dimension_keys_keep_the_row_count(spark):
     assert curated.count() == 30
     assert curated.filter(F.col("city_id").isNull()).count() == 10
     assert math.isclose(curated.filter(F.col("enrollment_stage_name") == "Etapa 1").count(), 10)
+
+
+_FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab |"çÃ�1 ')), min_size=1, max_size=12)
+
+
+def _quote(value: str) -> str:
+    if "|" in value or '"' in value:
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(st.none(), _FIELD_TEXT), min_size=1, max_size=8))
+def test_split_fields_round_trips_quoted_values(spark, fields):
+    from enrollment_lake.sources.delimited import split_fields
+
+    line = "|".join("" if v is None else _quote(v) for v in fields)
+    df = spark.createDataFrame([(line,)], "line string")
+    assert df.select(split_fields("line")).first()[0] == fields
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(max_size=15), min_size=1, max_size=6))
+def test_column_cleanup_matches_the_python_rule(spark, names):
+    from enrollment_lake.functions.names import clean_name_column
+
+    df = spark.createDataFrame([(n,) for n in names], "raw string")
+    got = [r[0] for r in df.select(clean_name_column("raw")).collect()]
+    assert got == [clean_name(n) for n in names]
