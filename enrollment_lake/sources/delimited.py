@@ -323,23 +323,30 @@ def file_first_lines(spark: SparkSession, path: str | list[str], encoding: str =
     return files.mapInPandas(_first_line_reader(encoding), "file_path string, line string")
 
 
-def stage_delimited_files(
-    spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None, encoding: str = "UTF-8"
+def headers_from_first_lines(heads: DataFrame) -> DataFrame:
+    """A header table from ``(file_path, line)`` first lines: text, cleaned names and field count."""
+    text = header_text("line")
+    return heads.select(
+        F.col("file_path").alias("_file"),
+        text.alias("_header"),
+        F.transform(split_header(text), clean_name_column).alias("_names"),
+        F.size(split_header(text)).alias("_header_fields"),
+    )
+
+
+def parse_delimited_files(
+    spark: SparkSession,
+    lines: DataFrame,
+    paths: str | list[str],
+    columns: Sequence[str] | None = None,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
-    """Stage pipe-separated files whose headers may differ, mapping fields by each file's header.
+    """Parse ``(file_path, line)`` rows of the files at ``paths`` by each file's own header.
 
-    Files are read in splits by Spark's text source; the output has
-    ``columns`` (default: every cleaned header name) and ``source_file``,
-    the file's base name.
+    The output has ``columns`` (default: every cleaned header name) and
+    ``source_file``, the file's base name.
     """
-    lines = read_file_lines(spark, path, encoding)
-    heads = file_first_lines(spark, path, encoding)
-    headers = heads.select(
-        F.col("file_path").alias("_file"),
-        header_text("line").alias("_header"),
-        F.transform(split_header(header_text("line")), clean_name_column).alias("_names"),
-        F.size(split_header(header_text("line"))).alias("_header_fields"),
-    )
+    headers = headers_from_first_lines(file_first_lines(spark, paths, encoding))
     files, names = header_summary(headers)
     if columns is None:
         columns = names
@@ -349,6 +356,18 @@ def stage_delimited_files(
     )
 
 
+def stage_delimited_files(
+    spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Stage pipe-separated files whose headers may differ, mapping fields by each file's header.
+
+    Files are read in splits by Spark's text source; the output has
+    ``columns`` (default: every cleaned header name) and ``source_file``,
+    the file's base name.
+    """
+    return parse_delimited_files(spark, read_file_lines(spark, path, encoding), path, columns, encoding)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the line table ``extract_lines``.
 

@@ -188,6 +188,48 @@ STAGED_EXTRACT_SCHEMA = T.StructType(
 )
 
 
+FILE_STAGE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in STREAM_STAGE_COLUMNS] + [T.StructField("source_file", T.StringType())]
+)
+
+
+def read_text_file_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Lines of new text files landing in ``folder``: ``(file_path, line)``; a file arrives whole."""
+    reader = spark.readStream.format("text")
+    if encoding.upper() not in ("UTF-8", "UTF8"):
+        reader = reader.option("encoding", encoding)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+
+
+def stage_file_stream(
+    spark: SparkSession,
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    columns: list[str] = STREAM_STAGE_COLUMNS,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Stage raw extract files as they land, appending their rows to the staged table.
+
+    Each micro-batch holds whole files. Their headers are read from the
+    files' first lines (the batch's file list is bounded by the files per
+    trigger) and fields are mapped by header name into a fixed schema.
+    """
+
+    def stage(batch: DataFrame) -> DataFrame:
+        paths = [r[0] for r in batch.select("file_path").distinct().collect()]
+        if not paths:
+            return spark.createDataFrame([], FILE_STAGE_SCHEMA)
+        return delimited.parse_delimited_files(spark, batch, paths, columns, encoding)
+
+    run_batches(lines, output, checkpoint, stage)
+    return read_batches(spark, output, FILE_STAGE_SCHEMA).drop(BATCH_COLUMN)
+
+
 def stage_extract_stream(spark: SparkSession, lines: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Stage extract files as their lines arrive, appending to the staged table.
 

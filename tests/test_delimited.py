@@ -59,7 +59,7 @@ def test_stage_files_with_differing_headers(spark, scratch_dir):
     # Two small extract files made up for the test: columns in different order,
     # a byte-order mark, carriage returns, a repeated header, a blank line and a
     # quoted separator.
-    first = "﻿ID_ALUNO|ID_MATRICULA| NU_IDADE \r\nA1|M1|10\r\nID_ALUNO|ID_MATRICULA| NU_IDADE \r\n\r\nA2|M2\r\n"
+    first = "\ufeffID_ALUNO|ID_MATRICULA| NU_IDADE \r\nA1|M1|10\r\nID_ALUNO|ID_MATRICULA| NU_IDADE \r\n\r\nA2|M2\r\n"
     second = 'NU_IDADE|ID_MATRICULA|ID_ALUNO|NO_ENTIDADE\n7|M3|A3|"Escola | anexo"|extra\n'
     with open(f"{scratch_dir}/a.csv", "w", encoding="utf-8", newline="") as f:
         f.write(first)

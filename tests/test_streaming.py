@@ -80,3 +80,34 @@ def test_streamed_staging_resumes(spark, lake, scratch_dir):
             staged = micro_batches.stage_extract_stream(spark, stream, output, checkpoint)
     batch = delimited.stage_extract_lines(lines, columns=micro_batches.STREAM_STAGE_COLUMNS)
     assert sorted(spark_rows(staged), key=repr) == sorted(spark_rows(batch), key=repr)
+
+
+def test_landing_files_are_staged_once_across_restarts(spark, scratch_dir):
+    import os
+
+    # Made-up extract files: differing column order, a byte-order mark,
+    # carriage returns, a repeated header and a quoted separator.
+    contents = {
+        "a.csv": "\ufeffID_ALUNO|ID_MATRICULA|NU_IDADE\r\nA1|M1|10\r\nID_ALUNO|ID_MATRICULA|NU_IDADE\r\nA2|M2|\r\n\r\n",
+        "b.csv": 'NU_IDADE|ID_MATRICULA|ID_ALUNO|NO_ENTIDADE\n7|M3|A3|"Escola | anexo"\n',
+        "c.csv": "ID_MATRICULA|ID_ALUNO\nM4|A4\nM5|A5\n",
+    }
+    landing, staging = f"{scratch_dir}/landing", f"{scratch_dir}/incoming"
+    os.makedirs(landing)
+    os.makedirs(staging)
+    output, checkpoint = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for wave in (["a.csv", "b.csv"], ["c.csv"]):
+        for name in wave:
+            with open(f"{staging}/{name}", "w", encoding="utf-8", newline="") as f:
+                f.write(contents[name])
+            os.replace(f"{staging}/{name}", f"{landing}/{name}")
+        lines = micro_batches.read_text_file_stream(spark, landing, max_files_per_trigger=1)
+        staged = micro_batches.stage_file_stream(spark, lines, output, checkpoint)
+    got = sorted((r.ID_ALUNO, r.ID_MATRICULA, r.NU_IDADE, r.NO_ENTIDADE, r.source_file) for r in staged.collect())
+    assert got == [
+        ("A1", "M1", "10", None, "a.csv"),
+        ("A2", "M2", None, None, "a.csv"),
+        ("A3", "M3", "7", "Escola | anexo", "b.csv"),
+        ("A4", "M4", None, None, "c.csv"),
+        ("A5", "M5", None, None, "c.csv"),
+    ]
