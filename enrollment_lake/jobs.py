@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from enrollment_lake.operators.joins import broadcast_if, stored_table_fits
 from enrollment_lake.plans import curation, deliveries, dimensions, lake_run, quality, reports
-from enrollment_lake.sources import delimited
+from enrollment_lake.sources import delimited, jdbc
 from enrollment_lake.streaming import micro_batches
 from enrollment_lake.plans.schema import ENROLLMENT_ROWS, EXTRACT_LINES, GEO_SHEET, STAGE_SHEET, STAGED_COLUMNS
 from enrollment_lake.sources.lake import (
@@ -461,11 +461,11 @@ def encoding_damage_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def census_lake_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage the raw extracts, curate everything, write both reports; return the curated rows.
+    """Stage the raw extracts, curate everything, publish, write both reports; return the curated rows.
 
-    No warehouse is reachable from this entry point, so the publish step is
-    left out here; pass a :class:`~enrollment_lake.sources.jdbc.Warehouse` to
-    :func:`~enrollment_lake.plans.lake_run.run_census_lake` to include it.
+    The curated table is published to the warehouse named by the session
+    options ``enrollment_lake.warehouse.*``; without them the publish step
+    is skipped.
     """
     paths = lake_run.LakeRunPaths.under(job_dir(spark, "lake_run", base_dir))
     return lake_run.run_census_lake(
@@ -475,9 +475,30 @@ def census_lake_run(spark: SparkSession, base_dir: str) -> DataFrame:
         geo_sheet(spark, base_dir),
         stage_sheet(spark, base_dir),
         paths,
+        warehouse=jdbc.warehouse_from_session(spark),
     )
 
 
+def publish_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the curated table into the warehouse table ``censo`` (replacing it) and read it back.
+
+    Needs the session options ``enrollment_lake.warehouse.*`` and a database
+    reachable from every executor.
+    """
+    warehouse = jdbc.require_warehouse(spark)
+    path = job_dir(spark, "curated", base_dir)
+    curation.write_curated(curated_rows(spark, base_dir), path)
+    return jdbc.publish_table(spark, path, warehouse, "censo").select(*curation.CURATED_COLUMNS)
+
+
+def warehouse_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ethnicity-by-state report run as SQL inside the warehouse, read back.
+
+    Reads the warehouse table as :func:`publish_warehouse` leaves it.
+    """
+    return jdbc.warehouse_report(spark, jdbc.require_warehouse(spark))
+
+
 # --- streams ---------------------------------------------------------------------------
 
 

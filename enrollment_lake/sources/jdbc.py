@@ -27,6 +27,30 @@ class Warehouse:
         return {"user": self.user, "password": self.password, "driver": self.driver}
 
 
+# Session options naming the warehouse, e.g. set with --conf on spark-submit.
+WAREHOUSE_OPTION_PREFIX = "enrollment_lake.warehouse."
+
+
+def warehouse_from_session(spark: SparkSession) -> Warehouse | None:
+    """The warehouse named by ``enrollment_lake.warehouse.{url,user,password,driver}``, if any."""
+    url = spark.conf.get(f"{WAREHOUSE_OPTION_PREFIX}url", None)
+    if not url:
+        return None
+    return Warehouse(
+        url=url,
+        user=spark.conf.get(f"{WAREHOUSE_OPTION_PREFIX}user", "") or "",
+        password=spark.conf.get(f"{WAREHOUSE_OPTION_PREFIX}password", "") or "",
+        driver=spark.conf.get(f"{WAREHOUSE_OPTION_PREFIX}driver", None) or "org.postgresql.Driver",
+    )
+
+
+def require_warehouse(spark: SparkSession) -> Warehouse:
+    warehouse = warehouse_from_session(spark)
+    if warehouse is None:
+        raise RuntimeError(f"no warehouse configured: set {WAREHOUSE_OPTION_PREFIX}url (and user, password, driver)")
+    return warehouse
+
+
 def sink_jdbc(
     df: DataFrame,
     warehouse: Warehouse,

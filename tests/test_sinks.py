@@ -58,3 +58,22 @@ def test_state_partitions_prune_the_scan(spark, lake_small, scratch_dir):
     assert one.count() == curated.filter(curated.state_abrv == state).count()
     nulls = curation.read_partitioned_by_state(spark, path).filter("state_abrv IS NULL").count()
     assert nulls == curated.filter("state_abrv IS NULL").count()
+
+
+def test_warehouse_settings_come_from_the_session(spark):
+    from enrollment_lake.sources import jdbc
+
+    assert jdbc.warehouse_from_session(spark) is None
+    with pytest.raises(RuntimeError):
+        jdbc.require_warehouse(spark)
+    # Made-up connection settings: nothing connects to them.
+    spark.conf.set("enrollment_lake.warehouse.url", "jdbc:postgresql://warehouse.invalid/censo")
+    spark.conf.set("enrollment_lake.warehouse.user", "etl")
+    try:
+        warehouse = jdbc.warehouse_from_session(spark)
+        assert warehouse.url.endswith("/censo") and warehouse.user == "etl"
+        assert warehouse.properties()["driver"] == "org.postgresql.Driver"
+        assert "password" not in repr(warehouse)
+    finally:
+        spark.conf.unset("enrollment_lake.warehouse.url")
+        spark.conf.unset("enrollment_lake.warehouse.user")
