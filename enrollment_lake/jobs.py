@@ -491,6 +491,17 @@ def publish_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return jdbc.publish_table(spark, path, warehouse, "censo").select(*curation.CURATED_COLUMNS)
 
 
+def warehouse_upsert_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace in the warehouse only the enrollments whose curated rows changed; read the table back.
+
+    Needs the session options ``enrollment_lake.warehouse.*`` and a warehouse
+    table ``censo`` loaded by :func:`publish_warehouse`.
+    """
+    warehouse = jdbc.require_warehouse(spark)
+    jdbc.upsert_jdbc(spark, curated_rows(spark, base_dir), warehouse, "censo", "enrollment_id")
+    return jdbc.scan_jdbc_table(spark, warehouse, "censo").select(*curation.CURATED_COLUMNS)
+
+
 def warehouse_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ethnicity-by-state report run as SQL inside the warehouse, read back.
 

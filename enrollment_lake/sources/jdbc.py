@@ -96,6 +96,63 @@ def scan_jdbc_query(spark: SparkSession, warehouse: Warehouse, query: str) -> Da
     return reader.load()
 
 
+def changed_keys(new: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """Keys whose multiset of rows differs between ``new`` and ``current`` (added, changed or gone).
+
+    Both differences are whole-row multiset differences, computed by
+    aggregation, so no key's rows need to meet in one task.
+    """
+    added = new.exceptAll(current).select(key)
+    removed = current.exceptAll(new).select(key)
+    return added.unionByName(removed).distinct()
+
+
+def changed_rows(new: DataFrame, current: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The keys to replace and the new rows of those keys."""
+    keys = changed_keys(new, current, key)
+    return keys, new.join(keys, key, "left_semi")
+
+
+def execute_in_warehouse(spark: SparkSession, warehouse: Warehouse, statement: str) -> None:
+    """Run ``statement`` inside the warehouse once, on one connection, as a session-start statement."""
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", warehouse.url)
+        .option("query", "SELECT 1 AS done")
+        .option("sessionInitStatement", statement)
+    )
+    for option, value in warehouse.properties().items():
+        reader = reader.option(option, value)
+    reader.load().collect()
+
+
+def upsert_jdbc(
+    spark: SparkSession,
+    new: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    key: str,
+    num_partitions: int | None = None,
+) -> None:
+    """Replace, inside the warehouse, only the rows of keys whose rows changed.
+
+    The current table is read in parallel, the changed keys and their new
+    rows are staged as ``<table>_changed_keys`` and ``<table>_changed_rows``,
+    and one transaction deletes the old rows of those keys and inserts the
+    new ones, so readers see either the old or the new rows of a key.
+    """
+    current = scan_jdbc_table(spark, warehouse, table).select(*new.columns)
+    keys, rows = changed_rows(new, current, key)
+    sink_jdbc(keys, warehouse, f"{table}_changed_keys", num_partitions)
+    sink_jdbc(rows, warehouse, f"{table}_changed_rows", num_partitions)
+    execute_in_warehouse(
+        spark,
+        warehouse,
+        f"BEGIN; DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {table}_changed_keys); "
+        f"INSERT INTO {table} SELECT * FROM {table}_changed_rows; COMMIT",
+    )
+
+
 def publish_table(spark: SparkSession, source_path: str, warehouse: Warehouse, table: str = "censo") -> DataFrame:
     """Copy a lake table unchanged into the warehouse and return the warehouse copy."""
     sink_jdbc(spark.read.parquet(source_path), warehouse, table)

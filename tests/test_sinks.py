@@ -77,3 +77,18 @@ def test_warehouse_settings_come_from_the_session(spark):
     finally:
         spark.conf.unset("enrollment_lake.warehouse.url")
         spark.conf.unset("enrollment_lake.warehouse.user")
+
+
+def test_changed_keys_for_an_upsert(spark):
+    from enrollment_lake.sources.jdbc import changed_rows
+
+    # Made-up curated rows: key 1 unchanged, 2 changed, 3 gone, 4 new, 5 one copy more.
+    current = spark.createDataFrame(
+        [("1", "a"), ("2", "b"), ("3", "c"), ("5", "e")], "enrollment_id string, city string"
+    )
+    new = spark.createDataFrame(
+        [("1", "a"), ("2", "B"), ("4", "d"), ("5", "e"), ("5", "e")], "enrollment_id string, city string"
+    )
+    keys, rows = changed_rows(new, current, "enrollment_id")
+    assert sorted(r[0] for r in keys.collect()) == ["2", "3", "4", "5"]
+    assert sorted(spark_rows(rows)) == [("2", "B"), ("4", "d"), ("5", "e"), ("5", "e")]
