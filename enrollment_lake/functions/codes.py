@@ -45,10 +45,12 @@ def decode(column: str | Column, mapping: Mapping[str, str], default: str) -> Co
 
 
 def decode_gender(column: str | Column) -> Column:
+    """Gender label: '1' Male, '2' Female, anything else (NULL included) Other."""
     return decode(column, GENDER_LABELS, GENDER_OTHER)
 
 
 def decode_ethnicity(column: str | Column) -> Column:
+    """Ethnicity label for codes '1'-'5'; anything else, '0' and NULL included, is Não declarada."""
     return decode(column, ETHNICITY_LABELS, ETHNICITY_UNDECLARED)
 
 

@@ -31,18 +31,22 @@ from enrollment_lake.sources.lake import (
 
 
 def staged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged enrollment rows of the lake at ``base_dir``."""
     return scan_parquet(spark, table_path(base_dir, ENROLLMENT_ROWS))
 
 
 def extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw extract line table of the lake at ``base_dir``."""
     return scan_parquet(spark, table_path(base_dir, EXTRACT_LINES))
 
 
 def geo_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged geography sheet of the lake at ``base_dir``."""
     return scan_parquet(spark, table_path(base_dir, GEO_SHEET))
 
 
 def stage_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged school-stage sheet of the lake at ``base_dir``."""
     return scan_parquet(spark, table_path(base_dir, STAGE_SHEET))
 
 

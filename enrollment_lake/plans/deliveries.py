@@ -34,6 +34,7 @@ DEFAULT_LATE_CUTOFF = dt.datetime(2021, 6, 1, tzinfo=dt.timezone.utc)
 
 
 def is_correction(column: str = "source_file") -> Column:
+    """Whether a row came from a late correction file."""
     return F.col(column).endswith(CORRECTION_SUFFIX)
 
 
@@ -48,10 +49,12 @@ def earliest_enrollment_version(rows: DataFrame) -> DataFrame:
 
 
 def main_rows(rows: DataFrame) -> DataFrame:
+    """Rows of the regular deliveries."""
     return rows.filter(~is_correction())
 
 
 def correction_rows(rows: DataFrame) -> DataFrame:
+    """Rows of the late correction deliveries."""
     return rows.filter(is_correction())
 
 

@@ -54,14 +54,17 @@ def build_dimension(
 
 
 def region_dimension(geo: DataFrame) -> DataFrame:
+    """Regions: distinct (region_id, region_name) from the geography sheet."""
     return build_dimension(geo, REGION_COLUMNS, "region_id")
 
 
 def state_dimension(geo: DataFrame) -> DataFrame:
+    """States: distinct (state_id, state_name, state_abrv) from the geography sheet."""
     return build_dimension(geo, STATE_COLUMNS, "state_id")
 
 
 def city_dimension(geo: DataFrame) -> DataFrame:
+    """Cities: distinct (city_id, city_name) from the geography sheet."""
     return build_dimension(geo, CITY_COLUMNS, "city_id")
 
 

@@ -245,6 +245,7 @@ def misfiled_region_rows(rows: DataFrame) -> DataFrame:
 
 
 def extract_file_row_counts(rows: DataFrame) -> DataFrame:
+    """Per staged file: rows, distinct enrollment ids, first and last arrival."""
     return rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("ID_MATRICULA").alias("distinct_enrollments"),
@@ -281,6 +282,7 @@ def code_value_profile(rows: DataFrame) -> DataFrame:
 
 
 def embedded_header_rows(rows: DataFrame) -> DataFrame:
+    """Per file, rows that repeat the header (left by concatenated files)."""
     headers = rows.filter((F.col("ID_ALUNO") == "ID_ALUNO") & (F.col("ID_MATRICULA") == "ID_MATRICULA"))
     return count_by(headers, ["source_file"], "header_rows")
 
@@ -310,6 +312,7 @@ def duplicate_enrollment_ids(rows: DataFrame) -> DataFrame:
 
 
 def students_multiple_enrollments(rows: DataFrame) -> DataFrame:
+    """Students with two or more distinct enrollment ids, with their sorted stage codes."""
     return (
         rows.groupBy(F.col("ID_ALUNO").alias("student_id"))
         .agg(
@@ -321,6 +324,7 @@ def students_multiple_enrollments(rows: DataFrame) -> DataFrame:
 
 
 def students_in_several_states(rows: DataFrame) -> DataFrame:
+    """Students whose rows carry two or more distinct state codes."""
     return (
         rows.groupBy(F.col("ID_ALUNO").alias("student_id"))
         .agg(
@@ -341,6 +345,7 @@ def special_needs_combinations(rows: DataFrame) -> DataFrame:
 
 
 def school_enrollment_counts(rows: DataFrame) -> DataFrame:
+    """Per school: rows, distinct students and the sorted city codes its rows name."""
     return rows.groupBy(F.col("CO_ENTIDADE").alias("school_id")).agg(
         F.count(F.lit(1)).alias("enrollments"),
         F.countDistinct("ID_ALUNO").alias("students"),
@@ -363,6 +368,7 @@ def heavy_hitter_cities(rows: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def valid_age(column: str = "NU_IDADE") -> Column:
+    """Whether the age text is one to three ASCII digits with a value of at most 120."""
     c = F.col(column)
     return c.rlike(r"^[0-9]{1,3}\z") & (c.try_cast("int") <= MAX_VALID_AGE)
 
@@ -388,6 +394,7 @@ def flag_bad_rows(rows: DataFrame, geo: DataFrame, stages: DataFrame) -> DataFra
 
 
 def valid_rows(flagged: DataFrame) -> DataFrame:
+    """Flagged rows that break no rule, without the reasons column."""
     return flagged.filter(F.size("_reasons") == 0).drop("_reasons")
 
 
@@ -413,6 +420,7 @@ def write_quarantine_split(flagged: DataFrame, root: str) -> None:
 
 
 def read_split_table(spark: SparkSession, root: str, outcome: str, schema: T.StructType) -> DataFrame:
+    """One table of a quarantine split, or an empty table when no row landed there."""
     path = f"{root.rstrip('/')}/{OUTCOME_COLUMN}={outcome}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)

@@ -80,16 +80,19 @@ def ethnicity_share_by_state(report: DataFrame) -> DataFrame:
 
 
 def ethnicity_by_region(curated: DataFrame) -> DataFrame:
+    """Enrollments per region name and declared ethnicity."""
     declared = curated.filter(F.col("student_ethnicity") != ETHNICITY_UNDECLARED)
     return count_by(declared.withColumnRenamed("region_name", "region"), ["region", "student_ethnicity"], "student_count")
 
 
 def enrollments_by_state_stage(curated: DataFrame) -> DataFrame:
+    """Enrollments per state abbreviation and school stage name."""
     renamed = curated.select(F.col("state_abrv").alias("state"), F.col("enrollment_stage_name").alias("stage"))
     return count_by(renamed, ["state", "stage"], "enrollments")
 
 
 def gender_by_stage(curated: DataFrame) -> DataFrame:
+    """Enrollments per school stage name and decoded gender."""
     renamed = curated.select(F.col("enrollment_stage_name").alias("stage"), F.col("student_gender").alias("gender"))
     return count_by(renamed, ["stage", "gender"], "enrollments")
 
@@ -336,6 +339,7 @@ def stage_pivot_by_state(curated: DataFrame, stage_names: DataFrame) -> DataFram
 
 
 def fits_column_limit(df: DataFrame, limit: int = PIVOT_COLUMN_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows, reading no more than ``limit + 1``."""
     return df.limit(limit + 1).count() <= limit
 
 

@@ -44,11 +44,13 @@ HEADER_BROADCAST_LIMIT = 200_000
 
 
 def strip_carriage_return(line: str | Column) -> Column:
+    """The line without one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
     return F.regexp_replace(c, "\r\\z", "")
 
 
 def strip_byte_order_mark(line: str | Column) -> Column:
+    """The line without a leading byte-order mark."""
     c = F.col(line) if isinstance(line, str) else line
     return F.regexp_replace(c, "^" + BYTE_ORDER_MARK, "")
 

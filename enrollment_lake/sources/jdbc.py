@@ -45,6 +45,7 @@ def warehouse_from_session(spark: SparkSession) -> Warehouse | None:
 
 
 def require_warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse named by the session options; raises when none is set."""
     warehouse = warehouse_from_session(spark)
     if warehouse is None:
         raise RuntimeError(f"no warehouse configured: set {WAREHOUSE_OPTION_PREFIX}url (and user, password, driver)")

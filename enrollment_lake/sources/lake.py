@@ -92,6 +92,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hadoop_path = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
 

@@ -99,6 +99,7 @@ HOURLY_SCHEMA = T.StructType(
 
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
+    """Rows per UTC-aligned one-hour window of ``received_at`` and file, for one batch."""
     counts = batch.groupBy(F.window("received_at", "1 hour").alias("w"), "source_file").agg(
         F.count(F.lit(1)).alias("rows")
     )
