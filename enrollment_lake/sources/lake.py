@@ -92,8 +92,18 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    fs, hadoop_path = _hadoop_path(spark, path)
+    """Whether ``path`` exists on its file system.
+
+    Uses the cluster's Hadoop file system configuration; a client without a
+    JVM gateway falls back to Arrow's file systems.
+    """
+    try:
+        fs, hadoop_path = _hadoop_path(spark, path)
+    except AttributeError:
+        from pyarrow import fs as arrow_fs
+
+        filesystem, local = arrow_fs.FileSystem.from_uri(path if "://" in path or path.startswith("/") else f"file://{path}")
+        return filesystem.get_file_info(local).type != arrow_fs.FileType.NotFound
     return bool(fs.exists(hadoop_path))
 
 
