@@ -152,8 +152,11 @@ def parse_lines(
     Missing trailing fields are NULL and surplus fields are dropped; a column
     a file's header lacks is NULL for that file.
     """
-    rows = data_lines(lines, headers, file_col, line_col, small_headers).withColumn("_values", split_fields("_text"))
-    out = [F.get(F.col("_values"), F.array_position(F.col("_names"), F.lit(c)).cast("int") - 1).alias(c) for c in columns]
+    rows = data_lines(lines, headers, file_col, line_col, small_headers).withColumn("_tokens", tokenize("_text"))
+    out = [
+        field_value(F.get(F.col("_tokens"), F.array_position(F.col("_names"), F.lit(c)).cast("int") - 1)).alias(c)
+        for c in columns
+    ]
     return rows.select(*out, *keep)
 
 
