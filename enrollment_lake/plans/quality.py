@@ -389,7 +389,8 @@ def flag_bad_rows(rows: DataFrame, geo: DataFrame, stages: DataFrame) -> DataFra
         ("unknown_stage", F.col("TP_ETAPA_ENSINO").isNotNull() & F.col("_stage_id").isNull()),
         ("unknown_city", F.col("CO_MUNICIPIO").isNotNull() & F.col("_city_id").isNull()),
     ]
-    reasons = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in rules]), lambda r: r.isNotNull())
+    # Rule names of the failed rules; removing the NULL entries keeps the order of the rules.
+    reasons = F.array_except(F.array(*[F.when(test, F.lit(name)) for name, test in rules]), F.array(F.lit(None).cast("string")))
     return joined.select(*rows.columns, reasons.alias("_reasons"))
 
 
