@@ -40,6 +40,12 @@ def test_sheet_is_read_with_banner_footer_and_sparse_cells(spark, scratch_dir):
     )
 
 
+def test_formula_and_boolean_cells_read_as_text(spark, scratch_dir):
+    _book(f"{scratch_dir}/f.xlsx", ["Código", "Nome Etapa"], [[("formula", "A1&B1", "4141"), True]], banner_rows=6)
+    df = workbook.scan_workbook(spark, f"{scratch_dir}/f.xlsx", "Dados", 6)
+    assert spark_rows(df) == [("4141", "TRUE")]
+
+
 def test_blank_cells_can_carry_a_marker(spark, scratch_dir):
     _book(f"{scratch_dir}/m.xlsx", ["Código", "Nome Etapa"], [["1", None], [None, "x"]], banner_rows=6)
     df = workbook.scan_workbook(spark, f"{scratch_dir}/m.xlsx", "Dados", 6, missing="NaN")

@@ -1,8 +1,9 @@
 """A tiny XLSX writer for building workbook inputs in tests.
 
-A cell is ``None`` (absent), an ``int`` (numeric cell), a ``str`` (shared
-string), ``("inline", text)`` (inline string) or ``("rich", [parts])`` (a
-shared string made of rich-text runs). Rows are given by sheet row number,
+A cell is ``None`` (absent), an ``int`` (numeric cell), a ``bool``, a ``str``
+(shared string), ``("inline", text)`` (inline string), ``("rich", [parts])``
+(a shared string made of rich-text runs) or ``("formula", expr, cached)`` (a
+formula with its cached text value). Rows are given by sheet row number,
 so rows can be left out of the XML entirely.
 """
 
@@ -47,6 +48,8 @@ def write_xlsx(path: str, sheets: list[tuple[str, dict[int, list]]]) -> None:
                     cells.append(f'<c r="{ref}" t="b"><v>{int(v)}</v></c>')
                 elif isinstance(v, (int, float)):
                     cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+                elif isinstance(v, tuple) and v[0] == "formula":
+                    cells.append(f'<c r="{ref}" t="str"><f>{escape(v[1])}</f><v>{escape(v[2])}</v></c>')
                 elif isinstance(v, tuple) and v[0] == "inline":
                     cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{escape(v[1])}</t></is></c>')
                 elif isinstance(v, tuple) and v[0] == "rich":
