@@ -97,16 +97,34 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return scan_committed(spark, path).select(*CURATED_COLUMNS)
 
 
-def write_partitioned_by_state(curated: DataFrame, path: str, buckets_per_state: int = 16) -> None:
+# Rows per output file of the state-partitioned table (about 200 MB of Parquet).
+ROWS_PER_STATE_FILE = 5_000_000
+
+
+def write_partitioned_by_state(curated: DataFrame, path: str, rows_per_file: int = ROWS_PER_STATE_FILE) -> None:
     """Replace the curated table at ``path``, partitioned by ``state_abrv`` (NULL included).
 
-    Rows are clustered by state before the write so each output task writes
-    few files; a deterministic hash of the row's ids spreads one state over
-    up to ``buckets_per_state`` tasks, so a state holding a third of the rows
-    does not land in a single task.
+    Each state is split into as many write tasks as its row count needs
+    (``rows_per_file`` rows each), so a state holding a third of all rows is
+    written by many tasks while a small state is one file. Rows are spread
+    over a state's buckets by their position in the input, so even a group
+    of identical rows does not land in one task. The per-state row counts
+    are one small aggregation whose size is bounded by the state lookup.
     """
-    bucket = F.pmod(F.xxhash64("enrollment_id", "student_id"), F.lit(buckets_per_state))
-    clustered = curated.select(*CURATED_COLUMNS).repartition(F.col("state_abrv"), bucket)
+    curated = curated.select(*CURATED_COLUMNS)
+    sizes = {r[0]: r[1] for r in curated.groupBy("state_abrv").count().collect()}
+    if not sizes:
+        sink_parquet_overwrite(curated, path, partition_by=["state_abrv"])
+        return
+    buckets = {state: max(1, -(-n // rows_per_file)) for state, n in sizes.items()}
+    state = F.col("state_abrv")
+    per_state = F.lit(buckets.get(None, 1))
+    named = {s: b for s, b in buckets.items() if s is not None}
+    if named:
+        lookup = F.create_map(*[F.lit(x) for pair in named.items() for x in pair])
+        per_state = F.when(state.isNull(), per_state).otherwise(F.coalesce(lookup[state], F.lit(1)))
+    bucket = F.pmod(F.xxhash64(F.monotonically_increasing_id()), per_state)
+    clustered = curated.repartition(sum(buckets.values()), state, bucket)
     sink_parquet_overwrite(clustered, path, partition_by=["state_abrv"])
 
 
