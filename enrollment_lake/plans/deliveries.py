@@ -64,8 +64,14 @@ def merge_enrollment_corrections(target: DataFrame, corrections: DataFrame) -> D
 
 
 def current_enrollments(rows: DataFrame) -> DataFrame:
-    """One row per enrollment id: its latest correction if it has one, else its latest main row."""
-    return merge_enrollment_corrections(latest_enrollment_version(main_rows(rows)), correction_rows(rows))
+    """One row per enrollment id: its latest correction if it has one, else its latest main row.
+
+    One aggregation over all rows, ordered by (is correction, arrival, file),
+    gives the same rows as staging the latest main rows and merging the
+    corrections into them.
+    """
+    flagged = rows.select(*STAGED_COLUMNS, is_correction().alias("_correction"))
+    return latest_by_key(flagged, "ID_MATRICULA", ["_correction", *VERSION_ORDER]).select(*STAGED_COLUMNS)
 
 
 def delivery_diff(rows: DataFrame, max_corrected_ids: int = BROADCAST_ROW_LIMIT) -> DataFrame:
