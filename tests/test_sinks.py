@@ -92,3 +92,14 @@ def test_changed_keys_for_an_upsert(spark):
     keys, rows = changed_rows(new, current, "enrollment_id")
     assert sorted(r[0] for r in keys.collect()) == ["2", "3", "4", "5"]
     assert sorted(spark_rows(rows)) == [("2", "B"), ("4", "d"), ("5", "e"), ("5", "e")]
+
+
+def test_command_line_runs_a_job_by_name(spark, lake_small, scratch_dir):
+    from enrollment_lake.__main__ import available_jobs, run_job
+
+    names = available_jobs()
+    assert "top_cities_ninth_grade" in names and "curated_rows" not in names
+    run_job(spark, "top_cities_ninth_grade", lake_small, f"{scratch_dir}/out")
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 10
+    with pytest.raises(SystemExit):
+        run_job(spark, "no_such_job", lake_small, f"{scratch_dir}/x")
