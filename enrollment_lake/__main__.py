@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files enrollment_lake.zip -m enrollment_lake JOB BASE_DIR OUTPUT
+    spark-submit --py-files enrollment_lake.zip enrollment_lake/__main__.py JOB BASE_DIR OUTPUT
     python -m enrollment_lake top_cities_ninth_grade /lake/stage /lake/reports/top_cities
 
 ``JOB`` is any job of :mod:`enrollment_lake.jobs`; ``BASE_DIR`` is the lake
