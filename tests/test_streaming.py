@@ -111,3 +111,28 @@ def test_landing_files_are_staged_once_across_restarts(spark, scratch_dir):
         ("A4", "M4", None, None, "c.csv"),
         ("A5", "M5", None, None, "c.csv"),
     ]
+
+
+def test_dedup_keeps_the_earliest_row_even_when_it_arrives_later(spark, scratch_dir):
+    import datetime as dt
+
+    from enrollment_lake.plans.schema import STAGED_COLUMNS
+
+    schema = ", ".join(f"{c} string" for c in STAGED_COLUMNS[:-1]) + ", received_at timestamp"
+
+    def row(enrollment, age, when, file):
+        values = {c: None for c in STAGED_COLUMNS}
+        values.update(ID_ALUNO="s", ID_MATRICULA=enrollment, NU_IDADE=age, source_file=file, received_at=when)
+        return tuple(values[c] for c in STAGED_COLUMNS)
+
+    # Made-up deliveries: the second holds an earlier-received row for M1 than the first.
+    first = [row("M1", "10", dt.datetime(2021, 2, 2), "F1"), row("M2", "11", dt.datetime(2021, 2, 2), "F1")]
+    second = [row("M1", "9", dt.datetime(2021, 2, 1), "F0"), row("M3", "12", dt.datetime(2021, 2, 3), "F2")]
+    folder, output, checkpoint = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    df_schema = spark.createDataFrame(first, schema).schema
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = micro_batches.read_file_stream(spark, folder, df_schema)
+        result = micro_batches.stream_dedup_enrollments(spark, stream, df_schema, output, checkpoint)
+    got = sorted((r.ID_MATRICULA, r.NU_IDADE, r.source_file) for r in result.collect())
+    assert got == [("M1", "9", "F0"), ("M2", "11", "F1"), ("M3", "12", "F2")]
