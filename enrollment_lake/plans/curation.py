@@ -108,8 +108,11 @@ def write_partitioned_by_state(curated: DataFrame, path: str, rows_per_file: int
     (``rows_per_file`` rows each), so a state holding a third of all rows is
     written by many tasks while a small state is one file. Rows are spread
     over a state's buckets by their position in the input, so even a group
-    of identical rows does not land in one task. The per-state row counts
-    are one small aggregation whose size is bounded by the state lookup.
+    of identical rows does not land in one task. Positions are stable when a
+    task is retried because curated rows come straight from a file scan with
+    broadcast lookups, which reads each split in the same order. The
+    per-state row counts are one small aggregation whose size is bounded by
+    the state lookup.
     """
     curated = curated.select(*CURATED_COLUMNS)
     sizes = {r[0]: r[1] for r in curated.groupBy("state_abrv").count().collect()}
