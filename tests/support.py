@@ -62,7 +62,9 @@ def _connect(base_dir: str):
     con.execute("SET TimeZone = 'UTC'")
     for name in LAKE_TABLES:
         path = Path(base_dir) / f"{name}.parquet"
-        if path.exists():
+        if path.is_dir():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        elif path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
