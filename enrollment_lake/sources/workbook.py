@@ -48,8 +48,14 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(node: ElementTree.Element) -> str:
-    """Concatenated text of all ``<t>`` descendants (plain or rich-text runs)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a string item: its ``<t>`` or its rich-text runs' ``<t>``, without phonetic guides."""
+    parts = []
+    for child in node:
+        if child.tag == f"{_MAIN}t":
+            parts.append(child.text or "")
+        elif child.tag == f"{_MAIN}r":
+            parts.extend(t.text or "" for t in child.findall(f"{_MAIN}t"))
+    return "".join(parts)
 
 
 def _number_text(raw: str) -> str:

@@ -81,3 +81,13 @@ def test_stage_table_formats(spark, scratch_dir):
     assert spark_rows(staged) == [("A", "01", "m.csv")]
     with pytest.raises(ValueError):
         stage_table(spark, f"{scratch_dir}/raw", f"{scratch_dir}/stage/x", "xls")
+
+
+def test_phonetic_guides_are_not_cell_text():
+    from xml.etree import ElementTree
+
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    item = ElementTree.fromstring(
+        f'<si xmlns="{ns}"><r><t>Bra</t></r><r><t>sil</t></r><rPh sb="0" eb="1"><t>guide</t></rPh></si>'
+    )
+    assert workbook._text_of(item) == "Brasil"
