@@ -101,10 +101,12 @@ def sheet_rows(content: bytes, sheet: str, source: str) -> Iterator[tuple[int, l
         member = _sheet_member(zf, sheet, source)
         shared = _shared_strings(zf)
         with zf.open(member) as fh:
+            number = 0
             for _, node in ElementTree.iterparse(fh, events=("end",)):
                 if node.tag != f"{_MAIN}row":
                     continue
-                number = int(node.get("r", "0"))
+                # Rows without a number follow the previous row.
+                number = int(node.get("r") or number + 1)
                 cells: dict[int, str] = {}
                 for i, c in enumerate(node.iter(f"{_MAIN}c")):
                     ref = _CELL_REF.match(c.get("r", ""))

@@ -91,3 +91,20 @@ def test_phonetic_guides_are_not_cell_text():
         f'<si xmlns="{ns}"><r><t>Bra</t></r><r><t>sil</t></r><rPh sb="0" eb="1"><t>guide</t></rPh></si>'
     )
     assert workbook._text_of(item) == "Brasil"
+
+
+def test_rows_without_numbers_follow_the_previous_row(spark, scratch_dir):
+    import zipfile
+
+    # A made-up workbook whose sheet rows carry no row numbers.
+    _book(f"{scratch_dir}/n.xlsx", ["Código", "Nome Etapa"], [["1", "x"]], banner_rows=1)
+    with zipfile.ZipFile(f"{scratch_dir}/n.xlsx") as src, zipfile.ZipFile(f"{scratch_dir}/m.xlsx", "w") as dst:
+        for item in src.infolist():
+            data = src.read(item.filename)
+            if item.filename == "xl/worksheets/sheet2.xml":
+                import re
+
+                data = re.sub(rb'<row r="\\d+">', b"<row>", data)
+            dst.writestr(item, data)
+    df = workbook.scan_workbook(spark, f"{scratch_dir}/m.xlsx", "Dados", 1)
+    assert df.columns == ["Cdigo", "Nome_Etapa"] and spark_rows(df) == [("1", "x")]
