@@ -287,12 +287,42 @@ def scan_delimited(spark: SparkSession, path: str | list[str], sep: str = SEPARA
     )
 
 
+# A character that never occurs in extract text, used to read whole lines with the CSV source.
+_NO_CHARACTER = "\u0000"
+
+
+def is_utf8(encoding: str) -> bool:
+    return encoding.upper().replace("-", "") == "UTF8"
+
+
+def whole_line_csv_options(reader, encoding: str):
+    """Options making the CSV source (batch or stream) return each line whole, decoded from ``encoding``."""
+    return (
+        reader.schema("value string")
+        .option("encoding", encoding)
+        .option("header", False)
+        .option("sep", _NO_CHARACTER)
+        .option("quote", _NO_CHARACTER)
+        .option("escape", _NO_CHARACTER)
+        .option("nullValue", _NO_CHARACTER)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def read_file_lines(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
-    """Lines of text files with the file they came from: ``(file_path, line)``."""
-    reader = spark.read.format("text")
-    if encoding.upper() not in ("UTF-8", "UTF8"):
-        reader = reader.option("encoding", encoding)
-    return reader.load(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    """Lines of text files with the file they came from: ``(file_path, line)``.
+
+    UTF-8 files are read by the text source. Other encodings are decoded by
+    the CSV source set never to split or unquote a line (blank lines, which
+    staging drops anyway, are skipped there).
+    """
+    if is_utf8(encoding):
+        lines = spark.read.format("text").load(path)
+    else:
+        lines = whole_line_csv_options(spark.read, encoding).csv(path)
+    return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
 def _first_line_reader(encoding: str):

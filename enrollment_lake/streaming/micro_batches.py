@@ -198,12 +198,14 @@ def read_text_file_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Lines of new text files landing in ``folder``: ``(file_path, line)``; a file arrives whole."""
-    reader = spark.readStream.format("text")
-    if encoding.upper() not in ("UTF-8", "UTF8"):
-        reader = reader.option("encoding", encoding)
+    reader = spark.readStream
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    if delimited.is_utf8(encoding):
+        lines = reader.format("text").load(folder)
+    else:
+        lines = delimited.whole_line_csv_options(reader, encoding).csv(folder)
+    return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
 def stage_file_stream(

@@ -83,6 +83,14 @@ def test_scan_delimited_and_latin1(spark, scratch_dir):
     assert utf8.city == "S�o" and latin.city == "São" and latin.code == "01"
 
 
+def test_stage_latin1_files(spark, scratch_dir):
+    # A made-up Latin-1 extract file with an accented school name and a quoted separator.
+    with open(f"{scratch_dir}/l.csv", "wb") as f:
+        f.write('ID_ALUNO|NO_ENTIDADE\r\nA1|"São João | anexo"\r\nA2| Escola \r\n'.encode("latin-1"))
+    staged = delimited.stage_delimited_files(spark, scratch_dir, encoding="ISO-8859-1")
+    assert sorted(spark_rows(staged)) == [("A1", "São João | anexo", "l.csv"), ("A2", " Escola ", "l.csv")]
+
+
 def test_name_cleanup_rules():
     from enrollment_lake.functions.names import check_clean_names, clean_name
 
