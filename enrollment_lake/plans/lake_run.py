@@ -35,15 +35,16 @@ def stage_table(
     fmt: str = "csv",
     sheet: str | None = None,
     skip_rows: int = 0,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Stage one raw input as an all-string Parquet table at ``target`` and read it back.
 
-    ``csv`` reads pipe-separated files, mapping each file's fields by its own
-    header; ``xlsx`` reads the named sheet of the workbooks at ``source``.
-    Any other format is refused rather than guessed.
+    ``csv`` reads pipe-separated files in ``encoding``, mapping each file's
+    fields by its own header; ``xlsx`` reads the named sheet of the workbooks
+    at ``source``. Any other format is refused rather than guessed.
     """
     if fmt == "csv":
-        staged = delimited.stage_delimited_files(spark, source)
+        staged = delimited.stage_delimited_files(spark, source, encoding=encoding)
     elif fmt == "xlsx":
         if sheet is None:
             raise ValueError("staging a workbook needs a sheet name")
