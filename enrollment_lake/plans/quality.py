@@ -234,9 +234,8 @@ def misfiled_region_rows(rows: DataFrame) -> DataFrame:
     file_region = F.regexp_extract(F.col("source_file"), r"_R([0-9])", 1)
     region = F.col("CO_REGIAO")
     return (
-        rows.groupBy("source_file")
+        rows.groupBy("source_file", file_region.alias("file_region"))
         .agg(
-            F.first(file_region).alias("file_region"),
             F.count(F.when(region.isNotNull() & (region != file_region), F.lit(1))).alias("misfiled_rows"),
             F.count(F.lit(1)).alias("file_rows"),
         )
