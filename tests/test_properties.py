@@ -117,3 +117,49 @@ def test_column_cleanup_matches_the_python_rule(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "raw string")
     got = [r[0] for r in df.select(clean_name_column("raw")).collect()]
     assert got == [clean_name(n) for n in names]
+
+
+_GROUP = st.sampled_from(["a", "b", None])
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(_GROUP, st.one_of(st.none(), st.integers(0, 30))), min_size=1, max_size=40))
+def test_discrete_quantile_matches_sorting(spark, pairs):
+    from enrollment_lake.operators.summaries import discrete_quantile_by_group
+
+    df = spark.createDataFrame(pairs, "g string, v int")
+    got = {r[0]: r[1] for r in discrete_quantile_by_group(df, ["g"], "v", 0.5, "median").collect()}
+    expected = {}
+    for g in {p[0] for p in pairs}:
+        values = sorted(v for k, v in pairs if k == g and v is not None)
+        if values:
+            expected[g] = values[math.ceil(len(values) / 2) - 1]
+    assert got == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(_GROUP, st.sampled_from(["x", "y", "z", "w", None]), st.integers(0, 5)), min_size=1, max_size=30))
+def test_top_k_per_group_matches_sorting(spark, rows):
+    from enrollment_lake.operators.summaries import top_k_per_group
+
+    counts = {}
+    for g, name, n in rows:
+        counts[(g, name)] = counts.get((g, name), 0) + n
+    df = spark.createDataFrame([(g, name, n) for (g, name), n in counts.items()], "g string, name string, n long")
+    got = sorted(spark_rows(top_k_per_group(df, ["g"], "n", ["name"], 2)), key=repr)
+    expected = []
+    for g in {k[0] for k in counts}:
+        members = sorted(((name, n) for (k, name), n in counts.items() if k == g), key=lambda t: (-t[1], t[0] is None, t[0] or ""))
+        expected += [(g, name, n, i + 1) for i, (name, n) in enumerate(members[:2])]
+    assert got == sorted(expected, key=repr)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["k1", "k2"]), st.integers(0, 9), st.sampled_from(["f1", "f2"]), st.sampled_from(["p", "q"])), min_size=1, max_size=25))
+def test_latest_by_key_matches_max(spark, rows):
+    from enrollment_lake.operators.versions import latest_by_key
+
+    df = spark.createDataFrame(rows, "key string, t int, f string, v string")
+    got = sorted(spark_rows(latest_by_key(df, "key", ["t", "f"])))
+    expected = sorted(max((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2], r[3])) for k in {r[0] for r in rows})
+    assert got == expected
