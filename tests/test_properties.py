@@ -163,3 +163,46 @@ def test_latest_by_key_matches_max(spark, rows):
     got = sorted(spark_rows(latest_by_key(df, "key", ["t", "f"])))
     expected = sorted(max((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2], r[3])) for k in {r[0] for r in rows})
     assert got == expected
+
+
+_VERSION = st.tuples(
+    st.sampled_from(["k1", "k2", "k3"]), st.booleans(), st.integers(0, 5), st.sampled_from(["a", "b", None])
+)
+
+
+def _version_order(row):
+    """Arrival first, then the value with NULL smallest, as the packed-struct maximum orders them."""
+    return (row[2], row[3] is not None, row[3] or "")
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_VERSION, min_size=1, max_size=25))
+def test_column_changes_match_brute_force(spark, rows):
+    from enrollment_lake.operators.versions import column_changes
+
+    df = spark.createDataFrame(rows, "key string, fix boolean, t int, v string")
+    got = sorted(spark_rows(column_changes(df, "key", F.col("fix"), ["t"], ["v"])), key=repr)
+    expected = []
+    for k in {r[0] for r in rows}:
+        main = [r for r in rows if r[0] == k and not r[1]]
+        fixes = [r for r in rows if r[0] == k and r[1]]
+        if main and fixes:
+            old = max(main, key=_version_order)[3]
+            new = max(fixes, key=_version_order)[3]
+            if old != new:
+                expected.append((k, "v", old, new))
+    assert got == sorted(expected, key=repr)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(_VERSION, min_size=1, max_size=25))
+def test_merge_by_key_is_idempotent(spark, rows):
+    from enrollment_lake.operators.versions import latest_by_key, merge_by_key
+
+    df = spark.createDataFrame(rows, "key string, fix boolean, t int, v string")
+    target = latest_by_key(df.filter(~F.col("fix")), "key", ["t"])
+    updates = df.filter(F.col("fix"))
+    once = merge_by_key(target, updates, "key", ["t"])
+    twice = merge_by_key(once, updates, "key", ["t"])
+    assert sorted(spark_rows(once), key=repr) == sorted(spark_rows(twice), key=repr)
+    assert once.count() == df.select("key").distinct().count()
