@@ -206,3 +206,16 @@ def test_merge_by_key_is_idempotent(spark, rows):
     twice = merge_by_key(once, updates, "key", ["t"])
     assert sorted(spark_rows(once), key=repr) == sorted(spark_rows(twice), key=repr)
     assert once.count() == df.select("key").distinct().count()
+
+
+def test_stratified_sample_takes_each_stratum_fraction(spark):
+    from enrollment_lake.operators.sampling import stratified_sample
+
+    # Made-up strata: 'a' kept whole, 'b' dropped, NULL kept whole, 'c' falls back to the default 0.
+    rows = [("a", i) for i in range(50)] + [("b", i) for i in range(50)] + [(None, i) for i in range(20)] + [("c", 1)]
+    df = spark.createDataFrame(rows, "s string, i int")
+    sample = stratified_sample(df, "s", {"a": 1.0, "b": 0.0, None: 1.0}, seed=3)
+    counts = {r[0]: r[1] for r in sample.groupBy("s").count().collect()}
+    assert counts == {"a": 50, None: 20}
+    again = stratified_sample(df, "s", 0.5, seed=3)
+    assert sorted(spark_rows(again)) == sorted(spark_rows(stratified_sample(df, "s", 0.5, seed=3)))
