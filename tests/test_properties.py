@@ -218,4 +218,5 @@ def test_stratified_sample_takes_each_stratum_fraction(spark):
     counts = {r[0]: r[1] for r in sample.groupBy("s").count().collect()}
     assert counts == {"a": 50, None: 20}
     again = stratified_sample(df, "s", 0.5, seed=3)
-    assert sorted(spark_rows(again)) == sorted(spark_rows(stratified_sample(df, "s", 0.5, seed=3)))
+    repeat = stratified_sample(df, "s", 0.5, seed=3)
+    assert sorted(spark_rows(again), key=repr) == sorted(spark_rows(repeat), key=repr)
