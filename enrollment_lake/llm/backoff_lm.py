@@ -11,6 +11,7 @@ backoff weight. One pass from left to right carries the state through a text.
 
 from __future__ import annotations
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from enrollment_lake.llm.words import SPACED, map_batches, split_words, stored,
 WORD_SHARE = 1e-5
 NGRAM_SHARE = 2e-6
 DISCOUNT = 0.75
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x656E64)
 
@@ -53,10 +54,15 @@ def _blocks(batches):
         ends = words.first[1:] + np.arange(1, len(words.first))
         learned = np.repeat(~table.column(1).to_numpy(), np.diff(np.concatenate([[0], ends])))
         names, tokens = np.unique(hashes, return_inverse=True)
+        # Frequent words get small numbers, which compress well.
+        order = np.argsort(-np.bincount(tokens, minlength=len(names)), kind="stable")
+        place = np.empty(len(names), "<i4")
+        place[order] = np.arange(len(names))
+        names, tokens = names[order], place[tokens]
         counts = np.bincount(tokens[learned], minlength=len(names))
         one = lambda x, kind: pa.array([x], pa.list_(kind))
         return pa.RecordBatch.from_arrays(
-            [pa.array([number]), one(table.column(0).to_pylist(), pa.int64()), one(table.column(1).to_pylist(), pa.bool_()), one(ends, pa.int64()), pa.array([tokens.astype("<i4").tobytes()], pa.binary()), one(names.view(np.int64), pa.int64()), one(counts, pa.int64())],
+            [pa.array([number]), one(table.column(0).to_pylist(), pa.int64()), one(table.column(1).to_pylist(), pa.bool_()), one(ends, pa.int64()), pa.array([zlib.compress(tokens.tobytes(), 1)], pa.binary()), one(names.view(np.int64), pa.int64()), one(counts, pa.int64())],
             names=["block", "doc_ids", "held_out", "ends", "tokens", "words", "counts"],
         )
 
@@ -97,7 +103,7 @@ def _count_ngrams(shared):
         base, found = len(words), []
         for held_out, ends, tokens, names in zip(*(batch.column(k) for k in range(4))):
             ends = np.array(ends.values)
-            tokens = np.frombuffer(tokens.as_buffer(), "<i4")
+            tokens = np.frombuffer(zlib.decompress(tokens.as_buffer()), "<i4")
             grams = _find(words, np.array(names.values).view(np.uint64))[tokens]
             sizes = np.diff(np.concatenate([[0], ends]))
             grams[np.repeat(held_out.values.to_numpy(zero_copy_only=False), sizes)] = -1
@@ -163,19 +169,19 @@ def _score(shared, total: int, distinct: int):
             return score
 
         for batch in batches:
-            for doc_ids, held_out, ends, tokens, names, known in zip(*batch.columns):
-                names, known = np.array(names.values).view(np.uint64), known.values
+            for doc_ids, held_out, ends, tokens, names, at, n in zip(*batch.columns):
+                names = np.array(names.values).view(np.uint64)
                 counts = np.zeros(len(names), np.int64)
-                if len(known):
-                    counts[known.field(0).to_numpy()] = known.field(1).to_numpy()
-                tokens = np.frombuffer(tokens.as_buffer(), "<i4")
+                if at.is_valid:
+                    counts[at.values.to_numpy()] = n.values.to_numpy()
+                tokens = np.frombuffer(zlib.decompress(tokens.as_buffer()), "<i4")
                 words = (_find(model.words, names) + 1)[tokens]
                 counts, chances = counts[tokens], np.log10((counts + 1) / (total + distinct + 1))[tokens]
-                out, at = [], 0
+                out, start = [], 0
                 for end in ends.values.to_pylist():
-                    own = chances[at:end]
-                    out.append((end - at, int((counts[at:end] > 0).sum()), total, float(own.sum()), traverse(words[at:end].tolist(), own.tolist())))
-                    at = end
+                    own = chances[start:end]
+                    out.append((end - start, int((counts[start:end] > 0).sum()), total, float(own.sum()), traverse(words[start:end].tolist(), own.tolist())))
+                    start = end
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
                 yield pa.RecordBatch.from_arrays([doc_ids.values, held_out.values, *columns], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
@@ -210,6 +216,6 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     model = spark.sparkContext.broadcast(_automaton(words, sizes, total, distinct, levels))
 
     wanted = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    known = wanted.join(counts, "word").groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias("known"))
-    ready = blocks.drop("counts").join(known, "block", "left").select("doc_ids", "held_out", "ends", "tokens", "words", F.coalesce("known", F.array().cast("array<struct<at:int,n:bigint>>")).alias("known"))
+    known = wanted.join(counts, "word").groupBy("block").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
+    ready = blocks.drop("counts").join(known, "block", "left").select("doc_ids", "held_out", "ends", "tokens", "words", "at", "n")
     return ready.mapInArrow(_score(model, total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
