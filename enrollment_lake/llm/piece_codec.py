@@ -53,6 +53,7 @@ class PieceCodec:
         self.scores = {p: s for p, s, kind in pieces if kind == "text"}
         self.least = min(self.scores.values(), default=0.0) - 10
         self.longest = max(map(len, self.ids), default=1)
+        self.begun = {p[:k] for p in self.ids for k in range(1, len(p))}
         self.bytes = {int(p[3:-1], 16): k for k, (p, _, kind) in enumerate(pieces) if kind == "byte"}
         self.raw = [bytes([int(p[3:-1], 16)]) if kind == "byte" else p.replace(SPACE, " ").encode() if kind == "text" else b"" for p, _, kind in pieces]
         self.raw[unknown] = " ⁇ ".encode()
@@ -60,57 +61,93 @@ class PieceCodec:
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
         self.words: dict[str, array] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """Pieces left when the best-scored neighbours, the first of equals, are merged again and again."""
-        parts = list(text)
-        while True:
-            options = [(-self.scores[p], k) for k in range(len(parts) - 1) if (p := parts[k] + parts[k + 1]) in self.scores]
-            if not options:
-                return parts
-            k = min(options)[1]
+        self.grown: dict[str, tuple[list, list] | None] = {}
+
+    def edges(self, piece: str) -> tuple[list, list] | None:
+        """How a piece's first and last parts grow as it is merged: each part with the rank of the merge that ends it.
+
+        The best-scored neighbours, the first of equals, are merged again and again;
+        ``None`` if that doesn't lead to the piece.
+        """
+        known = self.grown.get(piece, 0)
+        if known != 0:
+            return known
+        parts, first, last = list(piece), [], []
+        while len(parts) > 1:
+            rank, k = min(((-self.scores[p], k) for k in range(len(parts) - 1) if (p := parts[k] + parts[k + 1]) in self.scores), default=(None, 0))
+            if rank is None:
+                break
+            if k == 0:
+                first.append((parts[0], rank))
+            if k == len(parts) - 2:
+                last.append((parts[-1], rank))
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        never = float("inf")
+        self.grown[piece] = ([*first, (piece, never)], [*last, (piece, never)]) if len(parts) == 1 else None
+        return self.grown[piece]
 
     def fits(self, left: str, right: str) -> bool:
+        """Whether merging the two pieces' characters gives these two pieces.
+
+        It does unless some part at the end of ``left`` merges with one at the start
+        of ``right`` before either has grown further; of equal merges the left one is first.
+        """
         known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= MEMORY:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right]
+        if known is not None:
+            return known
+        a, b = self.edges(left), self.edges(right)
+        known = a is not None and b is not None
+        if known:
+            a, b, i, j = a[1], b[0], 0, 0
+            while True:
+                (x, next_x), (y, next_y) = a[i], b[j]
+                score = self.scores.get(x + y)
+                if score is not None and -score < next_x and -score <= next_y:
+                    known = False
+                    break
+                if i == len(a) - 1 and j == len(b) - 1:
+                    break
+                if next_x <= next_y:
+                    i += 1
+                else:
+                    j += 1
+        if len(self.pairs) >= MEMORY:
+            self.pairs.clear()
+        self.pairs[left, right] = known
         return known
 
     def segment(self, text: str) -> list[str]:
         """The best path through ``text``, committed piece by piece."""
         done: list[str] = []
+        scores, begun, length = self.scores, self.begun, len(text)
         # Per position: score and last piece of the best path that ends there.
         best: dict[int, tuple[float, str]] = {0: (0.0, "")}
         base = 0
-        for end in range(1, len(text) + 1):
-            found = None
-            for start in range(max(base, end - self.longest), end):
-                piece = text[start:end]
-                if start not in best or piece not in self.scores and end - start > 1:
-                    continue
+        for start in range(length):
+            if start in best:
                 score, last = best[start]
-                if not self.merges:
-                    score += self.scores.get(piece, self.least)
-                    if found is None or score > found[0]:
-                        found = (score, piece)
-                elif not last or self.fits(last, piece):
-                    found = (0.0, piece)
-                    break
-            if found:
-                best[end] = found
-            if end - base >= 4 * self.longest or end == len(text):
-                path = self._common(best, base, end, len(text))
+                for end in range(start + 1, length + 1):
+                    piece = text[start:end]
+                    if piece in scores or end == start + 1:
+                        if not self.merges:
+                            reached = score + scores.get(piece, self.least)
+                            if end not in best or reached > best[end][0]:
+                                best[end] = (reached, piece)
+                        elif end not in best and (self.fits(last, piece) if last else self.edges(piece)):
+                            best[end] = (0.0, piece)
+                    if piece not in begun:
+                        break
+            if start + 1 == length or start + 1 - base >= 4 * self.longest:
+                path = self._common(best, base, start + 1)
                 done += path
                 base += sum(map(len, path))
                 best = {k: v for k, v in best.items() if k >= base}
         return done
 
-    def _common(self, best: dict[int, tuple[float, str]], base: int, end: int, length: int) -> list[str]:
-        """Pieces from ``base`` on that all paths still open at ``end`` have in common."""
-        alive = {end} if end == length else {k for k in best if k > end - self.longest}
+    @staticmethod
+    def _common(best: dict[int, tuple[float, str]], base: int, passed: int) -> list[str]:
+        """Pieces from ``base`` on that all paths going beyond the ``passed`` characters have in common."""
+        alive = {k for k in best if k >= passed}
         # Paths that meet stay together, so the last one is moved back until one is left.
         while len(alive) > 1:
             last = max(alive)
