@@ -26,8 +26,9 @@ from enrollment_lake.llm.words import stored, text_buffer, text_key
 from enrollment_lake.sources.lake import fresh_dir
 
 BLOCK_BITS = 512
-#: Documents read from a shard at a time, and distinct pieces of text encoded at a time.
+#: Documents read from a shard and encoded at a time, and distinct pieces of text in one call of the tokenizer.
 READ_DOCS = 1024
+ENCODE_DOCS = 4096
 ENCODE_PIECES = 20_000
 
 
@@ -80,7 +81,44 @@ def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([np.flatnonzero((data[:-1] == 0x20) & follows), offsets]))
 
 
-def encoded(column: pa.ChunkedArray | pa.Array, tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _encode_pieces(pieces: pa.LargeStringArray, tokenizer, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all pieces, one after another, and the number of ids of each.
+
+    Pieces that begin with a space are encoded as one text: no token crosses their
+    bounds, and the tokens' lengths in bytes tell where each piece ends.
+    """
+    data, offsets = text_buffer(pieces)
+    filled = offsets[1:] > offsets[:-1]
+    spaced = np.zeros(len(pieces), bool)
+    spaced[filled] = data[offsets[:-1][filled]] == 0x20
+    sizes, parts = np.zeros(len(pieces), np.int64), []
+    for chosen in (np.flatnonzero(spaced), np.flatnonzero(~spaced)):
+        own = pieces.take(pa.array(chosen))
+        data, offsets = text_buffer(own)
+        if len(chosen) and spaced[chosen[0]]:
+            cuts = np.append(np.arange(0, len(own), ENCODE_PIECES), len(own))
+            texts = [data[offsets[x] : offsets[y]].tobytes().decode() for x, y in zip(cuts[:-1], cuts[1:])]
+        else:
+            texts = own.to_pylist()
+        ids = [np.array(x.ids, np.int64) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([*ids, np.empty(0, np.int64)])
+        ends = np.searchsorted(np.cumsum(lengths[ids]), offsets[1:], side="left") + (offsets[1:] > 0)
+        sizes[chosen] = np.diff(ends, prepend=0)
+        parts.append((chosen, ids))
+    begins = np.cumsum(sizes) - sizes
+    out = np.empty(sizes.sum(), np.int64)
+    for chosen, ids in parts:
+        own = sizes[chosen]
+        out[np.repeat(begins[chosen] - (np.cumsum(own) - own), own) + np.arange(len(ids))] = ids
+    return out, sizes
+
+
+def token_lengths(tokenizer) -> np.ndarray:
+    """Bytes of every token of a byte-level vocabulary, which writes each byte as one character."""
+    return np.array([len(tokenizer.id_to_token(k) or "") for k in range(tokenizer.get_vocab_size())], np.int64)
+
+
+def encoded(column: pa.ChunkedArray | pa.Array, tokenizer, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each followed by ``end_id``, and the number of ids of each text.
 
     Every distinct piece of the texts is encoded once.
@@ -90,16 +128,11 @@ def encoded(column: pa.ChunkedArray | pa.Array, tokenizer, end_id: int) -> tuple
         return np.full(len(offsets) - 1, end_id, np.int64), np.ones(len(offsets) - 1, np.int64)
     bounds = piece_bounds(data, offsets)
     pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
-    ids, sizes = [], []
-    for at in range(0, len(pieces.dictionary), ENCODE_PIECES):
-        for x in tokenizer.encode_batch_fast(pieces.dictionary.slice(at, ENCODE_PIECES).to_pylist(), add_special_tokens=False):
-            ids.append(np.array(x.ids, np.int64))
-            sizes.append(len(ids[-1]))
-    flat, sizes = np.concatenate(ids), np.array(sizes, np.int64)
+    flat, sizes = _encode_pieces(pieces.dictionary, tokenizer, lengths)
     which = pieces.indices.to_numpy()
-    begins, lengths = (np.cumsum(sizes) - sizes)[which], sizes[which]
-    reached = np.concatenate([[0], np.cumsum(lengths)])
-    out = flat[np.repeat(begins - reached[:-1], lengths) + np.arange(reached[-1])]
+    begins, counts = (np.cumsum(sizes) - sizes)[which], sizes[which]
+    reached = np.concatenate([[0], np.cumsum(counts)])
+    out = flat[np.repeat(begins - reached[:-1], counts) + np.arange(reached[-1])]
     ends = reached[np.searchsorted(bounds, offsets)]
     return np.insert(out, ends[1:], end_id), np.diff(ends) + 1
 
@@ -116,13 +149,14 @@ def write_token_shards(docs: DataFrame, load_tokenizer: Callable[[], object], en
 
     def run(batches):
         tokenizer = load_tokenizer()
+        lengths = token_lengths(tokenizer)
         width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         path, out, ids, sizes = f"{folder}/{uuid.uuid4().hex}", None, [], []
         for batch in batches:
             out = out or open_output(f"{path}.ids")
-            for at in range(0, batch.num_rows, READ_DOCS):
-                part = batch.slice(at, READ_DOCS)
-                tokens, counts = encoded(part.column(1), tokenizer, end_id)
+            for at in range(0, batch.num_rows, ENCODE_DOCS):
+                part = batch.slice(at, ENCODE_DOCS)
+                tokens, counts = encoded(part.column(1), tokenizer, lengths, end_id)
                 out.write(tokens.astype(width).tobytes())
                 ids.append(part.column(0))
                 sizes.append(counts)
