@@ -21,6 +21,7 @@ from enrollment_lake.streaming import micro_batches
 from enrollment_lake.plans.schema import ENROLLMENT_ROWS, EXTRACT_LINES, GEO_SHEET, STAGE_SHEET, STAGED_COLUMNS
 from enrollment_lake.sources.lake import (
     fresh_dir,
+    is_folder,
     job_dir,
     scan_committed,
     scan_parquet,
@@ -522,10 +523,22 @@ def _stream_folders(spark: SparkSession, job: str, base_dir: str) -> tuple[str,
     return f"{root}/output", f"{root}/checkpoint"
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """All files of a lake table as a stream; the table may only be appended to.
+
+    A table folder is streamed itself. Spark refuses a single file as a stream's
+    path, so such a table is picked by name from its folder.
+    """
+    path = table_path(base_dir, name)
+    schema = scan_parquet(spark, path).schema
+    if is_folder(spark, path):
+        return micro_batches.read_file_stream(spark, path, schema)
+    return micro_batches.read_file_stream(spark, base_dir, schema, name_glob=f"{name}.parquet")
+
+
 def _row_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The staged rows as a file stream over ``base_dir``."""
-    schema = staged_rows(spark, base_dir).schema
-    return micro_batches.read_file_stream(spark, base_dir, schema, name_glob=f"{ENROLLMENT_ROWS}.parquet")
+    """The staged rows as a file stream."""
+    return table_stream(spark, base_dir, ENROLLMENT_ROWS)
 
 
 def stream_received_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -560,6 +573,5 @@ def stream_dedup_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_extract_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streamed staging of arriving extract files, restartable without loss or repeats."""
     output, checkpoint = _stream_folders(spark, "stage_extract_stream", base_dir)
-    schema = extract_lines(spark, base_dir).schema
-    lines = micro_batches.read_file_stream(spark, base_dir, schema, name_glob=f"{EXTRACT_LINES}.parquet")
-    return micro_batches.stage_extract_stream(spark, lines, output, checkpoint)
+    headers = extract_lines(spark, base_dir).where("line_no = 1")
+    return micro_batches.stage_extract_stream(spark, table_stream(spark, base_dir, EXTRACT_LINES), output, checkpoint, headers)

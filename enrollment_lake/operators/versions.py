@@ -115,6 +115,8 @@ def validity_intervals(versions: DataFrame, key: str, order_cols: Sequence[str],
     ranged = versions.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in [key, *order]]).withColumn(
         "_pid", F.spark_partition_id()
     )
+    # Both branches below must see the same partition numbers, so they read one stored copy.
+    ranged = ranged.checkpoint()
     within = Window.partitionBy("_pid", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = ranged.withColumn("_next", F.lead(time_col).over(within)).withColumn(
         "_last_here", F.lead(F.lit(1)).over(within).isNull()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
-from enrollment_lake.operators.sampling import stratified_sample
+from enrollment_lake.operators.sampling import FILE_PLACE, stratified_sample
 from enrollment_lake.operators.versions import (
     column_changes,
     earliest_by_key,
@@ -117,7 +117,7 @@ def late_delivery_rows(rows: DataFrame, cutoff: dt.datetime = DEFAULT_LATE_CUTOF
 
 def sample_enrollments_by_state(rows: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Stratified Bernoulli sample: within each state code every row is kept with ``fraction``."""
-    return stratified_sample(rows.select(*STAGED_COLUMNS), "CO_UF", fraction, seed)
+    return stratified_sample(rows, "CO_UF", fraction, seed, place=FILE_PLACE).select(*STAGED_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -27,9 +27,6 @@ from enrollment_lake.operators.summaries import (
 from enrollment_lake.plans.curation import CURATED_CTE
 from enrollment_lake.plans.schema import FLAG_COLUMNS, NINTH_GRADE_STAGE
 
-# Largest number of stage names turned into columns by the stage pivot.
-PIVOT_COLUMN_LIMIT = 1000
-
 
 def top_cities_by_stage(curated: DataFrame, stage: str = NINTH_GRADE_STAGE, k: int = 10) -> DataFrame:
     """The ``k`` city names with the most enrollments in one school stage.
@@ -228,10 +225,12 @@ def enrollment_geo_rollup(curated: DataFrame) -> DataFrame:
     """Enrollment totals rolled up city → state → region → country."""
     gid = F.col("_gid")
     level = F.when(gid == 0, "city").when(gid == 1, "state").when(gid == 3, "region").otherwise("total")
+    # Each row would be copied once per level, so rows are counted first.
+    cities = curated.groupBy("region_name", "state_abrv", "city_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        curated.rollup("region_name", "state_abrv", "city_id")
+        cities.rollup("region_name", "state_abrv", "city_id")
         .agg(
-            F.count(F.lit(1)).alias("enrollments"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("enrollments"),
             F.grouping_id("region_name", "state_abrv", "city_id").alias("_gid"),
         )
         .select(
@@ -246,10 +245,12 @@ def enrollment_geo_rollup(curated: DataFrame) -> DataFrame:
 
 def gender_ethnicity_cube(curated: DataFrame) -> DataFrame:
     """Counts over every subset of (state, gender, ethnicity), with rolled-up markers."""
+    # Each row would be copied once per subset, so rows are counted first.
+    groups = curated.groupBy("state_abrv", "student_gender", "student_ethnicity").agg(F.count(F.lit(1)).alias("n"))
     return (
-        curated.cube("state_abrv", "student_gender", "student_ethnicity")
+        groups.cube("state_abrv", "student_gender", "student_ethnicity")
         .agg(
-            F.count(F.lit(1)).alias("enrollments"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("enrollments"),
             F.grouping("state_abrv").alias("_gs"),
             F.grouping("student_gender").alias("_gg"),
             F.grouping("student_ethnicity").alias("_ge"),
@@ -319,13 +320,10 @@ def stage_pivot_by_state(curated: DataFrame, stage_names: DataFrame) -> DataFram
     """One row per state and one enrollment-count column per stage name.
 
     ``stage_names`` (a one-column DataFrame, usually the stage dimension's
-    names) fixes the output columns at plan time; it is a lookup table, and
-    its size is checked before its names are read. Enrollments without a
+    names) fixes the output columns at plan time. Enrollments without a
     stage name are counted in ``no_stage``; a stage without enrollments in a
     state counts 0.
     """
-    if not fits_column_limit(stage_names):
-        raise ValueError(f"more than {PIVOT_COLUMN_LIMIT} stage names; a pivot this wide is not a report")
     names = sorted(r[0] for r in stage_names.distinct().collect() if r[0] is not None)
     stage = F.coalesce(F.col("enrollment_stage_name"), F.lit(UNMATCHED_STAGE_COLUMN))
     values = names + [UNMATCHED_STAGE_COLUMN]
@@ -338,11 +336,6 @@ def stage_pivot_by_state(curated: DataFrame, stage_names: DataFrame) -> DataFram
     return pivoted.fillna(0, subset=values)
 
 
-def fits_column_limit(df: DataFrame, limit: int = PIVOT_COLUMN_LIMIT) -> bool:
-    """Whether ``df`` has at most ``limit`` rows, reading no more than ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the staged tables.
 

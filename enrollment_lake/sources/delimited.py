@@ -32,12 +32,10 @@ SEPARATOR = "|"
 BYTE_ORDER_MARK = "\ufeff"
 REPLACEMENT_CHARACTER = "\ufffd"
 
-# One field: quoted chunks, runs of ordinary characters or a lone quote, then the separator.
+# One field: an optional quoted part at its start, ordinary characters, then the separator.
+# A quote further on, or one that is never closed, is an ordinary character.
 # Possessive quantifiers keep matching linear on long fields.
-_FIELD_PATTERN = r'((?:"[^"]*+"|[^|"]++|")*+)\|'
-
-# Largest number of distinct header names accepted when building the staged schema.
-HEADER_NAME_LIMIT = 10_000
+_FIELD_PATTERN = r'((?:"(?:[^"]++|"")*+")?+[^|]*+)\|'
 
 # Header tables (one row per file) up to this many files are broadcast to the line scan.
 HEADER_BROADCAST_LIMIT = 200_000
@@ -106,8 +104,6 @@ def header_summary(headers: DataFrame) -> tuple[int, list[str]]:
     """
     row = headers.agg(F.count(F.lit(1)).alias("files"), F.collect_set("_names").alias("layouts")).first()
     found = {name for layout in row["layouts"] for name in layout if name != ""}
-    if len(found) > HEADER_NAME_LIMIT:
-        raise ValueError(f"more than {HEADER_NAME_LIMIT} distinct header names; these are not extract files")
     return row["files"], order_staged_names(found)
 
 
@@ -123,19 +119,26 @@ def staged_column_names(headers: DataFrame) -> list[str]:
 
 
 def data_lines(
-    lines: DataFrame, headers: DataFrame, file_col: str, line_col: str, small_headers: bool | None = None
+    lines: DataFrame,
+    headers: DataFrame,
+    file_col: str,
+    line_col: str,
+    small_headers: bool | None = None,
+    with_first_lines: bool = True,
 ) -> DataFrame:
     """Lines with their file's header attached: empty lines and header repeats removed.
 
     A trailing carriage return is stripped first; a line equal to the header
-    (after removing a leading byte-order mark) is a repeated header. The
+    is a repeated header. ``with_first_lines`` says that ``lines`` may hold first
+    lines, whose leading byte-order mark is not part of the header. The
     header table (one row per file) is broadcast when ``small_headers`` says
     its size is proven, or after a bounded row count when it is None.
     """
     side = bounded_broadcast(headers, HEADER_BROADCAST_LIMIT) if small_headers is None else broadcast_if(headers, small_headers)
     text = strip_carriage_return(line_col)
     joined = lines.withColumn("_text", text).join(side, F.col(file_col) == side["_file"], "inner")
-    return joined.filter((F.col("_text") != "") & (strip_byte_order_mark("_text") != F.col("_header")))
+    repeat = strip_byte_order_mark("_text") if with_first_lines else F.col("_text")
+    return joined.filter((F.col("_text") != "") & (repeat != F.col("_header")))
 
 
 def parse_lines(
@@ -146,13 +149,14 @@ def parse_lines(
     columns: Sequence[str],
     keep: Sequence[str] = (),
     small_headers: bool | None = None,
+    with_first_lines: bool = True,
 ) -> DataFrame:
     """Stage data lines: one row per line, ``columns`` mapped by header name, then ``keep``.
 
     Missing trailing fields are NULL and surplus fields are dropped; a column
     a file's header lacks is NULL for that file.
     """
-    rows = data_lines(lines, headers, file_col, line_col, small_headers).withColumn("_tokens", tokenize("_text"))
+    rows = data_lines(lines, headers, file_col, line_col, small_headers, with_first_lines).withColumn("_tokens", tokenize("_text"))
     out = [
         field_value(F.get(F.col("_tokens"), F.array_position(F.col("_names"), F.lit(c)).cast("int") - 1)).alias(c)
         for c in columns
@@ -166,20 +170,22 @@ def stage_extract_lines(
     line_no_col: str = "line_no",
     line_col: str = "line",
     columns: Sequence[str] | None = None,
+    header_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Stage a line table: the cleaned-header columns plus the file name and line number.
 
     ``columns`` fixes the output schema (names a file lacks are NULL, names
     not listed are dropped); by default it is every cleaned header name.
+    ``header_lines`` holds the files' first lines where ``lines`` may lack them.
     """
-    headers = file_headers(lines, file_col, line_no_col, line_col)
+    headers = file_headers(lines if header_lines is None else header_lines, file_col, line_no_col, line_col)
     files, names = header_summary(headers)
     if columns is None:
         columns = names
     later = lines.filter(F.col(line_no_col) > 1)
     return parse_lines(
         later, headers, file_col, line_col, columns, keep=[file_col, line_no_col],
-        small_headers=files <= HEADER_BROADCAST_LIMIT,
+        small_headers=files <= HEADER_BROADCAST_LIMIT, with_first_lines=False,
     )
 
 
@@ -222,7 +228,7 @@ def validate_extract_headers(
 def malformed_extract_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no", line_col: str = "line") -> DataFrame:
     """Data lines whose field count differs from their file's header."""
     headers = file_headers(lines, file_col, line_no_col, line_col)
-    data = data_lines(lines.filter(F.col(line_no_col) > 1), headers, file_col, line_col)
+    data = data_lines(lines.filter(F.col(line_no_col) > 1), headers, file_col, line_col, with_first_lines=False)
     found = F.size(tokenize("_text"))
     return data.filter(found != F.col("_header_fields")).select(
         F.col(file_col).alias("file_name"),

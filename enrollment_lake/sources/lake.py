@@ -107,6 +107,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as tables written by Spark are, rather than a single file."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when the table at ``path`` was completely written."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -233,15 +233,18 @@ def stage_file_stream(
     return read_batches(spark, output, FILE_STAGE_SCHEMA).drop(BATCH_COLUMN)
 
 
-def stage_extract_stream(spark: SparkSession, lines: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def stage_extract_stream(
+    spark: SparkSession, lines: DataFrame, output: str, checkpoint: str, headers: DataFrame | None = None
+) -> DataFrame:
     """Stage extract files as their lines arrive, appending to the staged table.
 
-    Each new input file must hold whole extract files (header included), as a
-    delivery does. The staged schema is fixed; other header names are dropped.
+    ``headers`` is a static table of the files' first lines, for streams that may
+    bring a file's lines in another batch than its header. Without it each batch
+    must hold whole files. The staged schema is fixed; other header names are dropped.
     """
 
     def stage(batch: DataFrame) -> DataFrame:
-        return delimited.stage_extract_lines(batch, columns=STREAM_STAGE_COLUMNS)
+        return delimited.stage_extract_lines(batch, columns=STREAM_STAGE_COLUMNS, header_lines=headers)
 
     run_batches(lines, output, checkpoint, stage)
     return read_batches(spark, output, STAGED_EXTRACT_SCHEMA).drop(BATCH_COLUMN)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from enrollment_lake import jobs
 from enrollment_lake.plans import curation, deliveries, quality, reports
+from enrollment_lake.sources import delimited
+from enrollment_lake.streaming import micro_batches
 from tests.support import assert_matches_sql
 
 
@@ -42,9 +44,14 @@ CASES = [
     (jobs.latest_enrollment_version, deliveries.LATEST_ENROLLMENT_VERSION_SQL),
     (jobs.enrollment_version_history, deliveries.ENROLLMENT_VERSION_HISTORY_SQL),
     (jobs.curate_partitioned_by_state, curation.CURATE_ENROLLMENTS_SQL),
+    (jobs.stream_received_hourly_counts, micro_batches.STREAM_RECEIVED_HOURLY_COUNTS_SQL),
+    (jobs.stream_state_counts, reports.ENROLLMENTS_BY_STATE_SQL),
+    (jobs.stream_top_cities, reports.TOP_CITIES_NINTH_GRADE_SQL),
+    (jobs.stream_dedup_enrollments, deliveries.EARLIEST_ENROLLMENT_VERSION_SQL),
+    (jobs.stage_extract_stream, delimited.STAGE_EXTRACT_CSV_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_skewed_lake(spark, hot_lake, job, sql):
-    assert_matches_sql(job(spark, hot_lake), hot_lake, sql, ordered=job is jobs.top_cities_ninth_grade)
+    assert_matches_sql(job(spark, hot_lake), hot_lake, sql, ordered=job in (jobs.top_cities_ninth_grade, jobs.stream_top_cities))
