@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words and neighbouring pieces remembered by a worker.
-MEMORY = 400_000
+MEMORY = 150_000
+NO_PIECE = (False, False)
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -53,13 +54,17 @@ class PieceCodec:
         self.scores = {p: s for p, s, kind in pieces if kind == "text"}
         self.least = min(self.scores.values(), default=0.0) - 10
         self.longest = max(map(len, self.ids), default=1)
-        self.begun = {p[:k] for p in self.ids for k in range(1, len(p))}
+        # For every beginning of a piece: whether it is itself a piece, and whether others go on from it.
+        longer = {p[:k] for p in self.ids for k in range(1, len(p))}
+        self.begun = {p: (p in self.ids, p in longer) for p in longer | self.ids.keys()}
         self.bytes = {int(p[3:-1], 16): k for k, (p, _, kind) in enumerate(pieces) if kind == "byte"}
         self.raw = [bytes([int(p[3:-1], 16)]) if kind == "byte" else p.replace(SPACE, " ").encode() if kind == "text" else b"" for p, _, kind in pieces]
         self.raw[unknown] = " ⁇ ".encode()
-        # Without a piece that has a space mark after another character, no path crosses the start of a word.
-        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
+        # All paths meet between two characters that stand side by side in no piece.
+        self.joined = {p[k : k + 2] for p in self.ids for k in range(len(p) - 1)}
+        self.by_word = not any(pair[1] == SPACE != pair[0] for pair in self.joined)
         self.words: dict[str, array] = {}
+        self.parts: dict[str, array] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.grown: dict[str, tuple[list, list] | None] = {}
 
@@ -87,17 +92,14 @@ class PieceCodec:
         return self.grown[piece]
 
     def fits(self, left: str, right: str) -> bool:
-        """Whether merging the two pieces' characters gives these two pieces.
+        """Whether merging the two pieces' characters gives these two pieces; ``left`` is empty at the start of a text.
 
         It does unless some part at the end of ``left`` merges with one at the start
         of ``right`` before either has grown further; of equal merges the left one is first.
         """
-        known = self.pairs.get((left, right))
-        if known is not None:
-            return known
-        a, b = self.edges(left), self.edges(right)
-        known = a is not None and b is not None
-        if known:
+        a, b = self.edges(left) if left else None, self.edges(right)
+        known = b is not None and (a is not None or not left)
+        if known and left:
             a, b, i, j = a[1], b[0], 0, 0
             while True:
                 (x, next_x), (y, next_y) = a[i], b[j]
@@ -119,7 +121,7 @@ class PieceCodec:
     def segment(self, text: str) -> list[str]:
         """The best path through ``text``, committed piece by piece."""
         done: list[str] = []
-        scores, begun, length = self.scores, self.begun, len(text)
+        scores, begun, length, pairs, merges = self.scores, self.begun, len(text), self.pairs, self.merges
         # Per position: score and last piece of the best path that ends there.
         best: dict[int, tuple[float, str]] = {0: (0.0, "")}
         base = 0
@@ -128,14 +130,17 @@ class PieceCodec:
                 score, last = best[start]
                 for end in range(start + 1, length + 1):
                     piece = text[start:end]
-                    if piece in scores or end == start + 1:
-                        if not self.merges:
+                    whole, longer = begun.get(piece, NO_PIECE)
+                    if whole or end == start + 1:
+                        if not merges:
                             reached = score + scores.get(piece, self.least)
                             if end not in best or reached > best[end][0]:
                                 best[end] = (reached, piece)
-                        elif end not in best and (self.fits(last, piece) if last else self.edges(piece)):
-                            best[end] = (0.0, piece)
-                    if piece not in begun:
+                        elif end not in best:
+                            known = pairs.get((last, piece))
+                            if self.fits(last, piece) if known is None else known:
+                                best[end] = (0.0, piece)
+                    if not longer:
                         break
             if start + 1 == length or start + 1 - base >= 4 * self.longest:
                 path = self._common(best, base, start + 1)
@@ -179,14 +184,29 @@ class PieceCodec:
         for word in WORD.findall(text):
             ids = words.get(word)
             if ids is None:
-                ids = self._numbers(self.segment(word))
-                if len(word) <= 4 * self.longest:
-                    if len(words) >= MEMORY:
-                        words.clear()
-                    words[word] = ids
+                ids = self._word(word)
             out.extend(ids)
         return out
 
+    def _word(self, word: str) -> array:
+        """Ids of a word that isn't remembered, from those of its parts that no piece joins."""
+        cuts = [0, *(k for k in range(1, len(word)) if word[k - 1 : k + 1] not in self.joined), len(word)]
+        ids, parts = array("i"), self.parts
+        for memory in (parts, self.words):
+            if len(memory) >= MEMORY:
+                memory.clear()
+        for a, b in zip(cuts, cuts[1:]):
+            part = word[a:b]
+            own = parts.get(part)
+            if own is None:
+                own = self._numbers(self.segment(part))
+                if len(part) <= 4 * self.longest:
+                    parts[part] = own
+            ids.extend(own)
+        if len(word) <= 4 * self.longest:
+            self.words[word] = ids
+        return ids
+
     def decode(self, ids) -> str:
         """The text of ``ids``, without the space that encoding puts first."""
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")

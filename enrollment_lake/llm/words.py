@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from enrollment_lake.sources.lake import fresh_dir
 
 #: Bytes hashed at a time; bounds the working memory for texts of any length.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def alphabet(separators: Iterable[int]) -> np.ndarray:
