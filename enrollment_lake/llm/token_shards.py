@@ -77,8 +77,11 @@ def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     The split pattern of these tokenizers begins a new word at any space that a
     visible ASCII or accented Latin letter follows.
     """
+    cut = np.zeros(len(data) + 1, bool)
     follows = ((data[1:] > 0x20) & (data[1:] < 0x7F)) | (data[1:] == 0xC3)
-    return np.unique(np.concatenate([np.flatnonzero((data[:-1] == 0x20) & follows), offsets]))
+    cut[: len(follows)] = (data[:-1] == 0x20) & follows
+    cut[offsets] = True
+    return np.flatnonzero(cut)
 
 
 def _encode_pieces(pieces: pa.LargeStringArray, tokenizer, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
