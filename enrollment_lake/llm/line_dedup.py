@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from array import array
+from itertools import compress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from enrollment_lake.llm.words import map_batches, stored, text_key
+from enrollment_lake.llm.words import map_batches, slices, stored, text_key
 
 BLANKS = " \t\n\v\f\r"
 LAST_ID = (1 << 63) - 1
@@ -28,22 +29,27 @@ LINE = ["h1", "h2", "doc", "digest", "line"]
 
 
 def _line_digests(min_chars: int):
-    def convert(batch: pa.RecordBatch) -> pa.Table:
-        digests, docs, keys, lines, totals = [], [], [], [], []
-        for doc, key, text in zip(*(batch.column(k).to_pylist() for k in range(3))):
-            parts = (text or "").split("\n")
+    def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
+        digests, rows, lines, totals = bytearray(), array("q"), array("q"), array("q")
+        for row, text in enumerate(batch.column(2)):
+            parts = (text.as_py() or "").split("\n")
             for k, part in enumerate(parts):
                 part = part.strip(BLANKS)
                 if len(part) >= min_chars:
-                    digests.append(hashlib.blake2b(part.encode().lower(), digest_size=16).digest())
-                    docs.append(doc)
-                    keys.append(key)
+                    digests += hashlib.blake2b(part.encode().lower(), digest_size=16).digest()
+                    rows.append(row)
                     lines.append(k)
                     totals.append(len(parts))
-        pair = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-        return pa.table({"h1": pair[:, 0], "h2": pair[:, 1], "doc": pa.array(docs, pa.int64()), "digest": pa.array(keys, pa.int64()), "line": pa.array(lines, pa.int64()), "n_lines": pa.array(totals, pa.int64())})
+        pair = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        owner = pa.array(np.array(rows, np.int64))
+        doc, key = batch.column(0).take(owner), batch.column(1).take(owner)
+        return pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1]), doc, key, *(pa.array(np.array(x, np.int64)) for x in (lines, totals))], names=[*LINE, "n_lines"])
 
-    return convert
+    def run(batches):
+        for batch in batches:
+            yield from map(convert, slices(batch))
+
+    return run
 
 
 def _stream_repeats(batches):
@@ -90,7 +96,7 @@ def kept_line_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     others. The bitmap is zlib-compressed, first line in the highest bit.
     """
     rows = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("doc"), text_key().alias("digest"), "text")
-    lines = map_batches(rows, "h1 long, h2 long, doc long, digest long, line long, n_lines long", _line_digests(min_chars))
+    lines = rows.mapInArrow(_line_digests(min_chars), "h1 long, h2 long, doc long, digest long, line long, n_lines long")
     ordered = lines.repartitionByRange(*LINE).sortWithinPartitions(*LINE)
     found = stored(ordered.mapInArrow(_stream_repeats, "h1 long, h2 long, doc long, digest long, line long, n_lines long, first long"), "repeated_lines")
     # One row per partition at most, so this side is small whatever the input.
@@ -109,18 +115,25 @@ def _flags(bitmap: bytes, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8), count=n).astype(bool)
 
 
-@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]))
-def apply_bitmap(text: pd.Series, bitmap: pd.Series) -> pd.DataFrame:
-    """The kept lines of ``text``, its lines before and the number dropped; NULL text is one empty line."""
-    out = []
-    for value, packed in zip(text, bitmap):
-        n = (value or "").count("\n") + 1
-        if packed is None:
-            out.append((value, n, 0))
-        else:
-            keep = _flags(packed, n)
-            out.append(("\n".join(line for line, kept in zip(value.split("\n"), keep) if kept), n, n - int(keep.sum())))
-    return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
+def _apply_bitmaps(batches):
+    """Replace the last column, the bitmap, by the text's number of lines and how many of them it drops."""
+    for batch in batches:
+        for part in slices(batch):
+            at = part.schema.get_field_index("text")
+            texts, before, dropped = [], [], []
+            for text, bitmap in zip(part.column(at), part.column(part.num_columns - 1)):
+                value = text.as_py()
+                n, lost = (value or "").count("\n") + 1, 0
+                if bitmap.is_valid:
+                    keep = _flags(bitmap.as_py(), n)
+                    lost = n - int(keep.sum())
+                    value = "\n".join(compress(value.split("\n"), keep))
+                texts.append(value)
+                before.append(n)
+                dropped.append(lost)
+            columns = part.columns[:-1]
+            columns[at] = pa.array(texts, part.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], names=[*part.schema.names[:-1], "n_lines", "n_dropped"])
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
@@ -131,6 +144,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """
     bitmaps = stored(kept_line_bitmaps(docs, min_chars), "line_bitmaps")
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    rest = docs.select(*(F.col(f"`{c}`") for c in names))
     left = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("doc"), text_key().alias("digest"))
-    joined = left.join(bitmaps, ["doc", "digest"], "left").select("row", apply_bitmap("row.text", "kept_lines").alias("kept"))
-    return joined.select(*(F.col("kept.text") if c == "text" else F.col(f"row.`{c}`") for c in names), "kept.n_lines", "kept.n_dropped")
+    joined = left.join(bitmaps, ["doc", "digest"], "left").select(*(F.col(f"row.`{c}`") for c in names), "kept_lines")
+    return joined.mapInArrow(_apply_bitmaps, T.StructType([*rest.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]))

@@ -143,6 +143,16 @@ def distinct_sorted(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
+def slices(batch: pa.RecordBatch, most_bytes: int = 8 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of at most ``most_bytes``, or of one row."""
+    if batch.num_rows < 2 or batch.nbytes <= most_bytes:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from slices(batch.slice(0, half), most_bytes)
+        yield from slices(batch.slice(half), most_bytes)
+
+
 def map_batches(df: DataFrame, schema: str, convert: Callable[[pa.RecordBatch], pa.Table | pa.RecordBatch | None]) -> DataFrame:
     """``df`` with every Arrow batch converted; ``None`` yields no rows."""
 
