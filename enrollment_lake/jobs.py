@@ -27,6 +27,7 @@ from enrollment_lake.sources.lake import (
     scan_parquet,
     sink_parquet_create,
     sink_parquet_overwrite,
+    write_version,
     table_path,
 )
 
@@ -378,19 +379,16 @@ def latest_enrollment_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_enrollment_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage the latest main row per enrollment, then merge corrections into it in place.
+    """Stage the latest main row per enrollment, then merge corrections into that table.
 
-    The merge runs twice to show that repeating it changes nothing. Each merge
-    checkpoints its result to the shared folder before replacing the target,
-    which cuts the plan's dependence on the files being replaced.
+    The merge writes the table's next version beside the one it reads, which stays
+    current until the new one is complete.
     """
     rows = staged_rows(spark, base_dir)
-    target = f"{job_dir(spark, 'merged_enrollments', base_dir)}/target"
-    sink_parquet_overwrite(deliveries.latest_enrollment_version(deliveries.main_rows(rows)), target)
-    for _ in range(2):
-        merged = deliveries.merge_enrollment_corrections(scan_committed(spark, target), deliveries.correction_rows(rows))
-        sink_parquet_overwrite(merged.checkpoint(), target)
-    return scan_committed(spark, target)
+    table = job_dir(spark, "merged_enrollments", base_dir)
+    target = scan_committed(spark, write_version(deliveries.latest_enrollment_version(deliveries.main_rows(rows)), table))
+    merged = deliveries.merge_enrollment_corrections(target, deliveries.correction_rows(rows))
+    return scan_committed(spark, write_version(merged, table))
 
 
 def delivery_diff(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -97,48 +97,29 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return scan_committed(spark, path).select(*CURATED_COLUMNS)
 
 
-# Rows per output file of the state-partitioned table (about 200 MB of Parquet).
-ROWS_PER_STATE_FILE = 5_000_000
+# A partition folder can't tell an empty state from NULL, so the files hold the value too.
+STATE_VALUE = "state_value"
 
 
-def write_partitioned_by_state(curated: DataFrame, path: str, rows_per_file: int = ROWS_PER_STATE_FILE) -> None:
+def write_partitioned_by_state(curated: DataFrame, path: str) -> None:
     """Replace the curated table at ``path``, partitioned by ``state_abrv`` (NULL included).
 
-    Each state is split into as many write tasks as its row count needs
-    (``rows_per_file`` rows each), so a state holding a third of all rows is
-    written by many tasks while a small state is one file. Rows are spread
-    over a state's buckets by their position in the input, so even a group
-    of identical rows does not land in one task. Positions are stable when a
-    task is retried because curated rows come straight from a file scan with
-    broadcast lookups, which reads each split in the same order. The
-    per-state row counts are one small aggregation whose size is bounded by
-    the state lookup.
+    Rows are rebalanced by state in one pass: adaptive execution splits a large
+    state over several tasks and files, and joins small ones.
     """
-    curated = curated.select(*CURATED_COLUMNS)
-    sizes = {r[0]: r[1] for r in curated.groupBy("state_abrv").count().collect()}
-    if not sizes:
-        sink_parquet_overwrite(curated, path, partition_by=["state_abrv"])
-        return
-    buckets = {state: max(1, -(-n // rows_per_file)) for state, n in sizes.items()}
-    state = F.col("state_abrv")
-    per_state = F.lit(buckets.get(None, 1))
-    named = {s: b for s, b in buckets.items() if s is not None}
-    if named:
-        lookup = F.create_map(*[F.lit(x) for pair in named.items() for x in pair])
-        per_state = F.when(state.isNull(), per_state).otherwise(F.coalesce(lookup[state], F.lit(1)))
-    bucket = F.pmod(F.xxhash64(F.monotonically_increasing_id()), per_state)
-    clustered = curated.repartition(sum(buckets.values()), state, bucket)
-    sink_parquet_overwrite(clustered, path, partition_by=["state_abrv"])
+    rows = curated.select(*CURATED_COLUMNS, F.col("state_abrv").alias(STATE_VALUE))
+    sink_parquet_overwrite(rows.hint("rebalance", "state_abrv"), path, partition_by=["state_abrv"])
 
 
 def read_partitioned_by_state(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
     """Read the state-partitioned table; a ``state`` filter prunes to that state's files."""
     if not is_committed(spark, path):
         raise RuntimeError(f"table {path} has no completed write; rerun the job that produces it")
-    df = spark.read.schema(CURATED_SCHEMA).parquet(path)
+    df = spark.read.schema(T.StructType([*CURATED_SCHEMA.fields, T.StructField(STATE_VALUE, T.StringType())])).parquet(path)
     if state is not None:
-        df = df.filter(F.col("state_abrv") == state)
-    return df.select(*CURATED_COLUMNS)
+        folder = F.col("state_abrv") == state if state else F.col("state_abrv").isNull()
+        df = df.filter(folder & (F.col(STATE_VALUE) == state))
+    return df.withColumn("state_abrv", F.col(STATE_VALUE)).select(*CURATED_COLUMNS)
 
 
 def curated_preview(curated: DataFrame, n: int = 20) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
+from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from enrollment_lake.operators.sampling import FILE_PLACE, stratified_sample
 from enrollment_lake.operators.versions import (
     column_changes,
@@ -77,13 +77,12 @@ def current_enrollments(rows: DataFrame) -> DataFrame:
 def delivery_diff(rows: DataFrame, max_corrected_ids: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Per enrollment id with main and correction rows, the columns the correction changed.
 
-    Only ids that have a correction can differ, so when their number is
-    proven small the rows are first reduced to those ids by a broadcast semi
-    join in the scan stage; otherwise every id is compared.
+    Only ids that have a correction can differ, so the rows are first reduced
+    to those ids. The ids are computed once and kept; if they are proven few,
+    they are broadcast to the scan.
     """
-    corrected = correction_rows(rows).select("ID_MATRICULA").distinct()
-    if fits_broadcast(corrected, max_corrected_ids):
-        rows = rows.join(F.broadcast(corrected), "ID_MATRICULA", "left_semi")
+    corrected = correction_rows(rows).select("ID_MATRICULA").distinct().checkpoint()
+    rows = rows.join(bounded_broadcast(corrected, max_corrected_ids), "ID_MATRICULA", "left_semi")
     return column_changes(rows, "ID_MATRICULA", is_correction(), VERSION_ORDER, EXTRACT_COLUMNS).withColumnRenamed(
         "ID_MATRICULA", "enrollment_id"
     )

@@ -154,12 +154,15 @@ def parse_lines(
     """Stage data lines: one row per line, ``columns`` mapped by header name, then ``keep``.
 
     Missing trailing fields are NULL and surplus fields are dropped; a column
-    a file's header lacks is NULL for that file.
+    a file's header lacks is NULL for that file. Columns are looked up once per
+    header, not per line.
     """
+    positions = F.array(*[F.array_position("_names", F.lit(c)).cast("int") - 1 for c in columns])
+    headers = headers.select("_file", "_header", positions.alias("_positions"))
     rows = data_lines(lines, headers, file_col, line_col, small_headers, with_first_lines).withColumn("_tokens", tokenize("_text"))
     out = [
-        field_value(F.get(F.col("_tokens"), F.array_position(F.col("_names"), F.lit(c)).cast("int") - 1)).alias(c)
-        for c in columns
+        field_value(F.get(F.col("_tokens"), F.get(F.col("_positions"), F.lit(k)))).alias(c)
+        for k, c in enumerate(columns)
     ]
     return rows.select(*out, *keep)
 

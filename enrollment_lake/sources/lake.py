@@ -20,6 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_FOLDER = "enrollment_lake"
+VERSION_PREFIX = "version-"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -84,6 +85,33 @@ def sink_parquet_create(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    fs, path = _hadoop_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(name.removeprefix(VERSION_PREFIX)) for name in names if name.startswith(VERSION_PREFIX))
+
+
+def write_version(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as the next version of the table in ``folder`` and return that version's path.
+
+    Earlier versions stay as they are, so ``df`` may read from them, and a write
+    that stops part-way leaves the last complete one current.
+    """
+    number = max(_version_numbers(df.sparkSession, folder), default=0) + 1
+    path = f"{folder.rstrip('/')}/{VERSION_PREFIX}{number}"
+    sink_parquet_create(df, path)
+    return path
+
+
+def scan_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the last completely written version of the table in ``folder``."""
+    for number in reversed(_version_numbers(spark, folder)):
+        path = f"{folder.rstrip('/')}/{VERSION_PREFIX}{number}"
+        if is_committed(spark, path):
+            return spark.read.parquet(path)
+    raise RuntimeError(f"table {folder} has no completed version; rerun the job that produces it")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

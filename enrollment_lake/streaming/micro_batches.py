@@ -4,15 +4,12 @@ Sources are file streams: each new Parquet file in a folder (optionally
 filtered by a name glob) is new input. Progress lives in a checkpoint folder,
 so a stopped job restarts where it left off.
 
-Most jobs keep no state in the stream at all: every micro-batch writes its
+The jobs keep no state in the stream: every micro-batch writes its
 own partial result to ``<output>/batch_id=<n>`` and overwrites that folder
 when the batch is replayed after a failure, so a restart never double
 counts. The final answer is a small batch aggregation over the partials.
-This keeps windowed counts exact however late a row arrives, without an
-ever-growing state store.
-
-Deduplication does need state (the earliest row seen per enrollment id); it
-uses Spark's state store, which should be the RocksDB provider at scale.
+This keeps results exact however late a row arrives, without an ever-growing
+state store.
 """
 
 from __future__ import annotations
@@ -23,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from enrollment_lake.operators.versions import latest_by_key
+from enrollment_lake.operators.versions import earliest_by_key
 from enrollment_lake.plans import curation, reports
 from enrollment_lake.plans.schema import EXTRACT_COLUMNS, NINTH_GRADE_STAGE, SCHOOL_NAME_COLUMN, STAGED_COLUMNS
 from enrollment_lake.sources import delimited
@@ -56,7 +53,6 @@ def run_batches(
     output: str,
     checkpoint: str,
     per_batch: Callable[[DataFrame], DataFrame],
-    output_mode: str = "append",
 ) -> None:
     """Process everything available, writing each batch's result to its own folder.
 
@@ -68,8 +64,7 @@ def run_batches(
         per_batch(batch).write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
 
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
@@ -165,22 +160,14 @@ def stream_top_cities(
 def stream_dedup_enrollments(spark: SparkSession, rows: DataFrame, schema: T.StructType, output: str, checkpoint: str) -> DataFrame:
     """One row per enrollment id: the earliest received (ties: smallest file name).
 
-    The stream keeps the best row per id in the state store and, per batch,
-    emits only ids whose best row changed; an id is emitted again only when
-    an earlier-received row for it arrives late. The final table keeps each
-    id's last emission, which is its earliest row.
+    Every batch stores its own earliest row per id; the earliest of these is the result.
     """
-    rest = [c for c in STAGED_COLUMNS if c not in ("ID_MATRICULA", "received_at", "source_file")]
-    packed = F.struct(F.col("received_at"), F.col("source_file"), *[F.col(c) for c in rest])
-    best = rows.groupBy("ID_MATRICULA").agg(F.min(packed).alias("_v"))
 
-    def unpack(batch: DataFrame) -> DataFrame:
-        return batch.select(*[F.col(c) if c == "ID_MATRICULA" else F.col(f"_v.{c}").alias(c) for c in STAGED_COLUMNS])
+    def earliest(batch: DataFrame) -> DataFrame:
+        return earliest_by_key(batch.select(*STAGED_COLUMNS), "ID_MATRICULA", ["received_at", "source_file"])
 
-    run_batches(best, output, checkpoint, unpack, output_mode="update")
-    staged_schema = T.StructType([schema[c] for c in STAGED_COLUMNS])
-    emitted = read_batches(spark, output, staged_schema)
-    return latest_by_key(emitted.select("ID_MATRICULA", BATCH_COLUMN, *[c for c in STAGED_COLUMNS if c != "ID_MATRICULA"]), "ID_MATRICULA", [BATCH_COLUMN]).select(*STAGED_COLUMNS)
+    run_batches(rows, output, checkpoint, earliest)
+    return earliest(read_batches(spark, output, T.StructType([schema[c] for c in STAGED_COLUMNS])))
 
 
 STAGED_EXTRACT_SCHEMA = T.StructType(

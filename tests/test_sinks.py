@@ -6,10 +6,11 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from enrollment_lake import jobs
 from enrollment_lake.plans import curation
-from enrollment_lake.sources.lake import is_committed, scan_committed, sink_parquet_create, sink_parquet_overwrite
+from enrollment_lake.sources.lake import is_committed, scan_committed, scan_latest_version, sink_parquet_create, sink_parquet_overwrite, write_version
 from tests.support import spark_rows
 from tests.test_plans import plan_text
 
@@ -60,6 +61,42 @@ def test_state_partitions_prune_the_scan(spark, lake_small, scratch_dir):
     assert nulls == curated.filter("state_abrv IS NULL").count()
 
 
+def test_empty_and_missing_states_are_told_apart(spark, scratch_dir):
+    schema = ", ".join(f"{c} string" for c in curation.CURATED_COLUMNS)
+    rows = [tuple(state if c == "state_abrv" else str(k) for c in curation.CURATED_COLUMNS) for k, state in enumerate(["", None, "SP", "SP", ""])]
+    path = f"{scratch_dir}/odd_states"
+    curation.write_partitioned_by_state(spark.createDataFrame(rows, schema), path)
+    assert sorted(map(tuple, curation.read_partitioned_by_state(spark, path).collect()), key=repr) == sorted(rows, key=repr)
+    for state, n in (("", 2), ("SP", 2), ("RJ", 0)):
+        assert curation.read_partitioned_by_state(spark, path, state).count() == n
+
+
+def test_a_large_state_is_written_by_several_tasks(spark, scratch_dir):
+    state = F.when(F.col("id") % 100 == 0, "AC").otherwise("SP")
+    columns = [state if c == "state_abrv" else F.xxhash64("id", F.lit(c)).cast("string") for c in curation.CURATED_COLUMNS]
+    rows = spark.range(0, 40_000, 1, 8).select(*(c.alias(name) for c, name in zip(columns, curation.CURATED_COLUMNS)))
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(name, "1m")
+    try:
+        curation.write_partitioned_by_state(rows, f"{scratch_dir}/large_state")
+    finally:
+        spark.conf.unset(name)
+    files = {state: len([f for f in os.listdir(f"{scratch_dir}/large_state/state_abrv={state}") if f.endswith(".parquet")]) for state in ("AC", "SP")}
+    assert files["SP"] > 2 and files["AC"] == 1
+
+
+def test_a_failed_write_leaves_the_last_version_current(spark, scratch_dir):
+    table = f"{scratch_dir}/versions"
+    with pytest.raises(RuntimeError):
+        scan_latest_version(spark, table)
+    write_version(spark.range(3), table)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        write_version(spark.range(5).selectExpr("if(id = 4, raise_error('stopped on purpose'), id) as id"), table)
+    assert scan_latest_version(spark, table).count() == 3
+    write_version(scan_latest_version(spark, table).union(spark.range(1)), table)
+    assert scan_latest_version(spark, table).count() == 4
+
+
 def test_warehouse_settings_come_from_the_session(spark):
     from enrollment_lake.sources import jdbc
 
