@@ -27,8 +27,8 @@ from enrollment_lake.sources.lake import (
     scan_parquet,
     sink_parquet_create,
     sink_parquet_overwrite,
-    write_version,
     table_path,
+    write_version,
 )
 
 
