@@ -158,7 +158,7 @@ def parse_lines(
     header, not per line.
     """
     positions = F.array(*[F.array_position("_names", F.lit(c)).cast("int") - 1 for c in columns])
-    headers = headers.select("_file", "_header", positions.alias("_positions"))
+    headers = headers.withColumn("_positions", positions).drop("_names")
     rows = data_lines(lines, headers, file_col, line_col, small_headers, with_first_lines).withColumn("_tokens", tokenize("_text"))
     out = [
         field_value(F.get(F.col("_tokens"), F.get(F.col("_positions"), F.lit(k)))).alias(c)
