@@ -1,17 +1,15 @@
-"""Texts scored by an n-gram language model held as a weighted backoff automaton.
-
-Word counts cover the whole training corpus. They stay in a table that grows with
-it, and each block of documents joins the counts of its own words. N-grams enter
-the automaton by their share of all training tokens, so their number is bounded
-by the inverse of that share at any corpus size, and the automaton can be
-broadcast. Every n-gram that others extend is a state; a word without an arc
-from a state follows the failure arc to the next shorter context and pays its
-backoff weight. One pass from left to right carries the state through a text.
+"""Texts scored by an n-gram language model that keeps every n-gram of its training texts.
+
+Documents are worked on in blocks. Each block sends its distinct n-grams, in ranges
+of their keys, to where all counts of a range are summed, and gets back the totals
+that differ from its own. A block so holds the part of the model that its texts can
+reach, and no task holds more than that or one range. The chance of a word after a
+context mixes the context's counts with the chance after the next shorter context,
+so a word never seen after a context backs off by that context's weight.
 """
 
 from __future__ import annotations
 
-import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -20,50 +18,42 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollment_lake.llm.words import SPACED, map_batches, split_words, stored, text_buffer
+from enrollment_lake.llm.words import SPACED, mix, split_words, stored, text_buffer
 
-#: Shares of all training tokens from which a word, or a longer n-gram, is part of the automaton.
-WORD_SHARE = 1e-5
-NGRAM_SHARE = 2e-6
-DISCOUNT = 0.75
+#: How many occurrences of a context the chances after the next shorter one weigh.
+PRIOR = 64.0
 BLOCK_BYTES = 1 << 22
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x656E64)
+#: Bits of an n-gram's hash in its key, below its number of words. Among 10 billion
+#: n-grams one shares its key with another with odds of about one in 2 million.
+KEY_BITS = 54
+_RADIX = np.uint64(0x9E3779B97F4A7C15)
 
-BLOCK = "block long, doc_ids array<long>, held_out array<boolean>, ends array<long>, tokens binary, words array<long>, counts array<long>"
+BLOCK = "block long, n_learned long, doc_ids array<long>, held_out array<boolean>, offsets array<long>, texts binary"
 
 
-class Automaton(NamedTuple):
-    """Words by hash, and for every state its failure arc, backoff weight and outgoing arcs."""
+class Grams(NamedTuple):
+    """Tokens of a block: text ends, places within texts, and each token's n-grams per length as positions in ``keys``."""
 
-    words: np.ndarray
-    fails: np.ndarray
-    backoffs: np.ndarray
+    ends: np.ndarray
+    before: np.ndarray
     keys: np.ndarray
-    weights: np.ndarray
-    targets: np.ndarray
+    at: list[np.ndarray]
 
 
 def _blocks(batches):
-    """Documents as numbers into their block's own word list."""
+    """Documents in blocks of about BLOCK_BYTES of text."""
 
     def block(held: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
-        words = split_words(*text_buffer(table.column(2)), SPACED)
-        hashes = np.insert(words.hashes, words.first[1:], END)
-        ends = words.first[1:] + np.arange(1, len(words.first))
-        learned = np.repeat(~table.column(1).to_numpy(), np.diff(np.concatenate([[0], ends])))
-        names, tokens = np.unique(hashes, return_inverse=True)
-        # Frequent words get small numbers, which compress well.
-        order = np.argsort(-np.bincount(tokens, minlength=len(names)), kind="stable")
-        place = np.empty(len(names), "<i4")
-        place[order] = np.arange(len(names))
-        names, tokens = names[order], place[tokens]
-        counts = np.bincount(tokens[learned], minlength=len(names))
+        data, offsets = text_buffer(table.column(2))
+        words = split_words(data, offsets, SPACED)
+        learned = int((np.diff(words.first) + 1)[~table.column(1).to_numpy()].sum())
         one = lambda x, kind: pa.array([x], pa.list_(kind))
         return pa.RecordBatch.from_arrays(
-            [pa.array([number]), one(table.column(0).to_pylist(), pa.int64()), one(table.column(1).to_pylist(), pa.bool_()), one(ends, pa.int64()), pa.array([zlib.compress(tokens.tobytes(), 1)], pa.binary()), one(names.view(np.int64), pa.int64()), one(counts, pa.int64())],
-            names=["block", "doc_ids", "held_out", "ends", "tokens", "words", "counts"],
+            [pa.array([number]), pa.array([learned]), one(table.column(0).to_pylist(), pa.int64()), one(table.column(1).to_pylist(), pa.bool_()), one(offsets, pa.int64()), pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary())],
+            names=["block", "n_learned", "doc_ids", "held_out", "offsets", "texts"],
         )
 
     number, held, size = TaskContext.get().partitionId() << 32, [], 0
@@ -78,112 +68,106 @@ def _blocks(batches):
         yield block(held, number)
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Positions of ``wanted`` in the sorted ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-def _extensions(grams: np.ndarray, levels: list[np.ndarray], base: int) -> np.ndarray:
-    """For each token, the index among the n-grams of the highest level that ends there, or -1; ``grams`` holds word indexes or -1."""
-    last = grams
-    for keys in levels:
-        before = np.concatenate([[-1], last[:-1]])
-        last = np.where((before >= 0) & (grams >= 0), _find(keys, before * base + grams), -1)
-    return last
-
-
-def _count_ngrams(shared):
-    """Training counts of the n-grams one word longer than the known ones, whose parts are both known."""
-
-    def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, levels = shared.value
-        base, found = len(words), []
-        for held_out, ends, tokens, names in zip(*(batch.column(k) for k in range(4))):
-            ends = np.array(ends.values)
-            tokens = np.frombuffer(zlib.decompress(tokens.as_buffer()), "<i4")
-            grams = _find(words, np.array(names.values).view(np.uint64))[tokens]
-            sizes = np.diff(np.concatenate([[0], ends]))
-            grams[np.repeat(held_out.values.to_numpy(zero_copy_only=False), sizes)] = -1
-            last = _extensions(grams, levels, base)
-            before = np.concatenate([[-1], last[:-1]])
-            before[(ends - sizes)[sizes > 0]] = -1
-            found.append((before * base + grams)[(before >= 0) & (last >= 0)])
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], names=["gram", "n"])
-
-    return convert
-
-
-def _automaton(words: np.ndarray, counts: np.ndarray, total: int, distinct: int, levels: list[tuple[np.ndarray, np.ndarray]]) -> Automaton:
-    """Absolute discounting with backoff to the next shorter context, over add-one word probabilities."""
-    base = len(words)
-    # State 0 has no context; then come the words, then the longer n-grams of each level.
-    offsets = np.cumsum([1, base] + [len(k) for k, _ in levels])
-    fails = [np.zeros(1 + base, np.int64)]
-    chances, sizes = (counts + 1) / (total + distinct + 1), counts
-    shorter = np.zeros(base, np.int64)
-    backoffs, keys, weights, targets = [np.zeros(1)], [], [], []
-    for level, (grams, n) in enumerate(levels):
-        context, word = grams // base, grams % base
-        # The same n-gram without its first word: a word, or an n-gram of the level before.
-        suffix = word if level == 0 else _find(levels[level - 1][0], shorter[context] * base + word)
-        lower = chances[suffix]
-        chance = (n - DISCOUNT) / sizes[context]
-        left = 1 - np.bincount(context, chance, minlength=len(sizes))
-        lower_left = 1 - np.bincount(context, lower, minlength=len(sizes))
-        backoffs.append(np.log10(np.maximum(left, 1e-12) / np.maximum(lower_left, 1e-12)))
-        keys.append((offsets[level] + context) * (base + 1) + word + 1)
-        weights.append(np.log10(chance))
-        targets.append(offsets[level + 1] + np.arange(len(grams)))
-        fails.append(offsets[level] + suffix)
-        chances, sizes, shorter = chance, n, suffix
-    backoffs.append(np.zeros(len(sizes)))
-    return Automaton(words, *(np.concatenate(x) if x else np.empty(0) for x in (fails, backoffs, keys, weights, targets)))
-
-
-def _score(shared, total: int, distinct: int):
-    """Scores of the documents of each block, given the training counts of its words."""
+def _grams(offsets: pa.ListScalar, texts: pa.BinaryScalar, order: int) -> Grams:
+    offsets = offsets.values.to_numpy()
+    data = np.frombuffer(pa.decompress(texts.as_buffer(), int(offsets[-1]), "zstd"), np.uint8)
+    words = split_words(data, offsets, SPACED)
+    hashes = np.insert(words.hashes, words.first[1:], END)
+    sizes = np.diff(words.first) + 1
+    ends = np.cumsum(sizes)
+    before = np.arange(len(hashes)) - np.repeat(ends - sizes, sizes)
+    found, grams = [], hashes
+    for n in range(1, order + 1):
+        if n > 1:
+            grams = mix(np.concatenate([grams[:1], grams[:-1]]) * _RADIX + hashes)
+        found.append(((grams >> np.uint64(64 - KEY_BITS)) | np.uint64(n << KEY_BITS))[before >= n - 1])
+    keys, at = np.unique(np.concatenate(found), return_inverse=True)
+    return Grams(ends, before, keys, np.split(at, np.cumsum([len(x) for x in found])[:-1]))
+
+
+def _own_counts(grams: Grams, held_out: pa.ListScalar) -> np.ndarray:
+    """How often each n-gram stands in the block's training texts."""
+    learned = np.repeat(~held_out.values.to_numpy(zero_copy_only=False), np.diff(grams.ends, prepend=0))
+    return sum(np.bincount(at[learned[grams.before >= n]], minlength=len(grams.keys)) for n, at in enumerate(grams.at))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """How many numbers, and their bytes ordered by weight and compressed, so that leading zeros take no room."""
+    planes = np.ascontiguousarray(values.astype("<u8").view("u1").reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    raw = packed.as_buffer()
+    planes = pa.decompress(raw.slice(8), 8 * int.from_bytes(raw.slice(0, 8).to_pybytes(), "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, "u1").reshape(8, -1).T).view("<u8").ravel()
+
+
+def _send_counts(order: int, range_bits: int):
+    """Each block's n-grams and their counts, one row per range of keys."""
 
     def run(batches):
-        model: Automaton = shared.value
-        arcs = dict(zip(model.keys.tolist(), zip(model.weights.tolist(), model.targets.tolist())))
-        fails, backoffs, base = model.fails.tolist(), model.backoffs.tolist(), len(model.words) + 1
-
-        def traverse(words: list[int], chances: list[float]) -> float:
-            state, score = 0, 0.0
-            for word, chance in zip(words, chances):
-                while state:
-                    arc = arcs.get(state * base + word)
-                    if arc:
-                        score += arc[0]
-                        state = arc[1]
-                        break
-                    score += backoffs[state]
-                    state = fails[state]
-                else:
-                    score += chance
-                    state = word
-            return score
+        for batch in batches:
+            for block, held_out, offsets, texts in zip(*batch.columns):
+                grams = _grams(offsets, texts, order)
+                own = _own_counts(grams, held_out)
+                ranges = (grams.keys >> np.uint64(KEY_BITS - range_bits)).astype(np.int64)
+                cuts = np.concatenate([[0], np.flatnonzero(np.diff(ranges)) + 1, [len(ranges)]])
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    row = ([int(ranges[a])], [block.as_py()], [int(a)], [_pack(np.diff(grams.keys[a:b], prepend=np.uint64(0)))], [_pack(own[a:b])])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], names=["range", "block", "first", "keys", "n"])
+
+    return run
 
+
+def _sum_counts(table: pa.Table) -> pa.Table:
+    """For every block of one range, the places and totals of n-grams that other blocks' training texts hold too."""
+    keys = [np.cumsum(_unpack(x), dtype=np.uint64) for x in table["keys"]]
+    own = np.concatenate([_unpack(x) for x in table["n"]]).astype(np.int64)
+    cuts = np.cumsum([0] + [len(x) for x in keys])
+    names, at = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(at, own).astype(np.int64)
+    n_words = int((totals[names >> np.uint64(KEY_BITS) == 1] > 0).sum())
+    totals = totals[at]
+    places, counts = [], []
+    for first, a, b in zip(table["first"].to_pylist(), cuts[:-1], cuts[1:]):
+        more = np.flatnonzero(totals[a:b] != own[a:b])
+        places.append(_pack(np.diff(more + first, prepend=0)) if len(more) else None)
+        counts.append(_pack(totals[a:b][more]) if len(more) else None)
+    fresh = [n_words] + [0] * (len(places) - 1)
+    return pa.table({"block": table["block"], "n_words": pa.array(fresh, pa.int64()), "at": pa.array(places, pa.binary()), "n": pa.array(counts, pa.binary())})
+
+
+def chances(grams: Grams, counts: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of every token by itself, with one added to all counts, and after its context."""
+    seen = counts[grams.at[0]]
+    alone = (seen + 1) / (total + distinct + 1)
+    chance = alone.copy()
+    for n, at in enumerate(grams.at[1:], 1):
+        here = np.flatnonzero(grams.before >= n)
+        context, seen_next = seen[here - 1], np.zeros(len(seen), np.int64)
+        seen_next[here] = counts[at]
+        chance[here] = (seen_next[here] + PRIOR * chance[here]) / (context + PRIOR)
+        seen = seen_next
+    return alone, chance
+
+
+def _score(order: int, total: int, distinct: int):
+    """Scores of the documents of each block, given the totals that differ from its own counts."""
+
+    def run(batches):
         for batch in batches:
-            for doc_ids, held_out, ends, tokens, names, at, n in zip(*batch.columns):
-                names = np.array(names.values).view(np.uint64)
-                counts = np.zeros(len(names), np.int64)
-                if at.is_valid:
-                    counts[at.values.to_numpy()] = n.values.to_numpy()
-                tokens = np.frombuffer(zlib.decompress(tokens.as_buffer()), "<i4")
-                words = (_find(model.words, names) + 1)[tokens]
-                counts, chances = counts[tokens], np.log10((counts + 1) / (total + distinct + 1))[tokens]
-                out, start = [], 0
-                for end in ends.values.to_pylist():
-                    own = chances[start:end]
-                    out.append((end - start, int((counts[start:end] > 0).sum()), total, float(own.sum()), traverse(words[start:end].tolist(), own.tolist())))
-                    start = end
-                columns = [pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-                yield pa.RecordBatch.from_arrays([doc_ids.values, held_out.values, *columns], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            for doc_ids, held_out, offsets, texts, others in zip(*batch.columns):
+                grams = _grams(offsets, texts, order)
+                counts = _own_counts(grams, held_out)
+                for at, n in zip(others.values.field("at"), others.values.field("n")) if others.is_valid else ():
+                    counts[np.cumsum(_unpack(at)).astype(np.int64)] = _unpack(n)
+                alone, chance = chances(grams, counts, total, distinct)
+                starts = np.concatenate([[0], grams.ends[:-1]])
+                per_text = lambda x: np.add.reduceat(x, starts)
+                known = per_text((counts[grams.at[0]] > 0).astype(np.int64))
+                columns = [grams.ends - starts, known, np.full(len(starts), total), per_text(np.log10(alone)), per_text(np.log10(chance))]
+                yield pa.RecordBatch.from_arrays([doc_ids.values, held_out.values, *map(pa.array, columns)], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return run
 
@@ -196,26 +180,15 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (words alone, add-one smoothed) and ``score``.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    blocks = stored(rows.mapInArrow(_blocks, BLOCK), "token_blocks")
-    seen = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("x")).select("x.*").where("counts > 0")
-    counts = stored(seen.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")), "word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    frequent = counts.where(F.col("n") >= max(2, total * WORD_SHARE)).toPandas()
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    by_hash = np.argsort(words)
-    words, sizes = words[by_hash], frequent["n"].to_numpy(np.int64)[by_hash]
-    levels: list[tuple[np.ndarray, np.ndarray]] = []
-    while len(levels) < order - 1 and len(words):
-        known = spark.sparkContext.broadcast((words, [k for k, _ in levels]))
-        grams = map_batches(blocks.select("held_out", "ends", "tokens", "words"), "gram long, n long", _count_ngrams(known))
-        kept = grams.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, total * NGRAM_SHARE)).toPandas().sort_values("gram")
-        levels.append((kept["gram"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)))
-    model = spark.sparkContext.broadcast(_automaton(words, sizes, total, distinct, levels))
-
-    wanted = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    known = wanted.join(counts, "word").groupBy("block").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
-    ready = blocks.drop("counts").join(known, "block", "left").select("doc_ids", "held_out", "ends", "tokens", "words", "at", "n")
-    return ready.mapInArrow(_score(model, total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    blocks = stored(rows.mapInArrow(_blocks, BLOCK), "text_blocks")
+    n_blocks, total = blocks.agg(F.count("*"), F.coalesce(F.sum("n_learned"), F.lit(0))).first()
+    # More blocks make more ranges, so that a range stays small enough for one task.
+    range_bits = 6 + (n_blocks >> 9).bit_length()
+    sent = blocks.select("block", "held_out", "offsets", "texts").mapInArrow(_send_counts(order, range_bits), "range long, block long, first long, keys binary, n binary")
+    totals = stored(sent.groupBy("range").applyInArrow(_sum_counts, "block long, n_words long, at binary, n binary"), "ngram_totals")
+    distinct = totals.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+
+    others = totals.where("at is not null").groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias("others"))
+    ready = blocks.join(others, "block", "left").select("doc_ids", "held_out", "offsets", "texts", "others")
+    return ready.mapInArrow(_score(order, total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -32,24 +32,40 @@ def test_language_model_counts_and_sums(spark):
     assert backoff_lm.score_texts(spark.createDataFrame([], DOCS), F.lit(False)).count() == 0
 
 
-def test_every_context_is_a_distribution():
-    words = np.array([10, 20, 30], np.uint64)
-    counts = np.array([50, 30, 20])
-    pairs = (np.array([0 * 3 + 1, 1 * 3 + 0, 1 * 3 + 2]), np.array([20, 12, 9]))
-    # The triple (0, 1, 0): the first pair followed by word 0.
-    triples = (np.array([0 * 3 + 0]), np.array([8]))
-    model = backoff_lm._automaton(words, counts, 104, 5, [pairs, triples])
-    arcs = dict(zip(model.keys.astype(int).tolist(), model.weights))
-    unigram = {1: 51 / 110, 2: 31 / 110, 3: 21 / 110, 0: 7 / 110}
-
-    def chance(state, word):
-        if state == 0:
-            return unigram[word]
-        arc = arcs.get(state * 4 + word) if word else None
-        return 10**arc if arc is not None else 10 ** model.backoffs[state] * chance(int(model.fails[state]), word)
-
-    for state in range(len(model.fails)):
-        assert sum(chance(state, w) for w in unigram) == pytest.approx(1)
+def _plain_model(tokens: list[list[str]], order: int = 3):
+    """Chance of a word after a context, from all n-grams of ``tokens``, and the words seen."""
+    counts = Counter(tuple(t[k - n : k]) for t in tokens for n in range(1, order + 1) for k in range(n, len(t) + 1))
+    words = {g[0] for g in counts if len(g) == 1}
+    total = sum(map(len, tokens))
+
+    def chance(context: tuple, word: str) -> float:
+        if not context:
+            return (counts[word,] + 1) / (total + len(words) + 1)
+        return (counts[*context, word] + backoff_lm.PRIOR * chance(context[1:], word)) / (counts[context] + backoff_lm.PRIOR)
+
+    return chance, words, counts
+
+
+def test_every_context_is_a_distribution_and_scores_follow_it(spark):
+    docs = texts()
+    tokens = [SPACED.findall(lower(text)) + ["\n"] for _, text, _ in docs]
+    held = [doc is not None and doc % 7 == 2 for doc, _, _ in docs]
+    chance, words, counts = _plain_model([t for t, out in zip(tokens, held) if not out])
+    contexts = [()] + [g for g in counts if len(g) < 3 and g[-1] != "\n"][:40] + [("never seen",)]
+    for context in contexts:
+        assert sum(chance(context, w) for w in [*words, "never seen"]) == pytest.approx(1)
+    expected = Counter((doc, len(t), round(sum(math.log10(chance(tuple(t[max(0, k - 2) : k]), t[k])) for k in range(len(t))), 5)) for (doc, _, _), t in zip(docs, tokens))
+    table = spark.createDataFrame(docs, DOCS).repartition(5)
+    assert Counter((r.doc_id, r.n_tokens, round(r.score, 5)) for r in backoff_lm.score_texts(table, F.col("doc_id") % 7 == 2).collect()) == expected
+
+
+def test_a_rare_phrase_counts_in_a_large_corpus(spark):
+    # The made-up phrase is three in a million tokens of the training texts.
+    filler = " ".join(["a b c d e f g h"] * 12_500)
+    docs = [(k, filler) for k in range(10)] + [(k, "quick zebra naps") for k in (10, 11, 12)] + [(20, "quick zebra naps"), (21, "naps zebra quick")]
+    found = {r.doc_id: r for r in backoff_lm.score_texts(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") >= 20).collect()}
+    assert found[20].base_score == pytest.approx(found[21].base_score)
+    assert found[20].score > found[21].score + 5
 
 
 def test_search_equals_sorting_all_scores(spark):
