@@ -8,6 +8,8 @@ comparison at all for most.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +20,8 @@ from pyspark.sql import types as T
 
 from enrollment_lake.llm.words import ALPHANUMERIC, distinct_sorted, shingle_hashes, split_words, text_buffer
 
-#: Licence identifiers with the notices that declare them.
-TEMPLATES = [
+#: Licence identifiers with short notices that declare them.
+NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0'),
@@ -31,6 +33,7 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
@@ -40,6 +43,9 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
+#: Shorter paragraphs of a licence text, such as headings, don't tell that it is one.
+PARAGRAPH_WORDS = 8
+
 NOTICE = T.ArrayType(T.StructType([T.StructField("license", T.StringType()), T.StructField("dice", T.DoubleType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
@@ -52,10 +58,19 @@ class Templates(NamedTuple):
     known: np.ndarray
 
 
+def license_paragraphs() -> list[tuple[str, str]]:
+    """The paragraphs of all licence texts in ``license_texts``, whose files are named by licence."""
+    texts = sorted((x.name.removesuffix(".txt"), x.read_text("utf-8")) for x in files(__package__).joinpath("license_texts").iterdir() if x.name.endswith(".txt"))
+    return [(name, part) for name, text in texts for part in re.split(r"\n\s*\n", text) if len(re.findall(r"\w+", part)) >= PARAGRAPH_WORDS]
+
+
 def prepare_templates(templates: list[tuple[str, str]]) -> Templates:
+    """Templates by size; one that several licences share is named for all of them, joined by OR."""
     words = split_words(*text_buffer(pa.array([text for _, text in templates], pa.string())), ALPHANUMERIC)
-    found = [(distinct_sorted(shingle_hashes(words.hashes[a:b], 2)), name) for (name, _), a, b in zip(templates, words.first[:-1], words.first[1:])]
-    found = sorted((x for x in found if len(x[0])), key=lambda x: len(x[0]))
+    names: dict[bytes, set[str]] = {}
+    for (name, _), a, b in zip(templates, words.first[:-1], words.first[1:]):
+        names.setdefault(distinct_sorted(shingle_hashes(words.hashes[a:b], 2)).tobytes(), set()).add(name)
+    found = sorted(((np.frombuffer(k, np.uint64), " OR ".join(sorted(v))) for k, v in names.items() if k), key=lambda x: len(x[0]))
     bigrams = [b for b, _ in found]
     return Templates([n for _, n in found], bigrams, np.array([len(b) for b in bigrams]), distinct_sorted(np.concatenate([*bigrams, np.empty(0, np.uint64)])))
 
@@ -101,14 +116,15 @@ def find_notices(column: pa.Array | pa.ChunkedArray, templates: Templates, least
     return found
 
 
-def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
+def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """``docs`` (with ``text``) and their ``notices``: licence, Dice coefficient and place in UTF-8 bytes.
 
     Every line, and every paragraph of several lines, counts as a notice if its best
     template reaches ``least``. A text that is NULL, empty or without notices has an
-    empty list. A column ``notices`` is replaced.
+    empty list. A column ``notices`` is replaced. Without ``templates``, short notices
+    and the paragraphs of common licence texts are searched.
     """
-    prepared = prepare_templates(templates)
+    prepared = prepare_templates(NOTICES + license_paragraphs() if templates is None else templates)
     rest = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != "notices"))
     kind = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
 

@@ -126,7 +126,7 @@ def test_quality_tells_made_up_junk_from_prose(spark):
 
 def test_licence_notices_and_their_places(spark):
     docs = [(1, "é Some text.\nReleased under the MIT License.\nMore"), (2, "released under the mit license"), (3, None), (4, ""), (5, "A license to sing")]
-    docs.append((6, "\n\n" + licenses.TEMPLATES[2][1].replace("; ", ";\n") + "\n\nend"))
+    docs.append((6, "\n\n" + licenses.NOTICES[2][1].replace("; ", ";\n") + "\n\nend"))
     found = {r.doc_id: r for r in licenses.license_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert [n.license for n in found[1].notices] == ["MIT"]
     place = found[1].notices[0]
@@ -134,3 +134,19 @@ def test_licence_notices_and_their_places(spark):
     assert [n.dice for n in found[2].notices] == [1.0]
     assert "Apache-2.0" in {n.license for n in found[6].notices}
     assert not (found[3].notices or found[4].notices or found[5].notices)
+
+
+def test_full_licence_texts_and_standard_headers(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    gpl = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    free = "This is free and unencumbered software released into the public domain."
+    docs = [(k, f"A tool.\n\n{text}\n\nMore about it.") for k, text in enumerate([bsd, gpl, isc, free])]
+    found = {r.doc_id: {n.license for n in r.notices} for r in licenses.license_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {0: {"BSD-2-Clause OR BSD-3-Clause"}, 1: {"GPL-2.0"}, 2: {"ISC"}, 3: {"Unlicense"}}
