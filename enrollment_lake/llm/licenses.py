@@ -3,7 +3,8 @@
 Every line and every paragraph is normalised to lower-case words and compared with
 licence templates. A coefficient of at least ``t`` allows only sizes within
 ``t / (2 - t)`` of each other, which leaves few templates for each passage and no
-comparison at all for most.
+comparison at all for most. Notices inside longer lines are found in windows of a
+template's length that start where the text shares enough bigrams with it.
 """
 
 from __future__ import annotations
@@ -50,12 +51,15 @@ NOTICE = T.ArrayType(T.StructType([T.StructField("license", T.StringType()), T.S
 
 
 class Templates(NamedTuple):
-    """Templates by number of bigrams, and all their bigrams."""
+    """Templates by number of bigrams, all their bigrams, and for every bigram in order the templates that have it."""
 
     names: list[str]
     bigrams: list[np.ndarray]
     sizes: np.ndarray
     known: np.ndarray
+    lengths: np.ndarray
+    keys: np.ndarray
+    owners: np.ndarray
 
 
 def license_paragraphs() -> list[tuple[str, str]]:
@@ -68,11 +72,18 @@ def prepare_templates(templates: list[tuple[str, str]]) -> Templates:
     """Templates by size; one that several licences share is named for all of them, joined by OR."""
     words = split_words(*text_buffer(pa.array([text for _, text in templates], pa.string())), ALPHANUMERIC)
     names: dict[bytes, set[str]] = {}
+    lengths: dict[bytes, int] = {}
     for (name, _), a, b in zip(templates, words.first[:-1], words.first[1:]):
-        names.setdefault(distinct_sorted(shingle_hashes(words.hashes[a:b], 2)).tobytes(), set()).add(name)
-    found = sorted(((np.frombuffer(k, np.uint64), " OR ".join(sorted(v))) for k, v in names.items() if k), key=lambda x: len(x[0]))
-    bigrams = [b for b, _ in found]
-    return Templates([n for _, n in found], bigrams, np.array([len(b) for b in bigrams]), distinct_sorted(np.concatenate([*bigrams, np.empty(0, np.uint64)])))
+        key = distinct_sorted(shingle_hashes(words.hashes[a:b], 2)).tobytes()
+        names.setdefault(key, set()).add(name)
+        lengths[key] = int(b - a)
+    ordered = sorted((k for k in names if k), key=len)
+    bigrams = [np.frombuffer(k, np.uint64) for k in ordered]
+    sizes = np.array([len(b) for b in bigrams], np.int64)
+    keys = np.concatenate([*bigrams, np.empty(0, np.uint64)])
+    order = np.argsort(keys, kind="stable")
+    owners = np.repeat(np.arange(len(sizes)), sizes)[order]
+    return Templates([" OR ".join(sorted(names[k])) for k in ordered], bigrams, sizes, distinct_sorted(keys), np.array([lengths[k] for k in ordered], np.int64), keys[order], owners)
 
 
 def _passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,8 +99,24 @@ def _passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([starts[~empty], first[several]]), np.concatenate([stops[~empty], last[several]])
 
 
+def _windows(pairs: np.ndarray, first: np.ndarray, templates: Templates, low: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Templates with the first and last word of windows of their length that share at least ``low`` of their bigrams."""
+    n = len(pairs)
+    last = np.repeat(first[1:], np.diff(first))[:n] - 1
+    a, b = np.searchsorted(templates.keys, pairs), np.searchsorted(templates.keys, pairs, side="right")
+    # A bigram of two texts' words belongs to no template.
+    sizes = np.where(np.arange(n) < last, b - a, 0)
+    slots = np.arange(sizes.sum()) + np.repeat(a - np.cumsum(sizes) + sizes, sizes)
+    places = np.sort(templates.owners[slots] * n + np.repeat(np.arange(n), sizes))
+    owner, at = np.divmod(places, max(n, 1))
+    end = np.minimum(at + templates.lengths[owner] - 1, last[at])
+    shared = np.searchsorted(places, owner * n + end) - np.arange(len(places))
+    near = shared >= low * templates.sizes[owner]
+    return owner[near], at[near], end[near]
+
+
 def find_notices(column: pa.Array | pa.ChunkedArray, templates: Templates, least: float) -> list[list[dict]]:
-    """Per text its notices, best first within equal places."""
+    """Per text its notices: whole lines, whole paragraphs, then parts of other lines."""
     data, offsets = text_buffer(column)
     found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
     if not len(data) or not len(templates.sizes):
@@ -104,15 +131,31 @@ def find_notices(column: pa.Array | pa.ChunkedArray, templates: Templates, least
     # A passage of n words has n - 1 bigrams, of which this many must be known for any template to match.
     shared = known[np.maximum(b - 1, a)] - known[a]
     low = least / (2 - least)
+    taken = np.zeros(len(words.hashes), bool)
+
+    def add(dice: float, name: str, begin: int, end: int) -> None:
+        taken[begin : end + 1] = True
+        text = np.searchsorted(words.first, begin, side="right") - 1
+        found[text].append({"license": name, "dice": float(dice), "start": int(words.starts[begin] - offsets[text]), "end": int(words.ends[end] - offsets[text])})
+
+    def compare(own: np.ndarray, t: int) -> tuple[float, str]:
+        return 2 * len(np.intersect1d(own, templates.bigrams[t], assume_unique=True)) / (len(own) + templates.sizes[t]), templates.names[t]
+
     for k in np.flatnonzero((b - a > 1) & (shared >= low * templates.sizes[0])):
         own = distinct_sorted(shingle_hashes(words.hashes[a[k] : b[k]], 2))
-        best = (0.0, "")
-        for t in range(np.searchsorted(templates.sizes, low * len(own)), np.searchsorted(templates.sizes, len(own) / low, side="right")):
-            dice = 2 * len(np.intersect1d(own, templates.bigrams[t], assume_unique=True)) / (len(own) + templates.sizes[t])
-            best = max(best, (dice, templates.names[t]))
+        likely = range(np.searchsorted(templates.sizes, low * len(own)), np.searchsorted(templates.sizes, len(own) / low, side="right"))
+        best = max((compare(own, t) for t in likely), default=(0.0, ""))
         if best[0] >= least:
-            text = np.searchsorted(offsets, starts[k], side="right") - 1
-            found[text].append({"license": best[1], "dice": float(best[0]), "start": int(words.starts[a[k]] - offsets[text]), "end": int(words.ends[b[k] - 1] - offsets[text])})
+            add(*best, a[k], b[k] - 1)
+    parts = []
+    for t, begin, end in zip(*_windows(pairs, words.first, templates, low)):
+        if not taken[begin : end + 1].any():
+            dice, name = compare(distinct_sorted(pairs[begin:end]), t)
+            if dice >= least:
+                parts.append((dice, end - begin, name, begin, end))
+    for dice, _, name, begin, end in sorted(parts, reverse=True):
+        if not taken[begin : end + 1].any():
+            add(dice, name, begin, end)
     return found
 
 
@@ -120,7 +163,8 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     """``docs`` (with ``text``) and their ``notices``: licence, Dice coefficient and place in UTF-8 bytes.
 
     Every line, and every paragraph of several lines, counts as a notice if its best
-    template reaches ``least``. A text that is NULL, empty or without notices has an
+    template reaches ``least``. Elsewhere a run of as many words as a template has
+    counts, the best first, if it overlaps no other notice. A text that is NULL, empty or without notices has an
     empty list. A column ``notices`` is replaced. Without ``templates``, short notices
     and the paragraphs of common licence texts are searched.
     """
@@ -130,8 +174,8 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(find_notices(part["text"], prepared, least), kind)], names=[*part.schema.names, "notices"])
 
     return rest.mapInArrow(run, T.StructType([*rest.schema.fields, T.StructField("notices", NOTICE)]))

@@ -150,3 +150,11 @@ copyright notice and this permission notice appear in all copies."""
     docs = [(k, f"A tool.\n\n{text}\n\nMore about it.") for k, text in enumerate([bsd, gpl, isc, free])]
     found = {r.doc_id: {n.license for n in r.notices} for r in licenses.license_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert found == {0: {"BSD-2-Clause OR BSD-3-Clause"}, 1: {"GPL-2.0"}, 2: {"ISC"}, 3: {"Unlicense"}}
+
+
+def test_notices_that_share_their_line(spark):
+    lines = ["Copyright 2020 Example Authors. Licensed under the MIT License.", "This library is released under the MIT License and comes without warranty.", "Home. Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: none. Contact", "Licensed under the", "MIT License."]
+    found = {r.doc_id: r for r in licenses.license_notices(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").coalesce(1)).collect()}
+    assert [[n.license for n in found[k].notices] for k in range(5)] == [["MIT"], ["MIT"], ["BSD-2-Clause OR BSD-3-Clause"], [], []]
+    place = found[0].notices[0]
+    assert lines[0][place.start : place.end] == "Licensed under the MIT License"
