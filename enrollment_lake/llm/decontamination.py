@@ -116,7 +116,7 @@ def phrases_of(items: list[tuple], window: int) -> Phrases:
     for (item, _), low, high in zip(items, words.first[:-1], words.first[1:]):
         size = min(window, high - low)
         for k in range(low, high - size + 1 if size else low):
-            found[size][tuple(numbers[k : k + size] + 1)].add(str(item))
+            found[size][tuple(numbers[k : k + size] + 1)].update([] if item is None else [str(item)])
     return Phrases(vocabulary, {n: (np.array(list(x), np.int64), [sorted(v) for v in x.values()]) for n, x in found.items()})
 
 
@@ -190,13 +190,13 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, text:
     replace any of the same name: ``n_words``, ``n_hit`` (words inside passages),
     ``hit_items`` (item ids as strings, sorted) and ``hit_spans`` (merged spans to
     remove, as UTF-8 byte offsets). Texts and items that are NULL or empty have no
-    words; an item without an id is left out. Without items nothing is hit.
+    words; an item without an id is searched, but not named in ``hit_items``. Without items nothing is hit.
 
     The items are broadcast in portions of at most ``pass_chars`` characters (or
     one item); each portion takes one search of every shard.
     """
     spark = docs.sparkSession
-    items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
+    items = items.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = total // pass_chars + 1
     names = [f.name for f in OVERLAP_FIELDS]

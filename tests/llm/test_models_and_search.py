@@ -110,6 +110,13 @@ def test_benchmark_passages_equal_a_plain_search(spark, pass_chars):
     assert all(len(words.findall(lower(r.rest))) == r.n_words - r.n_hit for r in rows)
 
 
+def test_passages_of_items_without_an_id_are_hits(spark):
+    items = spark.createDataFrame([(None, "one two three"), (7, "four five")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Zero one two three."), (2, "four five one two three"), (3, "three two one")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_hit, r.hit_items, len(r.hit_spans)) for r in benchmark_overlap(docs, items).collect()}
+    assert found == {1: (3, [], 1), 2: (5, ["7"], 1), 3: (0, [], 0)}
+
+
 def test_quality_tells_made_up_junk_from_prose(spark):
     draw = random.Random(5)
     prose = lambda: " ".join("".join(draw.choice("aeinorst") for _ in range(draw.randint(2, 8))) for _ in range(60)).capitalize() + "."
