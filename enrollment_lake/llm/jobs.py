@@ -13,7 +13,21 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollment_lake.llm import backoff_lm, decontamination, licenses, line_dedup, piece_codec, quality, shingle_join, token_shards, vector_topk, warc
+from enrollment_lake.llm import (
+    backoff_lm,
+    chunk_bpe,
+    decontamination,
+    licenses,
+    line_dedup,
+    piece_codec,
+    quality,
+    resampling,
+    shingle_join,
+    token_shards,
+    vector_topk,
+    warc,
+    whitening,
+)
 from enrollment_lake.sources.lake import scan_parquet, table_path
 
 
@@ -91,3 +105,33 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     found = decontamination.benchmark_overlap(docs, _table(spark, base_dir, "benchmark"), window=13)
     items = F.sha2(F.array_join("hit_items", ",").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"), items.alias("items_sha256"), decontamination.is_contaminated().alias("contaminated"), "hit_spans")
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector, with what each component explains."""
+    rows = _table(spark, base_dir, "embeddings")
+    model = whitening.fit_whitening(rows, components=32, scale=64.0)
+    explained = F.array(*(F.lit(value / model.total if model.total else None).cast("double") for value in model.values.tolist()))
+    found = whitening.whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("k") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "k").alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).cast("double").alias("identity_error"),
+    )
+
+
+def encoded_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of the token ids of all documents and of the texts they decode to."""
+    load = token_shards.byte_level_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    found = chunk_bpe.decode_texts(chunk_bpe.encode_texts(_table(spark, base_dir, "documents"), load), load)
+    digest = lambda column: F.sha2(F.col(column).cast("binary"), 256)
+    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"), digest("text").alias("decoded_sha256"))
+
+
+def benchmark_like_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn with preference for those that use words as the benchmark does."""
+    return resampling.resample_towards(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), percent=10, run_words=1, buckets=10_000, least_words=20, seed=2024)

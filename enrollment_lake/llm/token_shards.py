@@ -21,15 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from enrollment_lake.llm.chunk_bpe import ChunkEncoder
 from enrollment_lake.llm.warc import open_input, open_output
-from enrollment_lake.llm.words import stored, text_buffer, text_key
+from enrollment_lake.llm.words import slices, stored, text_key
 from enrollment_lake.sources.lake import fresh_dir
 
 BLOCK_BITS = 512
-#: Documents read from a shard and encoded at a time, and distinct pieces of text in one call of the tokenizer.
+#: Documents read from a shard at a time.
 READ_DOCS = 1024
-ENCODE_DOCS = 4096
-ENCODE_PIECES = 20_000
 
 
 class EliasFano:
@@ -71,79 +70,11 @@ class EliasFano:
         return cls(n, low_bits, source.read(low), source.read(high))
 
 
-def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts can be cut without changing their byte-level tokens.
-
-    The split pattern of these tokenizers begins a new word at any space that a
-    visible ASCII or accented Latin letter follows.
-    """
-    cut = np.zeros(len(data) + 1, bool)
-    follows = ((data[1:] > 0x20) & (data[1:] < 0x7F)) | (data[1:] == 0xC3)
-    cut[: len(follows)] = (data[:-1] == 0x20) & follows
-    cut[offsets] = True
-    return np.flatnonzero(cut)
-
-
-def _encode_pieces(pieces: pa.LargeStringArray, tokenizer, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all pieces, one after another, and the number of ids of each.
-
-    Pieces that begin with a space are encoded as one text: no token crosses their
-    bounds, and the tokens' lengths in bytes tell where each piece ends.
-    """
-    data, offsets = text_buffer(pieces)
-    filled = offsets[1:] > offsets[:-1]
-    spaced = np.zeros(len(pieces), bool)
-    spaced[filled] = data[offsets[:-1][filled]] == 0x20
-    sizes, parts = np.zeros(len(pieces), np.int64), []
-    for chosen in (np.flatnonzero(spaced), np.flatnonzero(~spaced)):
-        own = pieces.take(pa.array(chosen))
-        data, offsets = text_buffer(own)
-        if len(chosen) and spaced[chosen[0]]:
-            cuts = np.append(np.arange(0, len(own), ENCODE_PIECES), len(own))
-            texts = [data[offsets[x] : offsets[y]].tobytes().decode() for x, y in zip(cuts[:-1], cuts[1:])]
-        else:
-            texts = own.to_pylist()
-        ids = [np.array(x.ids, np.int64) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate([*ids, np.empty(0, np.int64)])
-        ends = np.searchsorted(np.cumsum(lengths[ids]), offsets[1:], side="left") + (offsets[1:] > 0)
-        sizes[chosen] = np.diff(ends, prepend=0)
-        parts.append((chosen, ids))
-    begins = np.cumsum(sizes) - sizes
-    out = np.empty(sizes.sum(), np.int64)
-    for chosen, ids in parts:
-        own = sizes[chosen]
-        out[np.repeat(begins[chosen] - (np.cumsum(own) - own), own) + np.arange(len(ids))] = ids
-    return out, sizes
-
-
-def token_lengths(tokenizer) -> np.ndarray:
-    """Bytes of every token of a byte-level vocabulary, which writes each byte as one character."""
-    return np.array([len(tokenizer.id_to_token(k) or "") for k in range(tokenizer.get_vocab_size())], np.int64)
-
-
-def encoded(column: pa.ChunkedArray | pa.Array, tokenizer, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, each followed by ``end_id``, and the number of ids of each text.
-
-    Every distinct piece of the texts is encoded once.
-    """
-    data, offsets = text_buffer(column)
-    if not len(data):
-        return np.full(len(offsets) - 1, end_id, np.int64), np.ones(len(offsets) - 1, np.int64)
-    bounds = piece_bounds(data, offsets)
-    pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
-    flat, sizes = _encode_pieces(pieces.dictionary, tokenizer, lengths)
-    which = pieces.indices.to_numpy()
-    begins, counts = (np.cumsum(sizes) - sizes)[which], sizes[which]
-    reached = np.concatenate([[0], np.cumsum(counts)])
-    out = flat[np.repeat(begins - reached[:-1], counts) + np.arange(reached[-1])]
-    ends = reached[np.searchsorted(bounds, offsets)]
-    return np.insert(out, ends[1:], end_id), np.diff(ends) + 1
-
-
 def write_token_shards(docs: DataFrame, load_tokenizer: Callable[[], object], end_id: int = 0) -> DataFrame:
     """Tokenize ``docs`` (``doc_id``, ``text``) into shards in ascending order of id; returns the list of shards.
 
-    Every text is encoded whole and closed by ``end_id``; a NULL text is empty. A
+    Every text is encoded as the tokenizer does with the whole of it, special tokens
+    included, and closed by ``end_id``; a NULL text is empty. A
     NULL id comes first. Rows that share an id follow each other in the order of
     their texts' digests. The list has ``shard``, ``path`` (without the ending),
     ``n_docs`` and ``n_tokens``.
@@ -152,17 +83,16 @@ def write_token_shards(docs: DataFrame, load_tokenizer: Callable[[], object], en
 
     def run(batches):
         tokenizer = load_tokenizer()
-        lengths = token_lengths(tokenizer)
+        encoder = ChunkEncoder(tokenizer)
         width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         path, out, ids, sizes = f"{folder}/{uuid.uuid4().hex}", None, [], []
         for batch in batches:
             out = out or open_output(f"{path}.ids")
-            for at in range(0, batch.num_rows, ENCODE_DOCS):
-                part = batch.slice(at, ENCODE_DOCS)
-                tokens, counts = encoded(part.column(1), tokenizer, lengths, end_id)
-                out.write(tokens.astype(width).tobytes())
+            for part in slices(batch):
+                tokens, counts = encoder.encode(part.column(1))
+                out.write(np.insert(tokens, np.cumsum(counts), end_id).astype(width).tobytes())
                 ids.append(part.column(0))
-                sizes.append(counts)
+                sizes.append(counts + 1)
         if out is None:
             return
         out.close()
@@ -210,14 +140,12 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
 
 
 def byte_level_tokenizer(path: str) -> Callable[[], object]:
-    """A loader of the tokenizer file ``path`` whose special tokens are ordinary text when they stand in a document."""
+    """A loader of the tokenizer file ``path``."""
 
     def load():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_file(path)
 
     return load
