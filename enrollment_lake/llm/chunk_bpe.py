@@ -10,6 +10,8 @@ are first brought together by a chunk border they share, so copies meet in one t
 
 from __future__ import annotations
 
+import functools
+import os
 from collections.abc import Callable
 
 import numpy as np
@@ -25,7 +27,7 @@ CUT_BITS = 10
 #: Cuts nearer to the one before are left out, which keeps runs of one character whole.
 LEAST_CHUNK = 64
 #: Characters of chunks whose tokens a task remembers.
-MEMORY = 1 << 25
+MEMORY = 1 << 24
 
 # How byte-level tokenizers split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -157,6 +159,29 @@ class ChunkEncoder:
         return _gather(flat, first, counts), np.diff(reached[np.searchsorted(edges, offsets)])
 
 
+@functools.cache
+def byte_level_tokenizer(path: str):
+    """The worker's tokenizer for the file ``path``."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+@functools.cache
+def chunk_encoder(path: str) -> ChunkEncoder:
+    """The worker's encoder for the tokenizer file ``path``, kept with its memory between tasks."""
+    return ChunkEncoder(byte_level_tokenizer(path))
+
+
+@functools.cache
+def decoding_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens one after another, where each token's begin, and how many it has."""
+    words = token_bytes(byte_level_tokenizer(path))
+    sizes = np.array([len(word) for word in words], np.int64)
+    return np.frombuffer(b"".join(words), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
 def _with_meeting_place(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Adds the smallest hash at a cut of each text, which its copies have too; null where there is no cut."""
     data, offsets = text_buffer(batch.column(1))
@@ -177,7 +202,7 @@ def _each_slice(convert: Callable[[pa.RecordBatch], pa.RecordBatch]):
     return run
 
 
-def encode_texts(docs: DataFrame, load_tokenizer: Callable[[], object]) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) as ``doc_id`` and ``ids``: the token ids as little-endian 32-bit integers.
 
     The ids are those that the tokenizer gives the whole text. A NULL or empty text
@@ -185,7 +210,7 @@ def encode_texts(docs: DataFrame, load_tokenizer: Callable[[], object]) -> DataF
     """
 
     def run(batches):
-        encoder = ChunkEncoder(load_tokenizer())
+        encoder = chunk_encoder(tokenizer_file)
 
         def convert(part: pa.RecordBatch) -> pa.RecordBatch:
             ids, counts = encoder.encode(part.column(1))
@@ -203,14 +228,11 @@ def encode_texts(docs: DataFrame, load_tokenizer: Callable[[], object]) -> DataF
     return together.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def decode_texts(rows: DataFrame, load_tokenizer: Callable[[], object]) -> DataFrame:
+def decode_texts(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """Adds ``text`` to rows with ``doc_id`` and ``ids``; bytes that aren't UTF-8 become U+FFFD, and NULL ids give an empty text."""
 
     def run(batches):
-        words = token_bytes(load_tokenizer())
-        flat = np.frombuffer(b"".join(words), np.uint8)
-        sizes = np.array([len(w) for w in words], np.int64)
-        begins = np.cumsum(sizes) - sizes
+        flat, begins, sizes = decoding_table(tokenizer_file)
 
         def convert(part: pa.RecordBatch) -> pa.RecordBatch:
             binary = part.column(1).fill_null(b"").cast(pa.large_binary())

@@ -62,8 +62,7 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents tokenized into binary shards, read back with their offsets and checksums."""
-    load = token_shards.byte_level_tokenizer(tokenizer_file("byte_bpe_50k.json"))
-    shards = token_shards.write_token_shards(_table(spark, base_dir, "documents"), load, end_id=0)
+    shards = token_shards.write_token_shards(_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return token_shards.read_token_shards(shards).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -126,8 +125,8 @@ def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encoded_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of the token ids of all documents and of the texts they decode to."""
-    load = token_shards.byte_level_tokenizer(tokenizer_file("byte_bpe_50k.json"))
-    found = chunk_bpe.decode_texts(chunk_bpe.encode_texts(_table(spark, base_dir, "documents"), load), load)
+    file = tokenizer_file("byte_bpe_50k.json")
+    found = chunk_bpe.decode_texts(chunk_bpe.encode_texts(_table(spark, base_dir, "documents"), file), file)
     digest = lambda column: F.sha2(F.col(column).cast("binary"), 256)
     return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"), digest("text").alias("decoded_sha256"))
 

@@ -10,10 +10,8 @@ of 64-bit offsets. Shards follow the order of document ids.
 from __future__ import annotations
 
 import io
-import os
 import struct
 import uuid
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrollment_lake.llm.chunk_bpe import ChunkEncoder
+from enrollment_lake.llm.chunk_bpe import chunk_encoder
 from enrollment_lake.llm.warc import open_input, open_output
 from enrollment_lake.llm.words import slices, stored, text_key
 from enrollment_lake.sources.lake import fresh_dir
@@ -70,7 +68,7 @@ class EliasFano:
         return cls(n, low_bits, source.read(low), source.read(high))
 
 
-def write_token_shards(docs: DataFrame, load_tokenizer: Callable[[], object], end_id: int = 0) -> DataFrame:
+def write_token_shards(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
     """Tokenize ``docs`` (``doc_id``, ``text``) into shards in ascending order of id; returns the list of shards.
 
     Every text is encoded as the tokenizer does with the whole of it, special tokens
@@ -82,9 +80,8 @@ def write_token_shards(docs: DataFrame, load_tokenizer: Callable[[], object], en
     folder = fresh_dir(docs.sparkSession, "token_shards")
 
     def run(batches):
-        tokenizer = load_tokenizer()
-        encoder = ChunkEncoder(tokenizer)
-        width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        encoder = chunk_encoder(tokenizer_file)
+        width = "<u2" if max(len(encoder.lengths), end_id + 1) <= 1 << 16 else "<u4"
         path, out, ids, sizes = f"{folder}/{uuid.uuid4().hex}", None, [], []
         for batch in batches:
             out = out or open_output(f"{path}.ids")
@@ -137,15 +134,3 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
     # One row per shard, so a single ordered window over the list stays small.
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     return shards.select("path", before.alias("start")).repartition(max(1, shards.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
-
-
-def byte_level_tokenizer(path: str) -> Callable[[], object]:
-    """A loader of the tokenizer file ``path``."""
-
-    def load():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        return Tokenizer.from_file(path)
-
-    return load

@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from enrollment_lake.llm import warc
-from enrollment_lake.llm.token_shards import EliasFano, byte_level_tokenizer, read_token_shards, write_token_shards
+from enrollment_lake.llm.token_shards import EliasFano, read_token_shards, write_token_shards
 from tests.llm.corpus import DOCS, texts
 
 
@@ -53,12 +53,11 @@ def test_shards_hold_every_document_in_order(spark):
     # The last texts, made up for the test, hold the mark that ends a document.
     docs = texts() + [(106, "a   <|endoftext|>  b", "x"), (107, "<|endoftext|>", "x")]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    load = byte_level_tokenizer(path)
-    found = read_token_shards(write_token_shards(spark.createDataFrame(docs, DOCS), load, end_id=7)).orderBy("start").collect()
+    found = read_token_shards(write_token_shards(spark.createDataFrame(docs, DOCS), path, end_id=7)).orderBy("start").collect()
     tokenizer = Tokenizer.from_file(path)
     expected = Counter((doc, tuple([*tokenizer.encode(text or "", add_special_tokens=False).ids, 7])) for doc, text, _ in docs)
     assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in found) == expected
     ids = [-1 if r.doc_id is None else r.doc_id for r in found]
     assert ids == sorted(ids)
     assert [r.start for r in found] == np.cumsum([0] + [r.n_tokens for r in found])[:-1].tolist()
-    assert write_token_shards(spark.createDataFrame([], DOCS), load).count() == 0
+    assert write_token_shards(spark.createDataFrame([], DOCS), path).count() == 0

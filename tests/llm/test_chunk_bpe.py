@@ -12,7 +12,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from enrollment_lake.llm.chunk_bpe import ChunkEncoder, content_cuts, decode_texts, encode_texts
-from enrollment_lake.llm.token_shards import byte_level_tokenizer
 from enrollment_lake.llm.words import text_buffer
 from tests.llm.corpus import DOCS, texts
 
@@ -63,16 +62,15 @@ def test_shared_passages_are_encoded_once(tokenizer):
 
 def test_tables_round_trip(spark, tokenizer):
     docs = texts() + [(200, "a  <|endoftext|> b", "x")]
-    load = byte_level_tokenizer(PATH)
-    found = encode_texts(spark.createDataFrame(docs, DOCS), load)
-    back = decode_texts(found, load).collect()
+    found = encode_texts(spark.createDataFrame(docs, DOCS), PATH)
+    back = decode_texts(found, PATH).collect()
     assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in back) == Counter((k, tuple(ids_of(tokenizer, t))) for k, t, _ in docs)
     assert Counter((r.doc_id, r.text) for r in back) == Counter((k, t or "") for k, t, _ in docs)
-    assert encode_texts(spark.createDataFrame([], DOCS), load).count() == 0
+    assert encode_texts(spark.createDataFrame([], DOCS), PATH).count() == 0
 
 
 def test_bytes_that_are_no_text_decode_as_the_library_does(spark, tokenizer):
     rows = [(1, [0, 161, 50256]), (2, [244, 100]), (3, []), (4, None), (5, [12520, 247, 5])]
     table = spark.createDataFrame([(k, None if ids is None else np.array(ids, "<u4").tobytes()) for k, ids in rows], "doc_id long, ids binary")
-    found = {r.doc_id: r.text for r in decode_texts(table, byte_level_tokenizer(PATH)).collect()}
+    found = {r.doc_id: r.text for r in decode_texts(table, PATH).collect()}
     assert found == {k: tokenizer.decode(ids or [], skip_special_tokens=False) for k, ids in rows}
