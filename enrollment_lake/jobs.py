@@ -15,20 +15,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from enrollment_lake.operators.joins import broadcast_if, stored_table_fits
-from enrollment_lake.plans import curation, deliveries, dimensions, lake_run, quality, reports
+from enrollment_lake.plans import curation, deliveries, dependencies, dimensions, incremental, lake_run, privacy, quality, registers, repair, reports
 from enrollment_lake.sources import delimited, jdbc
 from enrollment_lake.streaming import micro_batches
-from enrollment_lake.plans.schema import ENROLLMENT_ROWS, EXTRACT_LINES, GEO_SHEET, STAGE_SHEET, STAGED_COLUMNS
+from enrollment_lake.plans.schema import ENROLLMENT_ROWS, EXTRACT_COLUMNS, EXTRACT_LINES, GEO_SHEET, STAGE_SHEET, STAGED_COLUMNS
 from enrollment_lake.sources.lake import (
+    drop_working_table,
     fresh_dir,
     is_folder,
     job_dir,
+    read_table,
+    replace_table,
     scan_committed,
     scan_parquet,
+    scan_table_set,
     sink_parquet_create,
-    sink_parquet_overwrite,
     table_path,
-    write_version,
 )
 
 
@@ -54,9 +56,8 @@ def stage_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def curated_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated rows, planned (not stored) over the staged tables."""
-    return curation.curate_enrollments(
-        staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir)
-    )
+    tables = scan_table_set(spark, base_dir, [ENROLLMENT_ROWS, GEO_SHEET, STAGE_SHEET])
+    return curation.curate_enrollments(tables[ENROLLMENT_ROWS], tables[GEO_SHEET], tables[STAGE_SHEET])
 
 
 # --- dimensions --------------------------------------------------------------
@@ -105,6 +106,25 @@ def rerun_curation_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
     return curation.read_curated(spark, path)
 
 
+def incremental_curation_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curate the extract files that arrived since the last completed run; return the whole curated table.
+
+    Meant to run every hour: a run with nothing new changes nothing, and the files of a
+    run that stopped part-way are curated by the next one.
+    """
+    table = job_dir(spark, "incremental_curation", base_dir)
+    incremental.curate_new_files(staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir), table)
+    return incremental.read_curated_files(spark, table)
+
+
+def repair_enrollment_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write a staged table with repaired region, state, city and stage codes, and read it back."""
+    path = job_dir(spark, "repaired_enrollments", base_dir)
+    repaired = repair.repair_enrollment_codes(staged_rows(spark, base_dir), geo_sheet(spark, base_dir), stage_sheet(spark, base_dir))
+    replace_table(repaired, path)
+    return read_table(spark, path)
+
+
 def curate_current_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated rows of each enrollment's current version (repeats collapsed, corrections applied)."""
     current = deliveries.current_enrollments(staged_rows(spark, base_dir))
@@ -244,15 +264,49 @@ def school_type_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.school_type_by_state(staged_rows(spark, base_dir), states)
 
 
+def ethnic_segregation_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state and declared ethnicity, how unevenly its pupils are spread over the schools."""
+    return reports.ethnic_segregation_by_state(staged_rows(spark, base_dir))
+
+
 def stage_pivot_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per state, one count column per stage name plus no_stage for unmatched stages."""
     names = stage_dimension(spark, base_dir).select("enrollment_stage_name")
     return reports.stage_pivot_by_state(curated_rows(spark, base_dir), names)
 
 
+# --- registers and releases ----------------------------------------------------
+
+
+def student_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per student, merged from all their current enrollments."""
+    return registers.student_register(staged_rows(spark, base_dir))
+
+
+def school_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per school with its name, city, administration and location."""
+    return registers.school_register(staged_rows(spark, base_dir), staged_extract_rows(spark, base_dir), geo_sheet(spark, base_dir))
+
+
+def anonymized_enrollment_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollments without ids, every combination of traits shared by at least five students."""
+    return privacy.anonymized_enrollment_release(staged_rows(spark, base_dir))
+
+
 # --- data quality over the staged rows and sheets ----------------------------
 
 
+def column_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of the staged tables determine others, and how many rows break each dependency."""
+    return dependencies.column_dependencies(
+        {
+            ENROLLMENT_ROWS: staged_rows(spark, base_dir).select(*EXTRACT_COLUMNS),
+            GEO_SHEET: geo_sheet(spark, base_dir),
+            STAGE_SHEET: stage_sheet(spark, base_dir),
+        }
+    )
+
+
 def sheet_junk_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Junk rows of both lookup sheets by the first reason that applies."""
     return quality.sheet_junk_rows(geo_sheet(spark, base_dir), stage_sheet(spark, base_dir))
@@ -379,16 +433,18 @@ def latest_enrollment_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_enrollment_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage the latest main row per enrollment, then merge corrections into that table.
+    """Merge late corrections into the table of enrollments, one row per enrollment id.
 
-    The merge writes the table's next version beside the one it reads, which stays
-    current until the new one is complete.
+    The latest main rows are staged in a folder of their own, so readers of the table
+    only ever find it with all corrections merged.
     """
     rows = staged_rows(spark, base_dir)
-    table = job_dir(spark, "merged_enrollments", base_dir)
-    target = scan_committed(spark, write_version(deliveries.latest_enrollment_version(deliveries.main_rows(rows)), table))
-    merged = deliveries.merge_enrollment_corrections(target, deliveries.correction_rows(rows))
-    return scan_committed(spark, write_version(merged, table))
+    table, working = job_dir(spark, "merged_enrollments", base_dir), fresh_dir(spark, "merge_target")
+    replace_table(deliveries.latest_enrollment_version(deliveries.main_rows(rows)), working)
+    target = read_table(spark, working)
+    replace_table(deliveries.merge_enrollment_corrections(target, deliveries.correction_rows(rows)), table)
+    drop_working_table(spark, working)
+    return read_table(spark, table)
 
 
 def delivery_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -436,8 +492,8 @@ def staged_extract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_extract_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage the raw extract files as an all-string Parquet table and read it back."""
     path = job_dir(spark, "staged_extract", base_dir)
-    sink_parquet_overwrite(staged_extract_rows(spark, base_dir), path)
-    return scan_committed(spark, path)
+    replace_table(staged_extract_rows(spark, base_dir), path)
+    return read_table(spark, path)
 
 
 def header_name_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -94,6 +94,17 @@ def unpivot_columns(
     return df.unpivot(list(ids), list(columns), name_col, value_col)
 
 
+def repeat_rows(df: DataFrame, times: str, block: int = 100_000) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column.
+
+    A row with a large number is dealt over all tasks in blocks before it is repeated.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = df.where(F.col(times) > 0).withColumn("_start", F.explode(F.sequence(F.lit(0).cast("long"), F.col(times) - 1, F.lit(block).cast("long"))))
+    size = F.least(F.lit(block).cast("long"), F.col(times) - F.col("_start"))
+    return blocks.repartition(tasks).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(times, "_start", "_copy")
+
+
 def discrete_quantile_by_group(
     df: DataFrame,
     groups: Sequence[str],

@@ -10,7 +10,7 @@ table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, denormalize
 from enrollment_lake.operators.summaries import preview
 from enrollment_lake.plans.dimensions import DIMENSIONS_CTE, lookup_dimensions
 from enrollment_lake.plans.schema import CURATED_COLUMNS, EXTRACT_COLUMNS, FLAG_COLUMNS, LOOKUP_KEYS
-from enrollment_lake.sources.lake import is_committed, scan_committed, sink_parquet_overwrite
+from enrollment_lake.sources.lake import current_copy, read_table, replace_table
 
 CURATED_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in CURATED_COLUMNS])
 
@@ -46,8 +46,12 @@ def curate_enrollments(
     geo: DataFrame,
     stages: DataFrame,
     max_broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Build the curated table: decode gender and ethnicity, look up region, state, city and stage."""
+    """Build the curated table: decode gender and ethnicity, look up region, state, city and stage.
+
+    ``extra`` names columns of ``rows`` that follow the curated ones unchanged.
+    """
     dims = lookup_dimensions(geo, stages, max_broadcast_rows)
     joined = denormalize(
         rows,
@@ -70,6 +74,7 @@ def curate_enrollments(
         "state_abrv",
         "city_id",
         "city_name",
+        *extra,
     )
 
 
@@ -88,13 +93,13 @@ def typed_curated_enrollments(curated: DataFrame) -> DataFrame:
 
 
 def write_curated(curated: DataFrame, path: str) -> None:
-    """Replace the curated table at ``path`` as a whole."""
-    sink_parquet_overwrite(curated.select(*CURATED_COLUMNS), path)
+    """Replace the curated table at ``path`` as a whole; a failed write leaves the last one readable."""
+    replace_table(curated.select(*CURATED_COLUMNS), path)
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """Read a completely written curated table, columns in table order."""
-    return scan_committed(spark, path).select(*CURATED_COLUMNS)
+    return read_table(spark, path).select(*CURATED_COLUMNS)
 
 
 # A partition folder can't tell an empty state from NULL, so the files hold the value too.
@@ -108,14 +113,13 @@ def write_partitioned_by_state(curated: DataFrame, path: str) -> None:
     state over several tasks and files, and joins small ones.
     """
     rows = curated.select(*CURATED_COLUMNS, F.col("state_abrv").alias(STATE_VALUE))
-    sink_parquet_overwrite(rows.hint("rebalance", "state_abrv"), path, partition_by=["state_abrv"])
+    replace_table(rows.hint("rebalance", "state_abrv"), path, partition_by=["state_abrv"])
 
 
 def read_partitioned_by_state(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
     """Read the state-partitioned table; a ``state`` filter prunes to that state's files."""
-    if not is_committed(spark, path):
-        raise RuntimeError(f"table {path} has no completed write; rerun the job that produces it")
-    df = spark.read.schema(T.StructType([*CURATED_SCHEMA.fields, T.StructField(STATE_VALUE, T.StringType())])).parquet(path)
+    schema = T.StructType([*CURATED_SCHEMA.fields, T.StructField(STATE_VALUE, T.StringType())])
+    df = spark.read.schema(schema).parquet(current_copy(spark, path))
     if state is not None:
         folder = F.col("state_abrv") == state if state else F.col("state_abrv").isNull()
         df = df.filter(folder & (F.col(STATE_VALUE) == state))

@@ -43,6 +43,11 @@ def latest_enrollment_version(rows: DataFrame) -> DataFrame:
     return latest_by_key(rows.select(*STAGED_COLUMNS), "ID_MATRICULA", VERSION_ORDER)
 
 
+def latest_enrollments(rows: DataFrame) -> DataFrame:
+    """The latest version of every enrollment, without the header row that files may hold among their data."""
+    return latest_enrollment_version(rows).filter(~F.col("ID_MATRICULA").eqNullSafe("ID_MATRICULA"))
+
+
 def earliest_enrollment_version(rows: DataFrame) -> DataFrame:
     """The first received row of every enrollment id (ties: smallest file name)."""
     return earliest_by_key(rows.select(*STAGED_COLUMNS), "ID_MATRICULA", VERSION_ORDER)
@@ -139,6 +144,8 @@ SELECT {_STAGED} FROM (
 ) t WHERE rn = 1
 """
 
+LATEST_ENROLLMENTS_SQL = f"SELECT * FROM ({LATEST_ENROLLMENT_VERSION_SQL}) v WHERE ID_MATRICULA IS DISTINCT FROM 'ID_MATRICULA'"
+
 EARLIEST_ENROLLMENT_VERSION_SQL = f"""
 SELECT {_STAGED} FROM (
     SELECT *, row_number() OVER (PARTITION BY ID_MATRICULA ORDER BY {_EARLIEST_FIRST}) AS rn

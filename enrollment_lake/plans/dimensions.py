@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, stored_table_fits
+from enrollment_lake.operators.summaries import distinct_rows
 from enrollment_lake.plans.schema import (
     CITY_COLUMNS,
     HEADER_CODE_PATTERN,
@@ -50,7 +51,7 @@ def build_dimension(
     if header_pattern is not None:
         df = drop_header_rows(df, key, header_pattern)
     df = drop_missing_rows(df, required or [key])
-    return df.distinct()
+    return distinct_rows(df, list(mapping.values()))
 
 
 def region_dimension(geo: DataFrame) -> DataFrame:

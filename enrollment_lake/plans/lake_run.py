@@ -22,7 +22,7 @@ from enrollment_lake.plans.dimensions import DIMENSIONS_CTE
 from enrollment_lake.plans.schema import EXTRACT_COLUMNS
 from enrollment_lake.sources import delimited, workbook
 from enrollment_lake.sources.jdbc import Warehouse, sink_jdbc
-from enrollment_lake.sources.lake import scan_committed, sink_parquet_overwrite
+from enrollment_lake.sources.lake import read_table, replace_table
 
 
 STAGE_FORMATS = ("csv", "xlsx")
@@ -30,20 +30,26 @@ STAGE_FORMATS = ("csv", "xlsx")
 
 def stage_table(
     spark: SparkSession,
-    source: str,
+    source: str | list[str],
     target: str,
     fmt: str = "csv",
     sheet: str | None = None,
     skip_rows: int = 0,
     encoding: str = "UTF-8",
+    common_header: bool = False,
 ) -> DataFrame:
     """Stage one raw input as an all-string Parquet table at ``target`` and read it back.
 
     ``csv`` reads pipe-separated files in ``encoding``, mapping each file's
-    fields by its own header; ``xlsx`` reads the named sheet of the workbooks
-    at ``source``. Any other format is refused rather than guessed.
+    fields by its own header; with ``common_header`` all files have the first
+    one's columns, and the headers of the others are not looked at. ``xlsx``
+    reads the named sheet of the workbooks at ``source``. Any other format is
+    refused rather than guessed.
     """
-    if fmt == "csv":
+    if fmt == "csv" and common_header:
+        plain = delimited.scan_delimited(spark, source, encoding=encoding)
+        staged = delimited.stringify_columns(delimited.normalize_column_names(plain))
+    elif fmt == "csv":
         staged = delimited.stage_delimited_files(spark, source, encoding=encoding)
     elif fmt == "xlsx":
         if sheet is None:
@@ -51,8 +57,8 @@ def stage_table(
         staged = workbook.scan_workbook(spark, source, sheet, skip_rows)
     else:
         raise ValueError(f"unknown staging format {fmt!r}; expected one of {STAGE_FORMATS}")
-    sink_parquet_overwrite(staged, target)
-    return scan_committed(spark, target)
+    replace_table(staged, target)
+    return read_table(spark, target)
 
 
 @dataclass(frozen=True)
@@ -85,17 +91,17 @@ def run_census_lake(
 ) -> DataFrame:
     """Run every step and return the curated rows as stored."""
     staged = delimited.stage_extract_lines(extract_lines)
-    sink_parquet_overwrite(staged, paths.staged_extract)
+    replace_table(staged, paths.staged_extract)
 
-    facts = curation.union_shards([staged_rows, scan_committed(spark, paths.staged_extract)], EXTRACT_COLUMNS)
+    facts = curation.union_shards([staged_rows, read_table(spark, paths.staged_extract)], EXTRACT_COLUMNS)
     curation.write_curated(curation.curate_enrollments(facts, geo, stages), paths.curated)
     curated = curation.read_curated(spark, paths.curated)
 
     if warehouse is not None:
         sink_jdbc(curated, warehouse, warehouse_table)
 
-    sink_parquet_overwrite(reports.top_cities_by_stage(curated).coalesce(1), paths.top_cities)
-    sink_parquet_overwrite(reports.ethnicity_by_state(curated).coalesce(1), paths.ethnicity_by_state)
+    replace_table(reports.top_cities_by_stage(curated).coalesce(1), paths.top_cities)
+    replace_table(reports.ethnicity_by_state(curated).coalesce(1), paths.ethnicity_by_state)
     return curated
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrollment_lake.functions.codes import ETHNICITY_UNDECLARED, parse_age
-from enrollment_lake.operators.joins import broadcast_if
+from enrollment_lake.functions.codes import ETHNICITY_LABELS, ETHNICITY_UNDECLARED, parse_age
+from enrollment_lake.operators.joins import bounded_broadcast, broadcast_if
 from enrollment_lake.operators.summaries import (
     count_by,
     discrete_quantile_by_group,
@@ -336,6 +336,27 @@ def stage_pivot_by_state(curated: DataFrame, stage_names: DataFrame) -> DataFram
     return pivoted.fillna(0, subset=values)
 
 
+def ethnic_segregation_by_state(rows: DataFrame) -> DataFrame:
+    """Dissimilarity index of each declared ethnicity over the schools of each state, from staged rows.
+
+    The index is half the sum over all schools of the difference between a school's share
+    of the state's pupils of this ethnicity and its share of all others: 0 if every school
+    has the state's mix, 1 if no school has both, NULL if the state has no others. Rows
+    are reduced to one per school before anything else, so a large state is no burden.
+    """
+    labels = {f"_{code}": label for code, label in ETHNICITY_LABELS.items()}
+    counts = [F.count_if(F.col("TP_COR_RACA") == code).alias(f"_{code}") for code in ETHNICITY_LABELS]
+    declared = rows.where(F.col("TP_COR_RACA").isin(list(ETHNICITY_LABELS)))
+    schools = declared.groupBy(F.col("CO_UF").alias("state_id"), "CO_ENTIDADE").agg(*counts).checkpoint()
+    totals = schools.groupBy(F.col("state_id").alias("_state")).agg(*(F.sum(c).alias(f"_all{c}") for c in labels))
+    both = schools.join(bounded_broadcast(totals), F.col("state_id").eqNullSafe(F.col("_state")))
+    everyone, here = sum(F.col(f"_all{c}") for c in labels), sum(F.col(c) for c in labels)
+    gap = lambda c: F.abs(F.try_divide(F.col(c), F.col(f"_all{c}")) - F.try_divide(here - F.col(c), everyone - F.col(f"_all{c}")))
+    cells = F.explode(F.array(*(F.struct(F.lit(label).alias("student_ethnicity"), F.col(c).alias("n"), gap(c).alias("gap")) for c, label in labels.items())))
+    found = both.select("state_id", "CO_ENTIDADE", cells.alias("cell")).groupBy("state_id", "cell.student_ethnicity")
+    return found.agg(F.sum("cell.n").alias("enrollments"), F.count("*").alias("schools"), (F.sum("cell.gap") / 2).alias("dissimilarity")).where("enrollments > 0")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the staged tables.
 
@@ -515,3 +536,23 @@ SELECT s.state_abrv AS state, e.TP_DEPENDENCIA AS administration, e.TP_LOCALIZAC
 FROM enrollment_rows e LEFT JOIN state_dimension s ON e.CO_UF = s.state_id
 GROUP BY 1, 2, 3
 """
+
+# Over the staged rows, not the curated ones.
+ETHNIC_SEGREGATION_BY_STATE_SQL = """
+WITH declared AS (
+    SELECT CO_UF AS state_id, CO_ENTIDADE AS school, CASE TP_COR_RACA WHEN '1' THEN 'Branca' WHEN '2' THEN 'Preta' WHEN '3' THEN 'Parda'
+           WHEN '4' THEN 'Amarela' WHEN '5' THEN 'Indígena' END AS student_ethnicity
+    FROM enrollment_rows WHERE TP_COR_RACA IN ('1', '2', '3', '4', '5')
+), groups AS (
+    SELECT state_id, student_ethnicity, count(*) AS a_all FROM declared GROUP BY ALL
+), cells AS (
+    SELECT g.state_id, g.student_ethnicity, g.a_all, s.pupils, sum(s.pupils) OVER (PARTITION BY g.state_id, g.student_ethnicity) AS pupils_all, s.a
+    FROM groups g JOIN LATERAL (
+        SELECT school, count(*) AS pupils, count(*) FILTER (WHERE d.student_ethnicity = g.student_ethnicity) AS a
+        FROM declared d WHERE d.state_id IS NOT DISTINCT FROM g.state_id GROUP BY school
+    ) s ON true
+)
+SELECT state_id, student_ethnicity, any_value(a_all) AS enrollments, count(*) AS schools,
+       CASE WHEN any_value(pupils_all) > any_value(a_all) THEN sum(abs(a / a_all - (pupils - a) / (pupils_all - a_all))) / 2 END AS dissimilarity
+FROM cells GROUP BY state_id, student_ethnicity
+"""

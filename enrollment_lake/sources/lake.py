@@ -3,7 +3,9 @@
 A lake table is a directory of Parquet files addressed by path. Writers use
 Spark's commit protocol, so a table is complete once its ``_SUCCESS`` marker
 exists; :func:`scan_committed` refuses a table without one, which keeps the
-leftovers of a stopped write from ever being read as data.
+leftovers of a stopped write from ever being read as data. A table that is replaced
+again and again keeps its last complete copy readable until the next one is complete
+(:func:`replace_table`).
 
 Jobs that must write (curation, staging, merges, streams) put their tables
 below the folder the cluster names in ``spark.checkpoint.dir``: it is the
@@ -103,6 +105,12 @@ def write_version(df: DataFrame, folder: str) -> str:
     return path
 
 
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all completely written versions of the table in ``folder``, the oldest first."""
+    paths = [f"{folder.rstrip('/')}/{VERSION_PREFIX}{number}" for number in _version_numbers(spark, folder)]
+    return [path for path in paths if is_committed(spark, path)]
+
+
 def scan_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Read the last completely written version of the table in ``folder``."""
     for number in reversed(_version_numbers(spark, folder)):
@@ -112,6 +120,77 @@ def scan_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     raise RuntimeError(f"table {folder} has no completed version; rerun the job that produces it")
 
 
+# A replaceable table has two places for its copies. Empty marker files, numbered upwards,
+# tell which of them readers use.
+COPIES = ("copy-a", "copy-b")
+CURRENT_PREFIX = "current-"
+
+# Copies written by this process; no others are ever removed.
+_OWN_COPIES: set[str] = set()
+
+
+def _current(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """Number of the last switch of the table in ``folder`` and the copy it made current."""
+    fs, path = _hadoop_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    marks = [name.removeprefix(CURRENT_PREFIX).split("-", 1) for name in names if name.startswith(CURRENT_PREFIX)]
+    return max(((int(number), copy) for number, copy in marks), default=(0, None))
+
+
+def current_copy(spark: SparkSession, folder: str) -> str:
+    """Path of the complete copy that readers of the table in ``folder`` use."""
+    _, copy = _current(spark, folder)
+    if copy is None:
+        raise RuntimeError(f"table {folder} has no completed write; rerun the job that produces it")
+    return f"{folder.rstrip('/')}/{copy}"
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the last complete copy of the table in ``folder``."""
+    return spark.read.parquet(current_copy(spark, folder))
+
+
+def replace_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
+    """Replace the table in ``folder`` as a whole, once ``df`` is completely written.
+
+    ``df`` may read the table itself. Until the new copy is complete, and for good if
+    its write fails, readers find the old one. The copy that was replaced is removed if
+    this process wrote it; one of an earlier process is overwritten by the next
+    replacement, so there are never more than two. One writer at a time: a second one
+    that finishes meanwhile raises.
+    """
+    spark, folder = df.sparkSession, folder.rstrip("/")
+    number, old = _current(spark, folder)
+    copy = COPIES[1] if old == COPIES[0] else COPIES[0]
+    target = f"{folder}/{copy}"
+    if not path_exists(spark, target):
+        _OWN_COPIES.add(target)
+    try:
+        sink_parquet_overwrite(df, target, partition_by)
+    except Exception:
+        _remove_own_copy(spark, target)
+        raise
+    _OWN_COPIES.add(target)
+    fs, mark = _hadoop_path(spark, f"{folder}/{CURRENT_PREFIX}{number + 1:010d}-{copy}")
+    if not fs.createNewFile(mark):
+        raise RuntimeError(f"table {folder} was replaced by another writer meanwhile")
+    if old is not None:
+        _remove_own_copy(spark, f"{folder}/{old}")
+
+
+def drop_working_table(spark: SparkSession, folder: str) -> None:
+    """Remove the copies of a table in ``folder`` that this process wrote, such as an intermediate result."""
+    for copy in COPIES:
+        _remove_own_copy(spark, f"{folder.rstrip('/')}/{copy}")
+
+
+def _remove_own_copy(spark: SparkSession, path: str) -> None:
+    if path in _OWN_COPIES:
+        fs, hadoop_path = _hadoop_path(spark, path)
+        fs.delete(hadoop_path, True)
+        _OWN_COPIES.discard(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -91,6 +91,18 @@ def test_stage_latin1_files(spark, scratch_dir):
     assert sorted(spark_rows(staged)) == [("A1", "São João | anexo", "l.csv"), ("A2", " Escola ", "l.csv")]
 
 
+def test_stage_files_with_a_common_header(spark, scratch_dir):
+    from enrollment_lake.plans.lake_run import stage_table
+
+    # Made-up files: the second one's header isn't looked at.
+    for name, text in (("a.csv", "Código da UF|Nome\n01|São\n02|\n"), ("b.csv", "x|y\n03|Rio\n")):
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    staged = stage_table(spark, [f"{scratch_dir}/a.csv", f"{scratch_dir}/b.csv"], f"{scratch_dir}/table", common_header=True)
+    assert staged.columns == ["Cdigo_da_UF", "Nome"]
+    assert sorted(spark_rows(staged), key=repr) == sorted([("01", "São"), ("02", None), ("03", "Rio")], key=repr)
+
+
 def test_name_cleanup_rules():
     from enrollment_lake.functions.names import check_clean_names, clean_name
 
@@ -119,12 +131,12 @@ def test_header_problem_flags(spark):
 
 def test_census_lake_run(spark, lake):
     from enrollment_lake.plans import lake_run, reports
-    from enrollment_lake.sources.lake import job_dir, scan_committed
+    from enrollment_lake.sources.lake import job_dir, read_table
 
     curated = jobs.census_lake_run(spark, lake)
     assert_matches_sql(curated, lake, lake_run.CENSUS_LAKE_RUN_SQL)
     paths = lake_run.LakeRunPaths.under(job_dir(spark, "lake_run", lake))
-    top = spark_rows(scan_committed(spark, paths.top_cities).orderBy(F.desc("students_count"), F.asc_nulls_last("city")))
+    top = spark_rows(read_table(spark, paths.top_cities).orderBy(F.desc("students_count"), F.asc_nulls_last("city")))
     assert top == spark_rows(reports.top_cities_by_stage(curated))
 
 

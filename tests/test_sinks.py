@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from enrollment_lake import jobs
 from enrollment_lake.plans import curation
-from enrollment_lake.sources.lake import is_committed, scan_committed, scan_latest_version, sink_parquet_create, sink_parquet_overwrite, write_version
+from enrollment_lake.sources.lake import current_copy, is_committed, read_table, replace_table, scan_committed, scan_latest_version, sink_parquet_create, sink_parquet_overwrite, write_version
 from tests.support import spark_rows
 from tests.test_plans import plan_text
 
@@ -81,7 +81,8 @@ def test_a_large_state_is_written_by_several_tasks(spark, scratch_dir):
         curation.write_partitioned_by_state(rows, f"{scratch_dir}/large_state")
     finally:
         spark.conf.unset(name)
-    files = {state: len([f for f in os.listdir(f"{scratch_dir}/large_state/state_abrv={state}") if f.endswith(".parquet")]) for state in ("AC", "SP")}
+    copy = current_copy(spark, f"{scratch_dir}/large_state")
+    files = {state: len([f for f in os.listdir(f"{copy}/state_abrv={state}") if f.endswith(".parquet")]) for state in ("AC", "SP")}
     assert files["SP"] > 2 and files["AC"] == 1
 
 
@@ -97,6 +98,52 @@ def test_a_failed_write_leaves_the_last_version_current(spark, scratch_dir):
     assert scan_latest_version(spark, table).count() == 4
 
 
+def failing(spark, n: int):
+    """Rows of several tasks, the last of which stops."""
+    return spark.range(0, n, 1, 4).selectExpr(f"if(id = {n - 1}, raise_error('stopped on purpose'), id) as id")
+
+
+def test_a_table_stays_readable_while_it_is_replaced(spark, scratch_dir):
+    table = f"{scratch_dir}/replaced"
+    with pytest.raises(RuntimeError, match="no completed write"):
+        read_table(spark, table)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        replace_table(failing(spark, 100), table)
+    with pytest.raises(RuntimeError, match="no completed write"):
+        read_table(spark, table)
+    replace_table(spark.range(3), table)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        replace_table(failing(spark, 100), table)
+    assert read_table(spark, table).count() == 3
+    # The new rows may come from the table itself, and the replaced copy goes.
+    replace_table(read_table(spark, table).union(spark.range(1)), table)
+    assert read_table(spark, table).count() == 4
+    assert len([name for name in os.listdir(table) if name.startswith("copy-")]) == 1
+
+
+def test_copies_of_earlier_runs_are_only_overwritten(spark, scratch_dir, monkeypatch):
+    from enrollment_lake.sources import lake
+
+    table = f"{scratch_dir}/earlier"
+    for n in range(1, 6):
+        monkeypatch.setattr(lake, "_OWN_COPIES", set())
+        replace_table(spark.range(n), table)
+        assert read_table(spark, table).count() == n
+        assert len([name for name in os.listdir(table) if name.startswith("copy-")]) == min(n, 2)
+
+
+def test_merged_corrections_are_all_that_readers_see(spark, lake_small, monkeypatch):
+    from enrollment_lake.plans import deliveries
+    from enrollment_lake.sources.lake import job_dir
+
+    table = job_dir(spark, "merged_enrollments", lake_small)
+    merged = sorted(spark_rows(jobs.merge_enrollment_corrections(spark, lake_small)), key=repr)
+    monkeypatch.setattr(deliveries, "merge_enrollment_corrections", lambda target, _: target.selectExpr("raise_error('stopped on purpose') as ID_ALUNO"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        jobs.merge_enrollment_corrections(spark, lake_small)
+    assert sorted(spark_rows(read_table(spark, table)), key=repr) == merged
+
+
 def test_warehouse_settings_come_from_the_session(spark):
     from enrollment_lake.sources import jdbc
 
