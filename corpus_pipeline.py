@@ -2,12 +2,14 @@
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, sf_dir)`` and returns
 a DataFrame that is stored before the next step reads it. All but the last return
-documents.
+documents with the columns they were given. A column other than ``doc_id`` and ``text``
+is carried along unchanged, whatever its name; only ``n_chars`` follows a text that
+becomes shorter. Rows without an id and rows that share one are documents like any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollment_lake.llm import decontamination, jobs, line_dedup, piece_codec, quality, shingle_join
@@ -15,36 +17,54 @@ from enrollment_lake.llm.words import stored, text_key
 from enrollment_lake.sources.lake import scan_parquet, table_path
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all columns as they are in one, so that no operator's own columns replace them."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The documents of ``rows`` with the columns of ``docs``, and with a new ``text`` if one is given."""
+    new = {} if text is None else {"text": text}
+    if text is not None and "n_chars" in docs.columns:
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    scored = quality.quality_scores(docs, scan_parquet(spark, table_path(sf_dir, "labels")))
-    return scored.where(F.col("score") >= jobs.QUALITY_LEAST).select(*docs.columns)
+    """Documents that the quality classifier accepts; NULL and empty texts are scored as texts without characters."""
+    scored = quality.quality_scores(_packed(docs), scan_parquet(spark, table_path(sf_dir, "labels")))
+    return _unpacked(scored.where(F.col("score") >= jobs.QUALITY_LEAST), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that an earlier document holds; one that loses all its lines goes."""
-    kept = line_dedup.drop_repeated_lines(docs).where("n_dropped < n_lines")
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    """Documents without lines that an earlier document holds.
+
+    One that loses all its lines goes. Rows that share an id count as one document, and
+    those without an id come after all others.
+    """
+    kept = line_dedup.drop_repeated_lines(_packed(docs)).where("n_dropped < n_lines")
+    return _unpacked(kept, docs, F.col("text"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies."""
-    groups = shingle_join.near_copy_groups(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id", "digest").distinct()
-    left = docs.withColumn("digest", text_key()).join(stored(copies, "near_copies"), ["doc_id", "digest"], "left_anti")
-    return left.dropDuplicates(["doc_id", "digest"]).select(*docs.columns)
+    """One document of each group of near-copies: that with the smallest id, then digest; one without an id only if none has one.
+
+    Of repeated rows one stays. Texts without words are nobody's copies and all stay.
+    """
+    copies = stored(shingle_join.near_copy_groups(docs).where("not is_first").select(F.col("doc_id").alias("copy_id"), F.col("digest").alias("copy_digest")).distinct(), "near_copies")
+    left = _packed(docs).withColumn("digest", text_key()).join(copies, (F.col("digest") == F.col("copy_digest")) & F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
+    own = F.when(~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)), F.monotonically_increasing_id())
+    return _unpacked(left.withColumn("own", own).dropDuplicates(["doc_id", "digest", "own"]), docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth lies in benchmark passages."""
-    found = decontamination.benchmark_overlap(docs, scan_parquet(spark, table_path(sf_dir, "benchmark")))
-    return found.where(~decontamination.is_contaminated()).select(*docs.columns)
+    """Documents of which less than a twentieth lies in benchmark passages, without these passages; a NULL text stays."""
+    found = decontamination.benchmark_overlap(_packed(docs), scan_parquet(spark, table_path(sf_dir, "benchmark")))
+    return _unpacked(found.where(~decontamination.is_contaminated()), docs, decontamination.cut_spans("text", "hit_spans"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's piece ids, and whether they decode to its text."""
+    """Each document's piece ids, and whether they decode to its text; a NULL text has none."""
     return piece_codec.encode_pieces(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
 
 

@@ -202,9 +202,10 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
     when their sets of ``shingle_words``-word shingles have at least ``similarity``
     of their union in common; a text of fewer words is one shingle. Returns
     ``doc_id``, ``digest`` (of the text, to tell apart rows that share an id),
-    ``n_shingles`` and ``component_id``, the smallest id reachable over links. A text
-    that is NULL or has no words links with nothing. A NULL id is never the smallest
-    where another is known.
+    ``n_shingles``, ``component_id``, the smallest id reachable over links, and
+    ``is_first``: whether the row stands for its group, as the smallest by id and digest
+    does. A text that is NULL or has no words links with nothing. A NULL id is never
+    the smallest where another is known.
     """
     similarity = Fraction(similarity)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("digest"), "text")
@@ -238,5 +239,9 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
 
     groups = stored(connected_components(found), "components")
     rows = table.select("doc_id", "digest", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = stored(rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "component_ids")
-    return rows.join(smallest, "component", "left").select("doc_id", "digest", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "digest")).alias("first")
+    smallest = stored(rows.where("component is not null").groupBy("component").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"), "component_ids")
+    is_first = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.digest") == F.col("digest"))
+    return rows.join(smallest, "component", "left").select(
+        "doc_id", "digest", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), (F.col("first").isNull() | is_first).alias("is_first")
+    )
