@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollment_lake.llm.words import SLICE_BYTES, distinct_sorted, mix, slices, text_buffer
+from enrollment_lake.llm.words import RADIX, SLICE_BYTES, distinct_sorted, mix, runs_of, slices, text_buffer
 
 #: Bytes that the rolling hash covers, and bits of it that are zero at a cut: chunks have 1,024 bytes on average.
 WINDOW = 16
@@ -32,7 +32,6 @@ MEMORY = 1 << 24
 # How byte-level tokenizers split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_RADIX = 0x5851F42D4C957F2D
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 # Last bytes of characters that are surely no white space: visible ASCII, and those
@@ -44,7 +43,7 @@ _SOLID[[*range(0x8B, 0x8E), *range(0x8F, 0x9F), *range(0xA1, 0xA8), *range(0xAA,
 
 def content_cuts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places inside the texts where the rolling hash cuts them, and the hash at each."""
-    rolling, reach, power = _BYTES[data], 1, _RADIX
+    rolling, reach, power = _BYTES[data], 1, RADIX
     while reach < WINDOW:
         rolling[reach:] += rolling[:-reach] * np.uint64(power)
         reach, power = 2 * reach, power * power % (1 << 64)
@@ -68,12 +67,6 @@ def _parts(data: np.ndarray, edges: np.ndarray) -> pa.LargeStringArray:
     return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data))
 
 
-def _gather(flat: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The runs ``flat[begins:begins + counts]``, one after another."""
-    reached = np.cumsum(counts)
-    return flat[np.repeat(begins - (reached - counts), counts) + np.arange(reached[-1] if len(reached) else 0)]
-
-
 def token_bytes(tokenizer) -> list[bytes]:
     """The bytes each token stands for in a byte-level vocabulary.
 
@@ -156,7 +149,7 @@ class ChunkEncoder:
             return self._joined(data, offsets, left)
         counts = last - first
         reached = np.concatenate([[0], np.cumsum(counts)])
-        return _gather(flat, first, counts), np.diff(reached[np.searchsorted(edges, offsets)])
+        return runs_of(flat, first, counts), np.diff(reached[np.searchsorted(edges, offsets)])
 
 
 @functools.cache
@@ -240,7 +233,7 @@ def decode_texts(rows: DataFrame, tokenizer_file: str) -> DataFrame:
             raw = binary.buffers()[2]
             ids = np.frombuffer(raw, "<u4")[ends[0] // 4 : ends[-1] // 4] if raw is not None and raw.size else np.empty(0, np.uint32)
             reached = np.concatenate([[0], np.cumsum(sizes[ids])])[(ends - ends[0]) // 4]
-            out = pa.Array.from_buffers(pa.large_binary(), len(binary), [None, pa.py_buffer(reached.astype(np.int64)), pa.py_buffer(_gather(flat, begins[ids], sizes[ids]))])
+            out = pa.Array.from_buffers(pa.large_binary(), len(binary), [None, pa.py_buffer(reached.astype(np.int64)), pa.py_buffer(runs_of(flat, begins[ids], sizes[ids]))])
             try:
                 text = out.cast(pa.large_string())
             except pa.ArrowInvalid:

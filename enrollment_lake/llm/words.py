@@ -51,7 +51,7 @@ def _byte_values() -> np.ndarray:
     return mix(codes + np.uint64(0x9E3779B97F4A7C15))
 
 
-_RADIX = 0x5851F42D4C957F2D
+RADIX = 0x5851F42D4C957F2D
 _VALUES = _byte_values()
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -60,7 +60,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the odd radix and of its inverse modulo 2**64."""
     if len(_POWERS.get("up", ())) < n:
         size = max(n, SLICE_BYTES + 1)
-        for name, base in (("up", _RADIX), ("down", pow(_RADIX, -1, 1 << 64))):
+        for name, base in (("up", RADIX), ("down", pow(RADIX, -1, 1 << 64))):
             x = np.full(size, base, dtype=np.uint64)
             x[0] = 1
             _POWERS[name] = np.multiply.accumulate(x)
@@ -134,7 +134,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     total = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
-        total = total * np.uint64(_RADIX) + words[k : len(words) - size + 1 + k]
+        total = total * np.uint64(RADIX) + words[k : len(words) - size + 1 + k]
     return mix(total)
 
 
@@ -143,6 +143,12 @@ def distinct_sorted(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
+def runs_of(flat: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The runs ``flat[begins:begins + counts]``, one after another."""
+    reached = np.cumsum(counts)
+    return flat[np.repeat(begins - (reached - counts), counts) + np.arange(reached[-1] if len(reached) else 0)]
+
+
 def slices(batch: pa.RecordBatch, most_bytes: int = 8 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of at most ``most_bytes``, or of one row."""
     if batch.num_rows < 2 or batch.nbytes <= most_bytes:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 
-from enrollment_lake.llm.piece_codec import PieceCodec, codec, decode_pieces, encode_pieces
+from enrollment_lake.llm.piece_codec import PieceCodec, codec, decode_pieces, encode_pieces, part_search
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 # Texts made up for the test, with odd spacing, unknown characters and long runs.
@@ -22,6 +23,18 @@ def test_ids_equal_the_library():
         assert own.decode(own.encode(text)) == model.decode(model.encode(text))
 
 
+def test_many_parts_searched_at_once_equal_the_library():
+    import random
+
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    draw = random.Random(4)
+    # Texts made up for the test: random words over several scripts, with long runs and characters that are no pieces.
+    letters = [*"abcdefghilmnorstuvw", *"éèñßüç", *".,-#!'0123 \n\t", "日", "本", "語", "🙂", "\u0a13", "▁", " the ", "tion"]
+    texts = TEXTS + [None, ""] + ["".join(draw.choice(letters) for _ in range(draw.randint(1, 3000))) for _ in range(80)]
+    ids, counts = part_search(MODEL).encode(texts)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [model.encode(text or "") for text in texts]
+
+
 def test_unigram_path_is_the_best_of_all():
     pieces = [("<unk>", 0.0, "none")] + [(p, s, "text") for p, s in [("a", -3.0), ("b", -3.5), ("ab", -4.0), ("ba", -3.8), ("aba", -6.5), ("bab", -5.0)]]
     own = PieceCodec.of(pieces, 0, lambda text: text, merges=False)
