@@ -104,8 +104,8 @@ FROM students
 
 
 def _mode_sql(value: str, usable: str, order: str = "") -> str:
-    return f"""(SELECT {value} FROM facts f WHERE f.school_id = s.school_id AND {usable}
-        GROUP BY {value} ORDER BY {order}count(*) DESC, {value} LIMIT 1)"""
+    return f"""(SELECT school_id, {value} FROM (SELECT school_id, {value}, count(*) AS n FROM facts WHERE {usable} GROUP BY school_id, {value}) v
+        QUALIFY row_number() OVER (PARTITION BY school_id ORDER BY {order}n DESC, {value}) = 1)"""
 
 
 SCHOOL_REGISTER_SQL = f"""
@@ -114,10 +114,10 @@ WITH facts AS (
     UNION ALL
     SELECT CO_ENTIDADE, NO_ENTIDADE, CO_MUNICIPIO, TP_DEPENDENCIA, TP_LOCALIZACAO FROM ({STAGE_EXTRACT_CSV_SQL}) staged
 ), cities AS ({CITY_DIMENSION_SQL})
-SELECT school_id,
-       {_mode_sql("name", "name IS NOT NULL", "contains(name, chr(65533)), ")} AS school_name,
-       {_mode_sql("city", "city IN (SELECT city_id FROM cities)")} AS city_id,
-       {_mode_sql("administration", "administration IN ('1', '2', '3', '4')")} AS administration_code,
-       {_mode_sql("place", "place IN ('1', '2')")} AS location_code
+SELECT s.school_id, n.name AS school_name, c.city AS city_id, a.administration AS administration_code, p.place AS location_code
 FROM (SELECT DISTINCT school_id FROM facts WHERE school_id <> 'CO_ENTIDADE') s
+LEFT JOIN {_mode_sql("name", "name IS NOT NULL", "contains(name, chr(65533)), ")} n ON s.school_id = n.school_id
+LEFT JOIN {_mode_sql("city", "city IN (SELECT city_id FROM cities)")} c ON s.school_id = c.school_id
+LEFT JOIN {_mode_sql("administration", "administration IN ('1', '2', '3', '4')")} a ON s.school_id = a.school_id
+LEFT JOIN {_mode_sql("place", "place IN ('1', '2')")} p ON s.school_id = p.school_id
 """
