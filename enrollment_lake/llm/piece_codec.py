@@ -30,6 +30,8 @@ from enrollment_lake.llm.words import RADIX, mix, runs_of, slices
 SPACE = "▁"
 #: Neighbouring pieces remembered by a worker.
 MEMORY = 150_000
+#: Bytes of texts whose parts are searched together; the search needs about 50 times as much memory.
+SEARCH_BYTES = 1 << 20
 NO_PIECE = (False, False)
 #: Characters below this are looked up in a table of pairs.
 COMMON = 0x250
@@ -213,6 +215,7 @@ class PartSearch:
             for side in (0, 1) if g else ():
                 for at, (part, rank) in enumerate(g[side]):
                     self.parts[side, k, at], self.ranks[side, k, at] = order.get(part, -1), rank
+        codec.grown.clear()
         merges = sorted((order[p[:k]] * len(names) + order[p[k:]], -codec.scores[p]) for p in names for k in range(1, len(p)) if p[:k] in order and p[k:] in order)
         self.merges, self.merge_ranks = np.array([m[0] for m in merges], np.int64), np.array([m[1] for m in merges], float)
         pairs = np.array([[ord(a), ord(b)] for a, b in codec.joined], np.int64)
@@ -358,7 +361,7 @@ def encode_pieces(docs: DataFrame, model_file: str, merges: bool = True) -> Data
         own = codec(model_file, merges)
         together = part_search(model_file) if merges and own.bytes else None
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SEARCH_BYTES):
                 texts = part.column(1).to_pylist()
                 if together:
                     ids, counts = together.encode(texts)
