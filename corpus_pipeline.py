@@ -18,13 +18,14 @@ from enrollment_lake.sources.lake import scan_parquet, table_path
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and all columns as they are in one, so that no operator's own columns replace them."""
-    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    """``doc_id``, ``text`` and all other columns in one, so that no operator's own columns replace them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others, F.lit(True).alias("")).alias("document"))
 
 
 def _unpacked(rows: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
     """The documents of ``rows`` with the columns of ``docs``, and with a new ``text`` if one is given."""
-    new = {} if text is None else {"text": text}
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text") if text is None else text}
     if text is not None and "n_chars" in docs.columns:
         new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return rows.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
