@@ -3,9 +3,13 @@
 Documents are worked on in blocks. Each block sends its distinct n-grams, in ranges
 of their keys, to where all counts of a range are summed, and gets back the totals
 that differ from its own. A block so holds the part of the model that its texts can
-reach, and no task holds more than that or one range. The chance of a word after a
-context mixes the context's counts with the chance after the next shorter context,
-so a word never seen after a context backs off by that context's weight.
+reach, and no task holds more than that or one range.
+
+That part becomes an automaton. Its states are the n-grams seen in training that can
+stand before a word. A word leaves a state by the arc of the n-gram that it completes;
+if training holds no such n-gram, the state's failure arc leads to its next shorter
+suffix, at the cost of that state's back-off weight. One pass over the words carries
+the state along and gathers the log-probabilities.
 """
 
 from __future__ import annotations
@@ -20,9 +24,13 @@ from pyspark.sql import functions as F
 
 from enrollment_lake.llm.words import SPACED, mix, split_words, stored, text_buffer
 
-#: How many occurrences of a context the chances after the next shorter one weigh.
-PRIOR = 64.0
+#: After a context seen ``c`` times, the chances after the next shorter one weigh as much
+#: as ``SPREAD * c ** GROWTH`` occurrences: a context goes on meeting new words, but ever
+#: more rarely.
+SPREAD, GROWTH = 2.0, 0.75
 BLOCK_BYTES = 1 << 22
+#: Words that a pass reads one after another; it reads many such runs side by side.
+RUN = 1024
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x656E64)
 #: Bits of an n-gram's hash in its key, below its number of words. Among 10 billion
@@ -138,18 +146,66 @@ def _sum_counts(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "n_words": pa.array(fresh, pa.int64()), "at": pa.array(places, pa.binary()), "n": pa.array(counts, pa.binary())})
 
 
-def chances(grams: Grams, counts: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of every token by itself, with one added to all counts, and after its context."""
-    seen = counts[grams.at[0]]
-    alone = (seen + 1) / (total + distinct + 1)
-    chance = alone.copy()
-    for n, at in enumerate(grams.at[1:], 1):
-        here = np.flatnonzero(grams.before >= n)
-        context, seen_next = seen[here - 1], np.zeros(len(seen), np.int64)
-        seen_next[here] = counts[at]
-        chance[here] = (seen_next[here] + PRIOR * chance[here]) / (context + PRIOR)
-        seen = seen_next
-    return alone, chance
+class Automaton(NamedTuple):
+    """Log10 weights of a block's n-grams: as arcs to their last word, and as states left by the failure arc."""
+
+    arc: np.ndarray
+    failure: np.ndarray
+
+
+def backoff_share(seen: np.ndarray) -> np.ndarray:
+    """The share of chances that contexts seen so often leave to the next shorter context."""
+    spread = SPREAD * np.maximum(seen, 1) ** GROWTH
+    return spread / (spread + seen)
+
+
+def _places(grams: Grams) -> np.ndarray:
+    """For every length and token, the position in ``keys`` of the n-gram that ends there, or -1."""
+    places = np.full((len(grams.at), len(grams.before)), -1, np.int32)
+    for n, at in enumerate(grams.at):
+        places[n, grams.before >= n] = at
+    return places
+
+
+def build_automaton(places: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> Automaton:
+    """Weights such that the chances after every state sum to 1.
+
+    A single word's chance has one added to all counts. A longer n-gram's adds to its
+    own share of its context what the context leaves to the n-gram without its first word.
+    """
+    chance = (counts + 1) / (total + distinct + 1)
+    share = backoff_share(counts)
+    for n in range(1, len(places)):
+        ends = np.flatnonzero(places[n] >= 0)
+        gram, context, suffix = places[n, ends], places[n - 1, ends - 1], places[n - 1, ends]
+        chance[gram] = (1 - share[context]) * counts[gram] / np.maximum(counts[context], 1) + share[context] * chance[suffix]
+    return Automaton(np.log10(chance), np.log10(share))
+
+
+def traverse(model: Automaton, places: np.ndarray, before: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The log10 chance of every token, read from left to right.
+
+    The state is the n-gram that ends before the token, so its length tells it. Runs
+    start a state's length early, from the empty state, which leads to the same state.
+    """
+    longest, n_tokens = len(places) - 1, len(before)
+    starts = np.arange(0, n_tokens, RUN)
+    found, length = np.zeros((RUN, len(starts))), np.zeros(len(starts), np.int64)
+    for step in range(-longest, min(RUN, n_tokens)):
+        token = np.clip(starts + step, 0, n_tokens - 1)
+        length = np.minimum(length, before[token])
+        weight = np.zeros(len(starts))
+        for _ in range(longest):
+            lost = np.flatnonzero((counts[places[length, token]] == 0) & (length > 0))
+            if not len(lost):
+                break
+            weight[lost] += model.failure[places[length[lost] - 1, token[lost] - 1]]
+            length[lost] -= 1
+        arc = places[length, token]
+        if step >= 0:
+            found[step] = weight + model.arc[arc]
+        length = np.where(counts[arc] > 0, np.minimum(length + 1, longest), 0)
+    return found.T.ravel()[:n_tokens]
 
 
 def _score(order: int, total: int, distinct: int):
@@ -162,11 +218,12 @@ def _score(order: int, total: int, distinct: int):
                 counts = _own_counts(grams, held_out)
                 for at, n in zip(others.values.field("at"), others.values.field("n")) if others.is_valid else ():
                     counts[np.cumsum(_unpack(at)).astype(np.int64)] = _unpack(n)
-                alone, chance = chances(grams, counts, total, distinct)
+                places = _places(grams)
+                model = build_automaton(places, counts, total, distinct)
                 starts = np.concatenate([[0], grams.ends[:-1]])
                 per_text = lambda x: np.add.reduceat(x, starts)
                 known = per_text((counts[grams.at[0]] > 0).astype(np.int64))
-                columns = [grams.ends - starts, known, np.full(len(starts), total), per_text(np.log10(alone)), per_text(np.log10(chance))]
+                columns = [grams.ends - starts, known, np.full(len(starts), total), per_text(model.arc[places[0]]), per_text(traverse(model, places, grams.before, counts))]
                 yield pa.RecordBatch.from_arrays([doc_ids.values, held_out.values, *map(pa.array, columns)], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return run

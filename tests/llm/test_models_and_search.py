@@ -41,7 +41,10 @@ def _plain_model(tokens: list[list[str]], order: int = 3):
     def chance(context: tuple, word: str) -> float:
         if not context:
             return (counts[word,] + 1) / (total + len(words) + 1)
-        return (counts[*context, word] + backoff_lm.PRIOR * chance(context[1:], word)) / (counts[context] + backoff_lm.PRIOR)
+        if not counts[context]:
+            return chance(context[1:], word)
+        spread = backoff_lm.SPREAD * counts[context] ** backoff_lm.GROWTH
+        return (counts[*context, word] + spread * chance(context[1:], word)) / (counts[context] + spread)
 
     return chance, words, counts
 
