@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enrollment_lake.operators.joins import broadcast_if, stored_table_fits
-from enrollment_lake.plans import curation, deliveries, dependencies, dimensions, incremental, lake_run, privacy, quality, registers, repair, reports
+from enrollment_lake.plans import curation, deliveries, dependencies, dimensions, incremental, lake_run, privacy, quality, registers, repair, reports, school_names
 from enrollment_lake.sources import delimited, jdbc
 from enrollment_lake.streaming import micro_batches
-from enrollment_lake.plans.schema import ENROLLMENT_ROWS, EXTRACT_COLUMNS, EXTRACT_LINES, GEO_SHEET, STAGE_SHEET, STAGED_COLUMNS
+from enrollment_lake.plans.schema import ENROLLMENT_ROWS, EXTRACT_COLUMNS, EXTRACT_LINES, GEO_SHEET, SCHOOL_NAME_COLUMN, STAGE_SHEET, STAGED_COLUMNS
 from enrollment_lake.sources.lake import (
     drop_working_table,
     fresh_dir,
@@ -293,6 +294,11 @@ def anonymized_enrollment_release(spark: SparkSession, base_dir: str) -> DataFra
     return privacy.anonymized_enrollment_release(staged_rows(spark, base_dir))
 
 
+def disclosure_safe_city_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollments per city and ethnicity, without counts that would single out a few students."""
+    return privacy.disclosure_safe_city_counts(staged_rows(spark, base_dir))
+
+
 # --- data quality over the staged rows and sheets ----------------------------
 
 
@@ -496,6 +502,17 @@ def stage_extract_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def restore_damaged_school_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the raw extract files with damaged school names restored, and read the table back."""
+    path, working = job_dir(spark, "restored_names_extract", base_dir), fresh_dir(spark, "restored_names")
+    rows = staged_extract_rows(spark, base_dir)
+    replace_table(school_names.restored_names(rows.select(F.col(SCHOOL_NAME_COLUMN).alias("name"))), working)
+    restored = read_table(spark, working)
+    replace_table(school_names.restore_school_names(rows, broadcast_if(restored, stored_table_fits(restored))), path)
+    drop_working_table(spark, working)
+    return read_table(spark, path)
+
+
 def header_name_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each raw header field with its cleaned name and empty or colliding flags."""
     return delimited.header_name_cleanup(extract_lines(spark, base_dir))

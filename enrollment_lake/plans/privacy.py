@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrollment_lake.functions.codes import decode_ethnicity, decode_gender
+from enrollment_lake.functions.codes import ETHNICITY_LABELS, ETHNICITY_UNDECLARED, decode_ethnicity, decode_gender
 from enrollment_lake.operators.summaries import repeat_rows
 from enrollment_lake.plans.deliveries import LATEST_ENROLLMENTS_SQL, latest_enrollments
 
@@ -48,6 +48,46 @@ def anonymized_enrollment_release(rows: DataFrame, least: int = LEAST_STUDENTS)
     return repeat_rows(groups.where(F.size("students") >= least).select(*TRAITS, "rows"), "rows").select(*TRAITS)
 
 
+def _hide_second_in_place(cells: Column) -> Column:
+    """The cells of a place, the smallest visible one hidden too if just one is hidden."""
+    alone = F.size(F.filter(cells, lambda c: c["hidden"])) == 1
+    visible = F.filter(cells, lambda c: ~c["hidden"])
+    smallest = F.array_min(F.transform(visible, lambda c: F.struct((c["n"] == 0).alias("none"), c["n"].alias("n"), c["label"].alias("label"))))
+    hide = lambda c: c["hidden"] | F.coalesce(alone & (c["label"] == smallest["label"]), F.lit(False))
+    return F.transform(cells, lambda c: F.struct(c["label"].alias("label"), c["n"].alias("n"), hide(c).alias("hidden")))
+
+
+def _hide_second_in_states(places: DataFrame, n_labels: int) -> DataFrame:
+    """``places``, where a state with just one hidden cell of a label hides its smallest visible one too."""
+    cell = lambda k: F.col("cells")[k]
+    smallest = lambda k: F.min(F.when(~cell(k)["hidden"], F.struct((cell(k)["n"] == 0).alias("none"), cell(k)["n"].alias("n"), F.col("city_id").alias("city"))))
+    found = places.groupBy(F.col("state_id").alias("_state")).agg(*(F.when(F.count_if(cell(k)["hidden"]) == 1, smallest(k)).alias(f"_next_{k}") for k in range(n_labels)))
+    hide = lambda k: cell(k)["hidden"] | (F.col(f"_next_{k}").isNotNull() & F.col(f"_next_{k}.city").eqNullSafe(F.col("city_id")))
+    cells = F.array(*(F.struct(cell(k)["label"].alias("label"), cell(k)["n"].alias("n"), hide(k).alias("hidden")) for k in range(n_labels)))
+    return places.join(found, F.col("state_id").eqNullSafe(F.col("_state"))).select("state_id", "city_id", cells.alias("cells"))
+
+
+def disclosure_safe_city_counts(rows: DataFrame, least: int = LEAST_STUDENTS) -> DataFrame:
+    """Current enrollments per city and ethnicity, NULL where a small count could be read or derived.
+
+    Counts from 1 to ``least - 1`` are hidden. As totals per city, and per state and
+    ethnicity, are public, a single hidden count could be worked out from them: such a
+    city or state hides its smallest visible count too, zeros last, until none is left
+    with just one. Where nothing visible remains to hide, the total must be withheld.
+    """
+    labels = sorted([*ETHNICITY_LABELS.values(), ETHNICITY_UNDECLARED])
+    current = latest_enrollments(rows).select(F.col("CO_UF").alias("state_id"), F.col("CO_MUNICIPIO").alias("city_id"), decode_ethnicity("TP_COR_RACA").alias("label"))
+    counts = current.groupBy("state_id", "city_id").agg(*(F.count_if(F.col("label") == label).alias(f"_n_{k}") for k, label in enumerate(labels)))
+    cells = (F.struct(F.lit(label).alias("label"), F.col(f"_n_{k}").alias("n"), F.col(f"_n_{k}").between(1, least - 1).alias("hidden")) for k, label in enumerate(labels))
+    places, before = counts.select("state_id", "city_id", F.array(*cells).alias("cells")).checkpoint(), -1
+    n_hidden = F.coalesce(F.sum(F.size(F.filter("cells", lambda c: c["hidden"]))), F.lit(0))
+    while (now := places.agg(n_hidden).first()[0]) != before:
+        before = now
+        places = _hide_second_in_states(places.withColumn("cells", _hide_second_in_place(F.col("cells"))), len(labels)).checkpoint()
+    published = places.select("state_id", "city_id", F.explode("cells").alias("cell"))
+    return published.select("state_id", "city_id", F.col("cell.label").alias("student_ethnicity"), F.when(~F.col("cell.hidden"), F.col("cell.n")).alias("enrollments"))
+
+
 _KEYS_SQL = ", ".join(TRAITS)
 
 # Reference SQL (DuckDB dialect) over the staged tables.
