@@ -3,9 +3,9 @@
 Unrelated texts are all at a distance near 1 from any pivot document, so pivot
 documents alone cannot part a corpus. The first regions are therefore drawn by
 content: a document enters a region for each of about 50 ranges of hash values,
-named by the smallest shingle hashes in that range. Sets that differ in fewer
-shingles than there are ranges always share a region; for larger ones the odds of
-sharing none are below one in 10**15 per pair.
+named by the smallest shingle hashes in that range. The odds that two linked sets
+share no region are below one in 10**15 where most ranges hold a shingle. Sets of a
+few shingles leave most ranges empty; for those the odds are near one in 10**7.
 
 Within a region, 1 - similarity is a metric. Pivots divide the region into Voronoi
 cells, documents near a border are copied into the neighbouring cells as the
