@@ -192,6 +192,23 @@ def stage_extract_lines(
     )
 
 
+def with_line_value(
+    lines: DataFrame, column: str, name: str, file_col: str = "file_name", line_no_col: str = "line_no", line_col: str = "line"
+) -> DataFrame:
+    """All ``lines`` unchanged, with the value that staging reads from each for ``column`` as ``name``.
+
+    The value is NULL for headers and their repeats, blank lines, lines of a file
+    without a header, and where the field is missing or empty.
+    """
+    headers = file_headers(lines, file_col, line_no_col, line_col).dropDuplicates(["_file"])
+    side = headers.select("_file", "_header", (F.array_position("_names", F.lit(column)).cast("int") - 1).alias("_position"))
+    text = strip_carriage_return(line_col)
+    is_data = (F.col(line_no_col) > 1) & (text != "") & (text != F.col("_header"))
+    value = F.when(is_data, field_value(F.get(tokenize(text), F.col("_position"))))
+    joined = lines.join(bounded_broadcast(side, HEADER_BROADCAST_LIMIT), F.col(file_col) == F.col("_file"), "left")
+    return joined.withColumn(name, value).drop("_file", "_header", "_position")
+
+
 def header_name_cleanup(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no", line_col: str = "line") -> DataFrame:
     """Each header field as written, its cleaned name, and whether it is empty or collides."""
     fields = lines.filter(F.col(line_no_col) == 1).select(

@@ -150,6 +150,12 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current_copy(spark, folder))
 
 
+def has_previous_copy(spark: SparkSession, folder: str) -> bool:
+    """Whether the copy that the current one replaced still exists, complete or not."""
+    current = current_copy(spark, folder)
+    return any(path_exists(spark, path) for path in (f"{folder.rstrip('/')}/{copy}" for copy in COPIES) if path != current)
+
+
 def replace_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
     """Replace the table in ``folder`` as a whole, once ``df`` is completely written.
 
