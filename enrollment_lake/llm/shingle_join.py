@@ -2,10 +2,12 @@
 
 Unrelated texts are all at a distance near 1 from any pivot document, so pivot
 documents alone cannot part a corpus. The first regions are therefore drawn by
-content: a document enters a region for each of about 50 ranges of hash values,
-named by the smallest shingle hashes in that range. The odds that two linked sets
-share no region are below one in 10**15 where most ranges hold a shingle. Sets of a
-few shingles leave most ranges empty; for those the odds are near one in 10**7.
+content. A document of few shingles enters a region for every part of its set that a
+linked one may share, so no link between such documents is missed. Any other enters
+one for each of about 50 ranges of hash values, named by the smallest shingle hashes
+in that range. From a similarity of 0.8 on, the odds that two linked sets share no
+region are below one in 10**11 for the smallest of these, which have 8 shingles in
+common, and below one in 10**15 where most ranges hold a shingle.
 
 Within a region, 1 - similarity is a metric. Pivots divide the region into Voronoi
 cells, documents near a border are copied into the neighbouring cells as the
@@ -16,6 +18,8 @@ or ruled out rests on the full shingle sets.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
 from fractions import Fraction
 
@@ -31,6 +35,8 @@ from enrollment_lake.operators.joins import broadcast_if, stored_table_fits
 #: Shingles that one task joins at a time; larger regions are divided across tasks.
 REGION_SHINGLES = 4_000_000
 PIVOTS = 8
+#: A set with more parts to share than this isn't short.
+SHORT_PARTS = 32
 #: Documents that are compared directly instead of being divided further.
 LEAF = 48
 #: A cell that keeps more of its region than this isn't worth dividing again.
@@ -55,8 +61,35 @@ def _node(values: np.ndarray) -> int:
     return int(mix(mix(pair[:1]) + pair[1:]).view(np.int64)[0])
 
 
-def _regions(values: np.ndarray, ranges: int, taken: int) -> np.ndarray:
-    """Names of the regions that a set enters: per hash range, its smallest hashes there."""
+@functools.cache
+def shared_parts(size: int, similarity: Fraction) -> np.ndarray:
+    """One row per part of ``size`` shingles that a linked set may share, as a mask; none if the set isn't short."""
+    sizes = range(math.ceil(similarity * size), size + 1)
+    if sum(math.comb(size, n) for n in sizes) > SHORT_PARTS:
+        return np.zeros((0, size), bool)
+    return np.array([np.isin(np.arange(size), part) for n in sizes for part in itertools.combinations(range(size), n)])
+
+
+@functools.cache
+def short_limit(similarity: Fraction) -> int:
+    """The size from which on sets aren't short."""
+    return next((n for n in range(1, 64) if not len(shared_parts(n, similarity))), 64)
+
+
+def _regions(values: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Names of the regions that a set enters. A set that may link with short and longer ones enters both kinds."""
+    names, limit = [], short_limit(similarity)
+    if len(values) < limit:
+        parts = shared_parts(len(values), similarity)
+        total = np.where(parts, values, np.uint64(0)).sum(axis=1, dtype=np.uint64)
+        names.append(mix(mix(total) + np.bitwise_xor.reduce(np.where(parts, mix(values), np.uint64(0)), axis=1)).view(np.int64))
+    if len(values) >= similarity * limit:
+        names.append(_range_regions(values, *region_plan(similarity)))
+    return np.concatenate(names)
+
+
+def _range_regions(values: np.ndarray, ranges: int, taken: int) -> np.ndarray:
+    """Per hash range, a name for the smallest hashes that a set has there."""
     edges = np.array([(k << 64) // ranges for k in range(ranges)], np.uint64)
     begin = np.searchsorted(values, edges)
     end = np.append(begin[1:], len(values))
@@ -68,11 +101,11 @@ def _regions(values: np.ndarray, ranges: int, taken: int) -> np.ndarray:
     return name[begin < end].view(np.int64)
 
 
-def _describe(size: int, ranges: int, taken: int):
+def _describe(size: int, similarity: Fraction):
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column(2), size)
         nodes = pa.array([_node(s) if len(s) else None for s in sets], pa.int64())
-        regions = pa.array([_regions(s, ranges, taken) if len(s) else [] for s in sets], pa.list_(pa.int64()))
+        regions = pa.array([_regions(s, similarity) if len(s) else [] for s in sets], pa.list_(pa.int64()))
         return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), nodes, pa.array([len(s) for s in sets], pa.int64()), regions], names=["doc_id", "digest", "node", "n_shingles", "regions"])
 
     return convert
@@ -160,8 +193,11 @@ def _distances(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _divide(members: DataFrame, sets: DataFrame, similarity: Fraction, limit: int) -> tuple[DataFrame, list[DataFrame]]:
     """Divide regions of more than ``limit`` shingles into Voronoi cells until all fit a task; also the links to pivots found on the way.
 
-    A region that its pivots don't part is cut into blocks instead, and every pair
-    of blocks becomes a region.
+    Where nearly all of a region links with one pivot, as in a large group of copies,
+    that group is connected already. Only the others must still meet everyone: the
+    group is cut into blocks, and each block with the others becomes a region. A region
+    that its pivots don't part otherwise is cut into blocks too, and every pair of
+    blocks becomes a region.
     """
     ready, links = [], []
     radius = 1 - float(similarity) + 1e-9
@@ -186,6 +222,15 @@ def _divide(members: DataFrame, sets: DataFrame, similarity: Fraction, limit: in
         near = stored(near.withColumn("apart", 1 - F.col("common") / (F.col("n") + F.col("pivot_n") - F.col("common"))), "pivot_distances")
         linked = F.col("common") * similarity.denominator >= (F.col("n") + F.col("pivot_n") - F.col("common")) * similarity.numerator
         links.append(near.where(linked).select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+        near = near.withColumn("open", F.when(linked, 0).otherwise(F.col("n")))
+        hubs = near.groupBy("region", "pivot").agg(F.sum("open").alias("left")).groupBy("region").agg(F.min(F.struct("left", "pivot")).alias("hub"))
+        hubs = stored(hubs.where(F.col("hub.left") <= limit // 2).select("region", "hub.*").withColumnRenamed("pivot", "hub"), "hubs")
+        around = near.join(hubs.where("left > 0"), "region").where("pivot = hub").join(weights.select("region", "weight"), "region")
+        everywhere = (F.col("open") > 0) | (F.col("node") == F.col("hub"))
+        block = F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
+        around = around.select("region", "node", "n", F.explode(block).alias("block"))
+        ready.append(around.select(F.xxhash64("region", "block").alias("region"), "node", "n", F.lit(None).cast("long").alias("parent_weight")))
+        near = near.join(hubs.select("region"), "region", "left_anti")
         least = near.groupBy("region", "node").agg(F.min("apart").alias("least"))
         cells = near.join(least, ["region", "node"]).where(F.col("apart") <= F.col("least") + 2 * radius).join(weights.select("region", "weight"), "region")
         members = stored(cells.select(F.xxhash64("region", "cell").alias("region"), "node", "n", F.col("weight").alias("parent_weight")), "cells")
@@ -209,7 +254,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
     """
     similarity = Fraction(similarity)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("digest"), "text")
-    table = stored(map_batches(rows, "doc_id long, digest long, node long, n_shingles long, regions array<long>", _describe(shingle_words, *region_plan(similarity))), "shingle_regions")
+    table = stored(map_batches(rows, "doc_id long, digest long, node long, n_shingles long, regions array<long>", _describe(shingle_words, similarity)), "shingle_regions")
 
     entries = table.where("node is not null").select("node", F.explode("regions").alias("region"))
     # A region is named after its smallest member, and that one after its own smallest neighbour,

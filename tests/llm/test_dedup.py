@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
+from enrollment_lake.llm import shingle_join
 from enrollment_lake.llm.components import connected_components
 from enrollment_lake.llm.line_dedup import BLANKS, drop_repeated_lines
-from enrollment_lake.llm.shingle_join import near_copy_groups
+from enrollment_lake.llm.shingle_join import _regions, near_copy_groups, short_limit
 from tests.llm.corpus import DOCS, SPACED, lower, texts
 
 
@@ -44,6 +48,45 @@ def test_near_copies_equal_all_pairs(spark, words, similarity, limit):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == expected
 
 
+@pytest.mark.parametrize("similarity", [Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+def test_linked_short_sets_always_share_a_region(similarity):
+    draw = np.random.default_rng(3)
+    new = lambda n: draw.integers(0, 1 << 63, n, np.uint64)
+    for size in range(1, short_limit(similarity)):
+        for _ in range(300):
+            common = new(draw.integers(math.ceil(similarity * size), size + 1))
+            extra = new(size - len(common))
+            here = draw.integers(0, len(extra) + 1)
+            a, b = (np.sort(np.concatenate([common, part])) for part in (extra[:here], extra[here:]))
+            assert len(np.intersect1d(_regions(a, similarity), _regions(b, similarity)))
+
+
+def test_a_large_group_of_copies_grows_in_proportion(spark, monkeypatch):
+    draw = random.Random(5)
+    words = [f"w{k}" for k in range(100)]
+    docs = []
+    for k in range(400):
+        changed = list(words)
+        changed[draw.randrange(100)] = f"x{k}"
+        docs.append((k, " ".join(changed)))
+    # Linked with some members of the group, but not with its typical ones.
+    docs += [(400 + k, " ".join(words[: 79 + k] + [f"y{k}-{n}" for n in range(3)])) for k in range(3)]
+    placed, divide = [], shingle_join._divide
+    def counted(*given):
+        members, links = divide(*given)
+        placed.append(members.count())
+        return members, links
+    monkeypatch.setattr(shingle_join, "_divide", counted)
+    found = near_copy_groups(spark.createDataFrame(docs, "doc_id long, text string"), region_shingles=2_000).collect()
+    sets = [{tuple(t.split(" ")[i : i + 5]) for i in range(len(t.split(" ")) - 4)} for _, t in docs]
+    pairs = [(a, b) for a in range(len(docs)) for b in range(a) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    root, least = groups_of(pairs, range(len(docs))), {}
+    for k in range(len(docs)):
+        least.setdefault(root[k], k)
+    assert {r.doc_id: r.component_id for r in found} == {k: least[root[k]] for k in range(len(docs))}
+    assert placed[0] < 3 * len(docs)
+
+
 def test_near_copies_of_nothing(spark):
     assert near_copy_groups(spark.createDataFrame([], DOCS)).count() == 0
 
