@@ -60,8 +60,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth lies in benchmark passages, without these passages; a NULL text stays."""
-    found = decontamination.benchmark_overlap(_packed(docs), scan_parquet(spark, table_path(sf_dir, "benchmark")))
-    return _unpacked(found.where(~decontamination.is_contaminated()), docs, decontamination.cut_spans("text", "hit_spans"))
+    found = decontamination.benchmark_overlap(_packed(docs), scan_parquet(spark, table_path(sf_dir, "benchmark")), cut=True)
+    return _unpacked(found.where(~decontamination.is_contaminated()), docs, F.col("text"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,18 +13,17 @@ from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from enrollment_lake.llm.words import ALPHANUMERIC, split_words, text_buffer
+from enrollment_lake.llm.words import ALPHANUMERIC, slices, split_words, text_buffer
 
 #: Characters of benchmark text searched in one pass; a larger benchmark takes several.
 PASS_CHARS = 32_000_000
 #: Bytes of document text in one shard's index.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 #: Every so many text positions one is kept with its suffix.
 SAMPLE_EVERY = 8
 
@@ -181,7 +180,7 @@ def _merged(spans: list[list[dict]]) -> list[dict]:
     return out
 
 
-def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, text: str = "text", pass_chars: int = PASS_CHARS) -> DataFrame:
+def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, text: str = "text", pass_chars: int = PASS_CHARS, cut: bool = False) -> DataFrame:
     """``docs`` with the benchmark passages that each text holds.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits
@@ -193,7 +192,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, text:
     words; an item without an id is searched, but not named in ``hit_items``. Without items nothing is hit.
 
     The items are broadcast in portions of at most ``pass_chars`` characters (or
-    one item); each portion takes one search of every shard.
+    one item); each portion takes one search of every shard. With ``cut``, the texts
+    come back without their ``hit_spans``.
     """
     spark = docs.sparkSession
     items = items.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
@@ -205,11 +205,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, text:
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k) if passes > 1 else items
         shared = spark.sparkContext.broadcast(phrases_of([tuple(x) for x in part.collect()], window))
-        found = found.mapInArrow(_searcher(shared, text, first=k == 0), T.StructType(rest + OVERLAP_FIELDS))
+        found = found.mapInArrow(_searcher(shared, text, first=k == 0, cut=cut and k == passes - 1), T.StructType(rest + OVERLAP_FIELDS))
     return found
 
 
-def _searcher(shared, text: str, first: bool):
+def _searcher(shared, text: str, first: bool, cut: bool):
     def convert(batches: list[pa.RecordBatch]):
         table = pa.Table.from_batches(batches)
         n_words, n_hit, items, spans = search_shard(table[text], shared.value)
@@ -218,6 +218,9 @@ def _searcher(shared, text: str, first: bool):
             spans = [_merged([a, b]) for a, b in zip(spans, table["hit_spans"].to_pylist())]
             n_hit = _words_in(table[text], spans)
             table = table.drop_columns([f.name for f in OVERLAP_FIELDS])
+        if cut:
+            column = pa.array(map(_without, table[text].to_pylist(), spans), table.schema.field(text).type)
+            table = table.set_column(table.schema.get_field_index(text), table.schema.field(text), column)
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for field, values, kind in zip(OVERLAP_FIELDS, (n_words, n_hit, items, spans), (pa.int64(), pa.int64(), pa.list_(pa.string()), span)):
             table = table.append_column(field.name, pa.array(values, kind))
@@ -225,7 +228,7 @@ def _searcher(shared, text: str, first: bool):
 
     def run(batches):
         held, size = [], 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, SHARD_BYTES)):
             if batch.num_rows:
                 held.append(batch)
                 size += batch.nbytes
@@ -244,20 +247,13 @@ def _words_in(column: pa.ChunkedArray, spans: list[list[dict]]) -> list[int]:
     return [sum(int(np.searchsorted(starts, at + x["end"]) - np.searchsorted(starts, at + x["start"])) for x in part) for at, part in zip(offsets, spans)]
 
 
-@F.pandas_udf(T.StringType())
-def cut_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
-    """``text`` without its ``hit_spans``; NULL stays NULL."""
-
-    def cut(value, parts):
-        if value is None or parts is None or not len(parts):
-            return value
-        raw, out, at = value.encode(), [], 0
-        for x in parts:
-            out.append(raw[at : x["start"]])
-            at = x["end"]
-        return b"".join([*out, raw[at:]]).decode()
-
-    return pd.Series([cut(a, b) for a, b in zip(text, spans)], dtype=object)
+def _without(text: str | None, spans: list[dict]) -> str | None:
+    """``text`` without ``spans``; NULL stays NULL."""
+    if text is None or not spans:
+        return text
+    raw = text.encode()
+    edges = [0, *(x[k] for x in spans for k in ("start", "end")), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
 
 
 def is_contaminated() -> Column:

@@ -160,13 +160,13 @@ def slices(batch: pa.RecordBatch, most_bytes: int = 8 * SLICE_BYTES) -> Iterator
 
 
 def map_batches(df: DataFrame, schema: str, convert: Callable[[pa.RecordBatch], pa.Table | pa.RecordBatch | None]) -> DataFrame:
-    """``df`` with every Arrow batch converted; ``None`` yields no rows."""
+    """``df`` with every Arrow batch converted, a slice at a time; ``None`` yields no rows."""
 
     def run(batches):
         for batch in batches:
-            out = convert(batch)
-            if out is not None and out.num_rows:
-                yield from out.to_batches() if isinstance(out, pa.Table) else [out]
+            for out in map(convert, slices(batch)):
+                if out is not None and out.num_rows:
+                    yield from out.to_batches() if isinstance(out, pa.Table) else [out]
 
     return df.mapInArrow(run, schema)
 

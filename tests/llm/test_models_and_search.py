@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrollment_lake.llm import backoff_lm, licenses
-from enrollment_lake.llm.decontamination import benchmark_overlap, cut_spans
+from enrollment_lake.llm.decontamination import benchmark_overlap
 from enrollment_lake.llm.quality import quality_scores
 from enrollment_lake.llm.vector_topk import top_inner_products
 from tests.llm.corpus import DOCS, SPACED, lower, texts
@@ -107,10 +107,11 @@ def test_benchmark_passages_equal_a_plain_search(spark, pass_chars):
                     hit.update(range(k, k + len(phrase)))
                     names |= own
         expected[doc, len(w), len(hit), tuple(sorted(names))] += 1
-    found = benchmark_overlap(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"), pass_chars=pass_chars)
-    rows = found.withColumn("rest", cut_spans("text", "hit_spans")).collect()
+    found = benchmark_overlap(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"), pass_chars=pass_chars, cut=True)
+    rows = found.collect()
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.hit_items)) for r in rows) == expected
-    assert all(len(words.findall(lower(r.rest))) == r.n_words - r.n_hit for r in rows)
+    assert all(len(words.findall(lower(r.text))) == r.n_words - r.n_hit for r in rows)
+    assert sum(r.text is None for r in rows) == sum(text is None for _, text, _ in docs)
 
 
 def test_passages_of_items_without_an_id_are_hits(spark):
