@@ -2,12 +2,13 @@
 
 Unrelated texts are all at a distance near 1 from any pivot document, so pivot
 documents alone cannot part a corpus. The first regions are therefore drawn by
-content. A document of few shingles enters a region for every part of its set that a
-linked one may share, so no link between such documents is missed. Any other enters
-one for each of about 50 ranges of hash values, named by the smallest shingle hashes
-in that range. From a similarity of 0.8 on, the odds that two linked sets share no
-region are below one in 10**11 for the smallest of these, which have 8 shingles in
-common, and below one in 10**15 where most ranges hold a shingle.
+content, each named by several shingles, so that a phrase that many texts hold does not
+bring them together. A document of very few shingles enters a region for every part of its
+set that a linked one may share. Up to some hundred shingles, the hash values are cut into
+more ranges than two linked sets can differ in, so that the sets are equal in at least one
+range and share its region for certain. Any larger document enters one region for each of
+about 50 ranges, named by the smallest shingle hashes in that range. From a similarity of
+0.8 on, the odds that two such linked sets share no region are below one in 10**12.
 
 Within a region, 1 - similarity is a metric. Pivots divide the region into Voronoi
 cells, documents near a border are copied into the neighbouring cells as the
@@ -37,6 +38,10 @@ REGION_SHINGLES = 4_000_000
 PIVOTS = 8
 #: A set with more parts to share than this isn't short.
 SHORT_PARTS = 32
+#: A set whose hash values are cut into more ranges than this is long.
+MEDIUM_RANGES = 64
+#: Shingles that a range needs to name a region, unless no other range is sure to be shared.
+NAMING = 3
 #: Documents that are compared directly instead of being divided further.
 LEAF = 48
 #: A cell that keeps more of its region than this isn't worth dividing again.
@@ -76,20 +81,64 @@ def short_limit(similarity: Fraction) -> int:
     return next((n for n in range(1, 64) if not len(shared_parts(n, similarity))), 64)
 
 
+@functools.cache
+def size_classes(similarity: Fraction) -> list[tuple[int, int, np.ndarray]]:
+    """Classes of the larger of two linked sets of medium size: its greatest size, the ranges that are equal at least, and where ranges begin.
+
+    Below a similarity of 0.8 ranges would hold too few shingles, and there are no classes.
+    """
+    classes, top = [], short_limit(similarity) - 1
+    while similarity >= Fraction(4, 5) and top < 512:
+        top = max(top + 1, top * 5 // 4)
+        differing = math.floor(2 * top * (1 - similarity) / (1 + similarity))
+        equal = 2 + differing // 8 if differing else 1
+        ranges = differing + equal
+        if ranges > MEDIUM_RANGES:
+            break
+        classes.append((top, equal, np.array([(k << 64) // ranges for k in range(ranges)], np.uint64)))
+    return classes
+
+
+def medium_limit(similarity: Fraction) -> int:
+    """The size below which linked sets share a region for certain."""
+    classes = size_classes(similarity)
+    return classes[-1][0] + 1 if classes else short_limit(similarity)
+
+
 def _regions(values: np.ndarray, similarity: Fraction) -> np.ndarray:
-    """Names of the regions that a set enters. A set that may link with short and longer ones enters both kinds."""
-    names, limit = [], short_limit(similarity)
-    if len(values) < limit:
-        parts = shared_parts(len(values), similarity)
+    """Names of the regions that a set enters, for every kind of set that it may link with."""
+    names, size = [], len(values)
+    if size < short_limit(similarity):
+        parts = shared_parts(size, similarity)
         total = np.where(parts, values, np.uint64(0)).sum(axis=1, dtype=np.uint64)
         names.append(mix(mix(total) + np.bitwise_xor.reduce(np.where(parts, mix(values), np.uint64(0)), axis=1)).view(np.int64))
-    if len(values) >= similarity * limit:
-        names.append(_range_regions(values, *region_plan(similarity)))
+    largest, below = math.floor(size / similarity), short_limit(similarity) - 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
+    for top, equal, edges in size_classes(similarity):
+        if size <= top and below < largest:
+            names.append(_equal_ranges(values, sums, top, equal, edges))
+        below = top
+    if size >= similarity * medium_limit(similarity):
+        names.append(_range_regions(values, *region_plan(similarity), NAMING if size_classes(similarity) else 1))
     return np.concatenate(names)
 
 
-def _range_regions(values: np.ndarray, ranges: int, taken: int) -> np.ndarray:
-    """Per hash range, a name for the smallest hashes that a set has there."""
+def _equal_ranges(values: np.ndarray, sums: np.ndarray, top: int, equal: int, edges: np.ndarray) -> np.ndarray:
+    """Names for all shingles of a range, such that two sets with ``equal`` equal ranges have a name in common.
+
+    Ranges of few shingles are left out, unless they may be all that is equal.
+    """
+    begin = np.searchsorted(values, edges)
+    end = np.append(begin[1:], len(values))
+    count = end - begin
+    name = mix(mix(sums[end] - sums[begin]) + np.arange(len(edges), dtype=np.uint64) + np.uint64(top << 16)).view(np.int64)
+    few = count < NAMING
+    found = name[(count > 0) & ~few] if few.sum() < equal else name[count > 0]
+    return np.append(found, top) if (count == 0).sum() >= equal else found
+
+
+def _range_regions(values: np.ndarray, ranges: int, taken: int, naming: int) -> np.ndarray:
+    """Per hash range with enough shingles, a name for the smallest hashes that a set has there."""
     edges = np.array([(k << 64) // ranges for k in range(ranges)], np.uint64)
     begin = np.searchsorted(values, edges)
     end = np.append(begin[1:], len(values))
@@ -98,7 +147,7 @@ def _range_regions(values: np.ndarray, ranges: int, taken: int) -> np.ndarray:
     name = np.arange(ranges, dtype=np.uint64)
     for k in range(taken):
         name = mix(name + picked[:, k])
-    return name[begin < end].view(np.int64)
+    return name[end - begin >= naming].view(np.int64)
 
 
 def _describe(size: int, similarity: Fraction):

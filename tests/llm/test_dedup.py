@@ -13,7 +13,7 @@ import pytest
 from enrollment_lake.llm import shingle_join
 from enrollment_lake.llm.components import connected_components
 from enrollment_lake.llm.line_dedup import BLANKS, drop_repeated_lines
-from enrollment_lake.llm.shingle_join import _regions, near_copy_groups, short_limit
+from enrollment_lake.llm.shingle_join import _regions, medium_limit, near_copy_groups, short_limit
 from tests.llm.corpus import DOCS, SPACED, lower, texts
 
 
@@ -61,6 +61,28 @@ def test_linked_short_sets_always_share_a_region(similarity):
             assert len(np.intersect1d(_regions(a, similarity), _regions(b, similarity)))
 
 
+@pytest.mark.parametrize("similarity", [Fraction(4, 5), Fraction(9, 10)])
+def test_linked_sets_of_medium_size_always_share_a_region(similarity):
+    draw = np.random.default_rng(6)
+    new = lambda n: draw.integers(0, 1 << 64, n, np.uint64)
+    for size in range(short_limit(similarity), medium_limit(similarity)):
+        for _ in range(10):
+            common = new(math.ceil(similarity * size))
+            extra = new(size - len(common))
+            here = draw.integers(0, len(extra) + 1)
+            a, b = (np.sort(np.concatenate([common, part])) for part in (extra[:here], extra[here:]))
+            assert len(np.intersect1d(_regions(a, similarity), _regions(b, similarity)))
+
+
+def test_common_phrases_do_not_bring_unrelated_texts_together():
+    draw = np.random.default_rng(4)
+    new = lambda n: draw.integers(0, 1 << 64, n, np.uint64)
+    common, entered = new(4), Counter()
+    for size in draw.integers(25, 500, 2000):
+        entered.update(_regions(np.sort(np.concatenate([common, new(size)])), Fraction(9, 10)).tolist())
+    assert max(entered.values()) < 20
+
+
 def test_a_large_group_of_copies_grows_in_proportion(spark, monkeypatch):
     draw = random.Random(5)
     words = [f"w{k}" for k in range(100)]
