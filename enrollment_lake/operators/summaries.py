@@ -17,6 +17,34 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+#: Rows that one task should sort or keep in a table of groups.
+TASK_ROWS = 250_000
+#: With more partitions than this, a task sorts its rows in memory before it sends them.
+UNSORTED_PARTITIONS = 200
+#: Key buckets that are counted to find frequent keys.
+KEY_BUCKETS = 1 << 20
+
+
+def aggregate_by(df: DataFrame, keys: Sequence[str], *aggregates: Column, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``df.groupBy(*keys).agg(*aggregates)`` for nearly as many groups as rows, in tasks of bounded size.
+
+    Combining before the shuffle saves little there, yet every task would hold all rows of
+    its file split. Larger tables are dealt by key first, over as many tasks as they need.
+    Rows of frequent keys are dealt evenly instead and combined before their shuffle.
+    """
+    rows = df.count()
+    if rows <= 4 * task_rows:
+        return df.groupBy(*keys).agg(*aggregates)
+    tasks = max(min(rows // task_rows, UNSORTED_PARTITIONS), rows // (4 * task_rows), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bucket = F.pmod(F.xxhash64(*_cols(keys)), F.lit(KEY_BUCKETS))
+    frequent = [r.bucket for r in df.groupBy(bucket.alias("bucket")).count().where(F.col("count") > task_rows).collect()]
+    if not frequent:
+        return df.repartition(tasks, *_cols(keys)).groupBy(*keys).agg(*aggregates)
+    others = df.where(~bucket.isin(frequent)).repartition(tasks, *_cols(keys)).groupBy(*keys).agg(*aggregates)
+    dealt = df.where(bucket.isin(frequent)).repartition(tasks, F.monotonically_increasing_id())
+    return others.union(dealt.groupBy(*keys).agg(*aggregates))
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Deduplicate on all projected columns (NULL equals NULL)."""
     return df.select(*columns).distinct()

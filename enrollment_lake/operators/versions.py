@@ -2,8 +2,8 @@
 
 Picking the latest (or earliest) row per key is an aggregation of a packed
 struct ordered by the tie-break columns first. Unlike a window per key, the
-aggregation combines map-side: a key carried by a third of all rows reaches
-the final task as one partial row per map task.
+aggregation combines the rows of a frequent key before their shuffle: a key carried
+by a third of all rows reaches the final task as one partial row per task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from enrollment_lake.operators.summaries import aggregate_by
+
 _PACKED = "_version"
 
 
@@ -30,7 +32,7 @@ def latest_by_key(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFra
 
     Exact repeats collapse; all columns are copied unchanged, in input order.
     """
-    out = df.groupBy(key).agg(F.max(_packed(df, key, order_cols)).alias(_PACKED))
+    out = aggregate_by(df, [key], F.max(_packed(df, key, order_cols)).alias(_PACKED))
     return _unpack(out, df.columns, key)
 
 
