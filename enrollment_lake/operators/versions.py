@@ -38,7 +38,7 @@ def latest_by_key(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFra
 
 def earliest_by_key(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
     """One row per ``key``: the smallest by ``order_cols`` (then by the other columns)."""
-    out = df.groupBy(key).agg(F.min(_packed(df, key, order_cols)).alias(_PACKED))
+    out = aggregate_by(df, [key], F.min(_packed(df, key, order_cols)).alias(_PACKED))
     return _unpack(out, df.columns, key)
 
 
