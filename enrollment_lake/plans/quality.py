@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from enrollment_lake.functions.codes import decode_ethnicity, decode_gender
 from enrollment_lake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, stored_table_fits
-from enrollment_lake.operators.summaries import count_by
+from enrollment_lake.operators.summaries import aggregate_by, count_by
 from enrollment_lake.plans.dimensions import (
     CITY_DIMENSION_SQL,
     DIMENSIONS_CTE,
@@ -289,7 +289,7 @@ def embedded_header_rows(rows: DataFrame) -> DataFrame:
 def exact_duplicate_rows(rows: DataFrame) -> DataFrame:
     """Whole rows occurring more than once (NULL equals NULL), with their copy count."""
     return (
-        count_by(rows, rows.columns, "copies")
+        aggregate_by(rows, rows.columns, F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
         .select("ID_MATRICULA", "source_file", "received_at", "copies")
     )
@@ -297,7 +297,7 @@ def exact_duplicate_rows(rows: DataFrame) -> DataFrame:
 
 def duplicate_enrollment_ids(rows: DataFrame) -> DataFrame:
     """Enrollment ids carried by two or more distinct whole rows."""
-    versions = count_by(rows, rows.columns, "_copies")
+    versions = aggregate_by(rows, rows.columns, F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(F.col("ID_MATRICULA").alias("enrollment_id"))
         .agg(
