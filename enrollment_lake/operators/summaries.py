@@ -25,23 +25,37 @@ UNSORTED_PARTITIONS = 200
 KEY_BUCKETS = 1 << 20
 
 
-def aggregate_by(df: DataFrame, keys: Sequence[str], *aggregates: Column, task_rows: int = TASK_ROWS) -> DataFrame:
+def bounded_tasks(df: DataFrame, rows: int, task_rows: int = TASK_ROWS) -> int:
+    """Over how many tasks the ``rows`` of a larger table are dealt, about ``task_rows`` each and never over four times that."""
+    return max(min(rows // task_rows, UNSORTED_PARTITIONS), rows // (4 * task_rows), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def frequent_keys(df: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> Column | None:
+    """Whether a row's key is too frequent for one task, with a few others that share its bucket; None if no key is."""
+    bucket = F.pmod(F.xxhash64(*_cols(keys)), F.lit(KEY_BUCKETS))
+    frequent = [r.bucket for r in df.groupBy(bucket.alias("bucket")).count().where(F.col("count") > task_rows).collect()]
+    return bucket.isin(frequent) if frequent else None
+
+
+def aggregate_by(df: DataFrame, keys: Sequence[str], *aggregates: Column, task_rows: int = TASK_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """``df.groupBy(*keys).agg(*aggregates)`` for nearly as many groups as rows, in tasks of bounded size.
 
     Combining before the shuffle saves little there, yet every task would hold all rows of
     its file split. Larger tables are dealt by key first, over as many tasks as they need.
     Rows of frequent keys are dealt evenly instead and combined before their shuffle.
+    If ``df`` takes long to work out, give the rows it was made from as ``counted``: with
+    the same keys, each at least as often.
     """
-    rows = df.count()
+    counted = df if counted is None else counted
+    rows = counted.count()
     if rows <= 4 * task_rows:
         return df.groupBy(*keys).agg(*aggregates)
-    tasks = max(min(rows // task_rows, UNSORTED_PARTITIONS), rows // (4 * task_rows), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bucket = F.pmod(F.xxhash64(*_cols(keys)), F.lit(KEY_BUCKETS))
-    frequent = [r.bucket for r in df.groupBy(bucket.alias("bucket")).count().where(F.col("count") > task_rows).collect()]
-    if not frequent:
+    tasks = bounded_tasks(df, rows, task_rows)
+    frequent = frequent_keys(counted, keys, task_rows)
+    if frequent is None:
         return df.repartition(tasks, *_cols(keys)).groupBy(*keys).agg(*aggregates)
-    others = df.where(~bucket.isin(frequent)).repartition(tasks, *_cols(keys)).groupBy(*keys).agg(*aggregates)
-    dealt = df.where(bucket.isin(frequent)).repartition(tasks, F.monotonically_increasing_id())
+    others = df.where(~frequent).repartition(tasks, *_cols(keys)).groupBy(*keys).agg(*aggregates)
+    dealt = df.where(frequent).repartition(tasks, F.monotonically_increasing_id())
     return others.union(dealt.groupBy(*keys).agg(*aggregates))
 
 

@@ -107,3 +107,22 @@ def test_known_dependencies_are_found(spark):
     rows = [("c1", "s1", None), ("c1", "s1", None), ("c1", "s2", None), ("c2", "s1", None), (None, "s1", None), ("c3", None, None)]
     found = {(r.determinant, r.dependent): tuple(r)[2:] for r in dependencies.table_dependencies(spark.createDataFrame(rows, "city string, state string, note string")).collect()}
     assert found == {("city", "state"): (5, 3, 1), ("state", "city"): (5, 2, 2), ("city", "note"): (5, 3, 0), ("state", "note"): (5, 2, 0), ("note", "city"): (0, 0, 0), ("note", "state"): (0, 0, 0)}
+
+
+def test_dependencies_of_ids_are_summed_up_where_their_rows_are(spark):
+    # Made-up enrollments: many ids, one of them and NULL too frequent for one task.
+    rows = [(f"p{n % 900}", f"e{n}", f"s{n % 7}", None if n % 5 else "y") for n in range(1000)]
+    rows += [("often", f"e{n}", f"s{n % 3}", "y") for n in range(300)] + [(None, f"e{n % 9}", "s1", None) for n in range(200)]
+    table = spark.createDataFrame(rows, "pupil string, enrollment string, state string, flag string")
+    found = dependencies.table_dependencies(table, task_rows=150)
+    expected = set()
+    for i, determinant in enumerate(table.columns):
+        for j, dependent in enumerate(table.columns):
+            values: dict[str, Counter] = {}
+            for row in rows:
+                if row[i] is not None:
+                    values.setdefault(row[i], Counter())[row[j]] += 1
+            if i != j:
+                n = sum(c.total() for c in values.values())
+                expected.add((determinant, dependent, n, len(values), n - sum(max(c.values()) for c in values.values())))
+    assert {tuple(r) for r in found.collect()} == expected
