@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from enrollment_lake.functions.codes import ETHNICITY_LABELS, GENDER_LABELS, decode_ethnicity, decode_gender, parse_age
 from enrollment_lake.operators.joins import broadcast_if, stored_table_fits
+from enrollment_lake.operators.summaries import aggregate_by
 from enrollment_lake.plans.deliveries import LATEST_ENROLLMENTS_SQL, latest_enrollments
 from enrollment_lake.plans.dimensions import CITY_DIMENSION_SQL, city_dimension
 from enrollment_lake.plans.schema import SCHOOL_NAME_COLUMN
@@ -28,21 +29,24 @@ def student_register(rows: DataFrame) -> DataFrame:
     """One record per student id, from the latest version of each of their enrollments.
 
     Gender, ethnicity and age each come from the most recently received row with a
-    usable value. Everything is one aggregation, combined before the shuffle.
+    usable value. Everything is one aggregation, in tasks of bounded size.
     """
     code = lambda c, codes: F.when(F.col(c).isin(list(codes)), F.col(c).try_cast("int"))
     age = parse_age("NU_IDADE")
     flag = F.col("IN_NECESSIDADE_ESPECIAL")
-    students = latest_enrollments(rows).groupBy(F.col("ID_ALUNO").alias("student_id")).agg(
+    students = aggregate_by(
+        latest_enrollments(rows),
+        ["ID_ALUNO"],
         _newest(code("TP_SEXO", GENDER_LABELS)).alias("gender"),
         _newest(code("TP_COR_RACA", ETHNICITY_LABELS)).alias("ethnicity"),
         _newest(F.when(age <= OLDEST_AGE, age)).alias("student_age"),
         F.max(F.when(flag == "1", True).when(flag == "0", False)).alias("has_special_needs"),
         F.count("*").alias("enrollments"),
         F.sort_array(F.collect_set("CO_ENTIDADE")).alias("school_ids"),
+        counted=rows,
     )
     return students.select(
-        "student_id",
+        F.col("ID_ALUNO").alias("student_id"),
         decode_gender(F.col("gender").cast("string")).alias("student_gender"),
         decode_ethnicity(F.col("ethnicity").cast("string")).alias("student_ethnicity"),
         "student_age",

@@ -22,3 +22,10 @@ def test_frequent_keys_are_combined_before_their_shuffle(spark):
     found = aggregate_by(spark.createDataFrame(rows, "key string, n long"), ["key"], F.count("*").alias("n"), task_rows=100)
     assert Counter({r.key: r.n for r in found.collect()}) == Counter(key for key, _ in rows)
     assert found.count() == 502
+
+
+def test_rows_may_be_counted_before_they_are_worked_out(spark):
+    made_from = spark.createDataFrame([(f"k{n % 900}", n) for n in range(2000)], "key string, n long")
+    found = aggregate_by(made_from.where("n < 950"), ["key"], F.count("*").alias("n"), task_rows=50, counted=made_from)
+    assert {r.key: r.n for r in found.collect()} == {f"k{n}": 2 if n < 50 else 1 for n in range(900)}
+    assert found.rdd.getNumPartitions() >= 2000 // 50

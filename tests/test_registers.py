@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from enrollment_lake import jobs
+from enrollment_lake.operators import summaries
 from enrollment_lake.operators.summaries import repeat_rows
 from enrollment_lake.plans import dependencies, privacy, registers, repair, reports
 from enrollment_lake.plans.schema import STAGED_COLUMNS
@@ -126,3 +127,13 @@ def test_dependencies_of_ids_are_summed_up_where_their_rows_are(spark):
                 n = sum(c.total() for c in values.values())
                 expected.add((determinant, dependent, n, len(values), n - sum(max(c.values()) for c in values.values())))
     assert {tuple(r) for r in found.collect()} == expected
+
+
+@pytest.mark.parametrize("job,sql", [CASES[0]], ids=["student_register"])
+def test_registers_and_releases_of_larger_tables_are_dealt_over_more_tasks(spark, lake_small, monkeypatch, job, sql):
+    dealt = []
+    tasks = lambda df, rows, task_rows=0: dealt.append(rows) or 30
+    monkeypatch.setattr(summaries, "bounded_tasks", tasks)
+    monkeypatch.setattr(summaries.aggregate_by, "__kwdefaults__", {"task_rows": 300, "counted": None})
+    assert_matches_sql(job(spark, lake_small), lake_small, sql)
+    assert len(dealt) >= 2
