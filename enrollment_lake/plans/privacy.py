@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrollment_lake.functions.codes import ETHNICITY_LABELS, ETHNICITY_UNDECLARED, decode_ethnicity, decode_gender
-from enrollment_lake.operators.summaries import repeat_rows
+from enrollment_lake.operators.summaries import aggregate_by, bounded_tasks, repeat_rows
 from enrollment_lake.plans.deliveries import LATEST_ENROLLMENTS_SQL, latest_enrollments
 
 TRAITS = ["student_age", "student_gender", "student_ethnicity", "stage_id", "state_id", "city_id"]
@@ -21,18 +21,15 @@ def _combinations(counted: DataFrame, students: DataFrame, keys: Sequence[str],
     No more students than that leave a task for one combination, however common it is.
     """
     by_student = Window.partitionBy(*keys).orderBy("student")
-    some = students.where("student IS NOT NULL").distinct().withColumn("_n", F.row_number().over(by_student)).where(F.col("_n") <= least)
+    tasks = bounded_tasks(counted, counted.count())
+    some = students.where("student IS NOT NULL").repartition(tasks, *keys, "student").distinct().withColumn("_n", F.row_number().over(by_student)).where(F.col("_n") <= least)
     parts = counted.select(*keys, "rows", F.lit(None).cast("string").alias("student")).union(some.select(*keys, F.lit(0).cast("long"), "student"))
-    return parts.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.collect_set("student").alias("students"))
+    return aggregate_by(parts, keys, F.sum("rows").alias("rows"), F.collect_set("student").alias("students"), counted=counted)
 
 
-def anonymized_enrollment_release(rows: DataFrame, least: int = LEAST_STUDENTS) -> DataFrame:
-    """The traits of current enrollments; every released combination belongs to at least ``least`` students.
-
-    Combinations with fewer students lose their city. Those that still have fewer,
-    together with the rows that never had a city, are withheld. Equal rows are kept.
-    """
-    current = latest_enrollments(rows).select(
+def _traits(rows: DataFrame) -> DataFrame:
+    """The released traits of enrollments, and whose they are."""
+    return rows.select(
         F.col("NU_IDADE").alias("student_age"),
         decode_gender("TP_SEXO").alias("student_gender"),
         decode_ethnicity("TP_COR_RACA").alias("student_ethnicity"),
@@ -41,7 +38,15 @@ def anonymized_enrollment_release(rows: DataFrame, least: int = LEAST_STUDENTS)
         F.col("CO_MUNICIPIO").alias("city_id"),
         F.col("ID_ALUNO").alias("student"),
     )
-    counted = current.groupBy(*TRAITS, "student").agg(F.count("*").alias("rows")).checkpoint()
+
+
+def anonymized_enrollment_release(rows: DataFrame, least: int = LEAST_STUDENTS) -> DataFrame:
+    """The traits of current enrollments; every released combination belongs to at least ``least`` students.
+
+    Combinations with fewer students lose their city. Those that still have fewer,
+    together with the rows that never had a city, are withheld. Equal rows are kept.
+    """
+    counted = aggregate_by(_traits(latest_enrollments(rows)), [*TRAITS, "student"], F.count("*").alias("rows"), counted=_traits(rows)).checkpoint()
     exact = _combinations(counted, counted.select(*TRAITS, "student"), TRAITS, least).checkpoint()
     coarse = exact.withColumn("city_id", F.when(F.size("students") >= least, F.col("city_id")))
     groups = _combinations(coarse, coarse.select(*TRAITS, F.explode("students").alias("student")), TRAITS, least)

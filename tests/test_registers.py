@@ -129,7 +129,7 @@ def test_dependencies_of_ids_are_summed_up_where_their_rows_are(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
-@pytest.mark.parametrize("job,sql", [CASES[0]], ids=["student_register"])
+@pytest.mark.parametrize("job,sql", [CASES[0], CASES[2]], ids=["student_register", "anonymized_enrollment_release"])
 def test_registers_and_releases_of_larger_tables_are_dealt_over_more_tasks(spark, lake_small, monkeypatch, job, sql):
     dealt = []
     tasks = lambda df, rows, task_rows=0: dealt.append(rows) or 30
