anonymized_enrollment_release: rows of a combination are shuffled once

Symptom: the job wrote 979 MB of shuffle data for 90 MB of stored enrollments (2.7 million rows).
Evidence: rows were dealt by student, then by combination for a limited list of students, then again for the totals, and all of it a second time without cities. The shuffles after the latest enrollments made up about two thirds of the volume.
Fix: the rows of a combination meet in one task, which finds both the total and up to five students. Frequent combinations are divided over tasks and merged. Combinations that keep their city skip the second grouping.
Effect: at 1 GB of input CPU 1488 -> 857 s, shuffle 9.60 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 6243 -> 3561 s, shuffle 50.43 -> 26.93 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 6.96 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 1385 -> 896 s, shuffle 9.48 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.15 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -59,6 +59,31 @@ def aggregate_by(df: DataFrame, keys: Sequence[str], *aggregates: Column, task_r
     return others.union(dealt.groupBy(*keys).agg(*aggregates))
 
 
+def total_and_members(
+    df: DataFrame, keys: Sequence[str], total: str, member: str, most: int, task_rows: int = TASK_ROWS, counted: DataFrame | None = None
+) -> DataFrame:
+    """Per combination of ``keys``, the sum of ``total`` and an array of up to ``most`` of its distinct ``member`` values.
+
+    All rows of a combination meet in one task, so that one shuffle does. Those of a
+    frequent combination only meet the ones from the same partition of ``df``; what was
+    found in these parts is merged. ``counted`` is as in :func:`aggregate_by`.
+    """
+    counted = df if counted is None else counted
+    rows = counted.count()
+    tasks = bounded_tasks(df, rows, task_rows)
+    frequent = frequent_keys(counted, keys, task_rows) if rows > task_rows else None
+    together = list(keys)
+    if frequent is not None:
+        df, together = df.withColumn("_part", F.when(frequent, F.spark_partition_id())), [*keys, "_part"]
+    place = F.dense_rank().over(Window.partitionBy(*together).orderBy(F.col(member).asc_nulls_last()))
+    first = df.repartition(tasks, *_cols(together)).withColumn(member, F.when(place <= most, F.col(member)))
+    found = first.groupBy(*together).agg(F.sum(total).alias(total), F.collect_set(member).alias(member))
+    if frequent is None:
+        return found
+    merged = F.slice(F.array_distinct(F.flatten(F.collect_list(member))), 1, most)
+    return found.groupBy(*keys).agg(F.sum(total).alias(total), merged.alias(member))
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Deduplicate on all projected columns (NULL equals NULL)."""
     return df.select(*columns).distinct()

@@ -4,27 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollment_lake.functions.codes import ETHNICITY_LABELS, ETHNICITY_UNDECLARED, decode_ethnicity, decode_gender
-from enrollment_lake.operators.summaries import aggregate_by, bounded_tasks, repeat_rows
+from enrollment_lake.operators.summaries import repeat_rows, total_and_members
 from enrollment_lake.plans.deliveries import LATEST_ENROLLMENTS_SQL, latest_enrollments
 
 TRAITS = ["student_age", "student_gender", "student_ethnicity", "stage_id", "state_id", "city_id"]
 LEAST_STUDENTS = 5
 
 
-def _combinations(counted: DataFrame, students: DataFrame, keys: Sequence[str], least: int) -> DataFrame:
-    """Each combination of ``keys`` with its ``rows`` in total and up to ``least`` of its distinct ``students``.
-
-    No more students than that leave a task for one combination, however common it is.
-    """
-    by_student = Window.partitionBy(*keys).orderBy("student")
-    tasks = bounded_tasks(counted, counted.count())
-    some = students.where("student IS NOT NULL").repartition(tasks, *keys, "student").distinct().withColumn("_n", F.row_number().over(by_student)).where(F.col("_n") <= least)
-    parts = counted.select(*keys, "rows", F.lit(None).cast("string").alias("student")).union(some.select(*keys, F.lit(0).cast("long"), "student"))
-    return aggregate_by(parts, keys, F.sum("rows").alias("rows"), F.collect_set("student").alias("students"), counted=counted)
+def _combinations(people: DataFrame, keys: Sequence[str], least: int, counted: DataFrame | None = None) -> DataFrame:
+    """Each combination of ``keys`` with its ``rows`` in total, its ``student`` ids (up to ``least``) and whether these are enough."""
+    found = total_and_members(people, keys, "rows", "student", least, counted=counted)
+    return found.withColumn("enough", F.size("student") >= least)
 
 
 def _traits(rows: DataFrame) -> DataFrame:
@@ -46,11 +40,16 @@ def anonymized_enrollment_release(rows: DataFrame, least: int = LEAST_STUDENTS)
     Combinations with fewer students lose their city. Those that still have fewer,
     together with the rows that never had a city, are withheld. Equal rows are kept.
     """
-    counted = aggregate_by(_traits(latest_enrollments(rows)), [*TRAITS, "student"], F.count("*").alias("rows"), counted=_traits(rows)).checkpoint()
-    exact = _combinations(counted, counted.select(*TRAITS, "student"), TRAITS, least).checkpoint()
-    coarse = exact.withColumn("city_id", F.when(F.size("students") >= least, F.col("city_id")))
-    groups = _combinations(coarse, coarse.select(*TRAITS, F.explode("students").alias("student")), TRAITS, least)
-    return repeat_rows(groups.where(F.size("students") >= least).select(*TRAITS, "rows"), "rows").select(*TRAITS)
+    current = _traits(latest_enrollments(rows)).withColumn("rows", F.lit(1))
+    exact = _combinations(current, TRAITS, least, counted=_traits(rows)).checkpoint()
+    final = F.col("enough") & F.col("city_id").isNotNull()
+    without_city = [t for t in TRAITS if t != "city_id"]
+    # One row per student; the first has the rows of them all.
+    students = exact.where(~final).select(*without_city, "rows", F.posexplode_outer("student").alias("place", "student"))
+    students = students.withColumn("rows", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("rows")).otherwise(0))
+    coarse = _combinations(students, without_city, least).where("enough").withColumn("city_id", F.lit(None).cast("string"))
+    released = exact.where(final).select(*TRAITS, "rows").union(coarse.select(*TRAITS, "rows"))
+    return repeat_rows(released, "rows").select(*TRAITS)
 
 
 def _hide_second_in_place(cells: Column) -> Column:

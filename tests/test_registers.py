@@ -78,6 +78,17 @@ def test_every_released_combination_covers_five_students(spark, lake):
     assert combinations and all(len(students[c]) >= 5 for c in combinations)
 
 
+def test_combinations_lose_their_city_before_they_are_withheld(spark):
+    # Made-up pupils per age and city; the last number repeats their enrollments.
+    groups = [("9", "A", "abcde", 2), ("9", "B", "abc", 1), ("9", None, "cx", 3), ("10", "A", "abc", 1), ("10", "B", "abcd", 1), ("11", None, "abcde", 1), ("12", "A", [None] * 6, 1), ("9", "C", [None], 1)]
+    pupils = [(age, city, pupil) for age, city, ids, times in groups for pupil in list(ids) * times]
+    rows = staged(spark, *({"ID_MATRICULA": str(n), "NU_IDADE": a, "CO_MUNICIPIO": c, "ID_ALUNO": p} for n, (a, c, p) in enumerate(pupils)))
+    released = lambda least: Counter((r.student_age, r.city_id) for r in privacy.anonymized_enrollment_release(rows, least).collect())
+    assert released(5) == {("9", "A"): 10, ("11", None): 5}
+    assert released(4) == {("9", "A"): 10, ("9", None): 10, ("10", "B"): 4, ("11", None): 5}
+    assert privacy.anonymized_enrollment_release(rows.limit(0)).count() == 0
+
+
 def test_a_frequent_row_is_repeated_by_several_tasks(spark):
     rows = spark.createDataFrame([("hot", 1000), ("one", 1), ("none", 0)], "k string, n long")
     out = repeat_rows(rows, "n", block=10)
