@@ -155,15 +155,12 @@ def parse_lines(
 
     Missing trailing fields are NULL and surplus fields are dropped; a column
     a file's header lacks is NULL for that file. Columns are looked up once per
-    header, not per line.
+    header, not per line, and the values of a line are worked out once, not per column.
     """
     positions = F.array(*[F.array_position("_names", F.lit(c)).cast("int") - 1 for c in columns])
     headers = headers.withColumn("_positions", positions).drop("_names")
-    rows = data_lines(lines, headers, file_col, line_col, small_headers, with_first_lines).withColumn("_tokens", tokenize("_text"))
-    out = [
-        field_value(F.get(F.col("_tokens"), F.get(F.col("_positions"), F.lit(k)))).alias(c)
-        for k, c in enumerate(columns)
-    ]
+    rows = data_lines(lines, headers, file_col, line_col, small_headers, with_first_lines).withColumn("_values", split_fields("_text"))
+    out = [F.get(F.col("_values"), F.get(F.col("_positions"), F.lit(k))).alias(c) for k, c in enumerate(columns)]
     return rows.select(*out, *keep)
 
 

@@ -8,6 +8,7 @@ import re
 
 from enrollment_lake import jobs
 from enrollment_lake.plans import curation, reports
+from enrollment_lake.plans.schema import EXTRACT_COLUMNS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -67,6 +68,12 @@ def test_extract_parsing_stays_in_the_jvm(spark, lake_small):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_the_values_of_a_line_are_worked_out_once_for_all_columns(spark, lake_small):
+    plan = plan_text(jobs.staged_extract_rows(spark, lake_small))
+    assert plan.count("regexp_extract_all(") == 1
+    assert plan.count("StartsWith(") < len(EXTRACT_COLUMNS)
+
+
 def test_reports_on_the_stored_curated_table_need_no_joins(spark, lake_small):
     curated = jobs.curate_enrollments(spark, lake_small)
     assert curated.columns == curation.CURATED_COLUMNS
