@@ -62,11 +62,11 @@ def _stored_once(df: DataFrame, folder: str) -> DataFrame:
     return scan_latest_version(df.sparkSession, folder)
 
 
-def _account(spark: SparkSession, tables: Sequence[LakeTable], students: DataFrame) -> DataFrame:
-    """Per layer and file: listed students found, their rows, and all other rows."""
+def _account(tables: Sequence[tuple[LakeTable, DataFrame]]) -> DataFrame:
+    """Per layer and file of tables with marked rows: listed students found, their rows, and all other rows."""
     found = [
-        _marked(spark, t, students).select(F.lit(t.layer).alias("layer"), (F.col(t.file_column) if t.file_column else F.lit(None)).cast("string").alias("file"), LISTED)
-        for t in tables
+        rows.select(F.lit(t.layer).alias("layer"), (F.col(t.file_column) if t.file_column else F.lit(None)).cast("string").alias("file"), LISTED)
+        for t, rows in tables
     ]
     removed = F.count(LISTED)
     return reduce(DataFrame.union, found).groupBy("layer", "file").agg(
@@ -90,10 +90,9 @@ def erase_students(spark: SparkSession, tables: Sequence[LakeTable], students: D
     listed = broadcast_if(listed, stored_table_fits(listed))
     accounts = []
     for layer in dict.fromkeys(t.layer for t in tables):
-        members = [t for t in tables if t.layer == layer]
-        accounts.append(_stored_once(_account(spark, members, listed), f"{run}/accounts/{layer}"))
-        for table in members:
-            rows = _marked(spark, table, listed)
+        members = [(t, _marked(spark, t, listed)) for t in tables if t.layer == layer]
+        accounts.append(_stored_once(_account(members), f"{run}/accounts/{layer}"))
+        for table, rows in members:
             if not rows.where(F.col(LISTED).isNotNull()).isEmpty():
                 replace_table(rows.where(F.col(LISTED).isNull()).drop(LISTED), table.folder)
             # A copy that an earlier process left behind may hold the students too.

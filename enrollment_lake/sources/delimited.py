@@ -199,6 +199,8 @@ def with_line_value(
     """
     headers = file_headers(lines, file_col, line_no_col, line_col).dropDuplicates(["_file"])
     side = headers.select("_file", "_header", (F.array_position("_names", F.lit(column)).cast("int") - 1).alias("_position"))
+    # One row per file, stored so that sizing it and every use of the result don't search the lines for it again.
+    side = side.checkpoint()
     text = strip_carriage_return(line_col)
     is_data = (F.col(line_no_col) > 1) & (text != "") & (text != F.col("_header"))
     value = F.when(is_data, field_value(F.get(tokenize(text), F.col("_position"))))

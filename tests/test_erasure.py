@@ -7,7 +7,8 @@ import os
 import pytest
 
 from enrollment_lake.plans import erasure
-from enrollment_lake.sources import lake
+from enrollment_lake.sources import delimited, lake
+from tests.test_plans import plan_text
 
 # Made-up lines: a quoted field, a repeated header, a blank line, a row without an id and a repeated row.
 LINES = ["ID_ALUNO|NOME", "7|\"a|b\"", "07|x", "ID_ALUNO|NOME", "", "|x", "7|x\r", "8"]
@@ -44,6 +45,15 @@ def test_only_listed_students_leave(spark, tables, scratch_dir):
     }
 
 
+def test_headers_are_searched_once_per_table(spark, tables, scratch_dir, monkeypatch):
+    found, search = [], delimited.file_headers
+    monkeypatch.setattr(delimited, "file_headers", lambda *args: found.append(args) or search(*args))
+    assert erase(spark, tables, f"{scratch_dir}/run") == ACCOUNT
+    assert len(found) == 1
+    lines = lake.read_table(spark, tables[0].folder)
+    assert plan_text(delimited.with_line_value(lines, "ID_ALUNO", "student")).count("Scan parquet") == plan_text(lines).count("Scan parquet")
+
+
 def test_a_stopped_erasure_is_completed(spark, tables, scratch_dir, monkeypatch):
     replace, calls = erasure.replace_table, []
 
