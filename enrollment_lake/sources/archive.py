@@ -117,13 +117,13 @@ def _extract(raw_dir: str):
 def extract_members(spark: SparkSession, members: DataFrame, raw_dir: str) -> DataFrame:
     """Extract each member to ``raw_dir`` in its own task; one row per extracted file.
 
-    The member list is small (one row per member), so it is numbered and
+    The member list is small (one row per member), so it is numbered, stored and
     range-partitioned into one partition per member.
     """
-    count = members.count()
+    numbered = members.withColumn("_i", F.row_number().over(Window.orderBy("archive", "member"))).checkpoint()
+    count = numbered.count()
     if count == 0:
         return spark.createDataFrame([], "_file string, source_file string, header_line string, extracted string")
-    numbered = members.withColumn("_i", F.row_number().over(Window.orderBy("archive", "member")))
     spread = numbered.repartitionByRange(count, "_i").select("archive", "member")
     return spread.mapInPandas(_extract(raw_dir), "_file string, source_file string, header_line string, extracted string")
 
